@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from franchise.operators import activity as act
 from franchise.operators import eligibility as elig
+from franchise.operators import timeline as tl
 from franchise.rules import CALENDAR, DEFAULT_RULES, Rules
 from franchise.sources.tables import WikiTables, read_table, typed_accounts as _typed_accounts
 from franchise.sources.tables import typed_revisions as _typed_revisions
@@ -127,3 +128,23 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return elig.parameter_sweep(_tables(spark, data_dir), DEFAULT_RULES, AS_OF, SWEEP_TOTALS, SWEEP_RECENTS)
+
+
+def _series_instants(spark: SparkSession) -> DataFrame:
+    return tl.daily_instants(spark, SERIES_FIRST_DAY, SERIES_LAST_DAY, AS_OF.time())
+
+
+def cohort_size_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tl.cohort_size_series(_tables(spark, data_dir), DEFAULT_RULES, _series_instants(spark), AS_OF.time())
+
+
+def cohort_size_series_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tl.cohort_size_series(_tables(spark, data_dir), CALENDAR_RULES, _series_instants(spark), AS_OF.time())
+
+
+def eligibility_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tl.eligibility_spans(_tables(spark, data_dir), DEFAULT_RULES, _series_instants(spark), AS_OF.time())
+
+
+def cohort_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tl.cohort_changes(_tables(spark, data_dir), DEFAULT_RULES, PREVIOUS_AS_OF, AS_OF)
