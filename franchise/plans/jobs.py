@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from franchise.operators import activity as act
 from franchise.operators import eligibility as elig
+from franchise.operators import distributions as dist
+from franchise.operators import profile as prof
+from franchise.operators import report as rep
 from franchise.operators import timeline as tl
 from franchise.rules import CALENDAR, DEFAULT_RULES, Rules
 from franchise.sources.tables import WikiTables, read_table, typed_accounts as _typed_accounts
@@ -148,3 +151,55 @@ def eligibility_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.cohort_changes(_tables(spark, data_dir), DEFAULT_RULES, PREVIOUS_AS_OF, AS_OF)
+
+
+def _cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    return elig.eligible_cohort(_tables(spark, data_dir), DEFAULT_RULES, AS_OF)
+
+
+def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.numeric_profile(eligible_accounts(spark, data_dir))
+
+
+def approx_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.numeric_profile(eligible_accounts(spark, data_dir), exact=False)
+
+
+def registration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.registration_profile(_cohort(spark, data_dir))
+
+
+def approx_registration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.registration_profile(_cohort(spark, data_dir), exact=False)
+
+
+def statistics_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prof.statistics_table(_cohort(spark, data_dir))
+
+
+def accounts_by_registration_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.accounts_by_registration_year(_cohort(spark, data_dir))
+
+
+def accounts_by_editcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.accounts_by_count(eligible_accounts(spark, data_dir), "user_editcount")
+
+
+def accounts_by_lifetime_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.accounts_by_count(eligible_accounts(spark, data_dir), "user_editcount_ns0_all_time")
+
+
+def accounts_by_recent_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.accounts_by_count(eligible_accounts(spark, data_dir), "user_editcount_ns0_last_year")
+
+
+def accounts_by_editcount_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dist.accounts_by_count_binned(eligible_accounts(spark, data_dir))
+
+
+def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.report_summary(_cohort(spark, data_dir), AS_OF, REPORT_YEAR)
+
+
+def daily_point(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rep.daily_point(eligible_accounts(spark, data_dir), AS_OF)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,21 @@ BROADCAST_ROW_LIMIT = 8_000_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints."""
-    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints.
+
+    A cluster must name it in ``spark.checkpoint.dir``.  Only a local-mode
+    session without one gets a fresh folder of its own, since its executors
+    share the machine.
+    """
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
+        path = tempfile.mkdtemp(prefix="franchise-")
+        spark.conf.set(CHECKPOINT_CONF, path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
