@@ -12,6 +12,7 @@ from __future__ import annotations
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from franchise.operators import activity as act
 from franchise.operators import eligibility as elig
@@ -19,7 +20,12 @@ from franchise.operators import distributions as dist
 from franchise.operators import profile as prof
 from franchise.operators import report as rep
 from franchise.operators import timeline as tl
+from franchise.plans import daily
 from franchise.rules import CALENDAR, DEFAULT_RULES, Rules
+from franchise.session import fresh_folder, reliable_checkpoint
+from franchise.sources import history as hist
+from franchise.sources import pages as pg
+from franchise.sources import snapshot
 from franchise.sources.tables import WikiTables, read_table, typed_accounts as _typed_accounts
 from franchise.sources.tables import typed_revisions as _typed_revisions
 
@@ -203,3 +209,66 @@ def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_point(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.daily_point(eligible_accounts(spark, data_dir), AS_OF)
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "history_lines")
+
+
+def history_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.parse_history(_lines(spark, data_dir))
+
+
+def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.history_rejects(hist.classify_history_lines(_lines(spark, data_dir)))
+
+
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hist.history_gaps(hist.parse_history(_lines(spark, data_dir)))
+
+
+def daily_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "daily_history_upsert")
+    point = rep.daily_point(eligible_accounts(spark, data_dir), AS_OF)
+    return daily.upsert_history(spark, _lines(spark, data_dir), point, f"{root}/history", f"{root}/history_rejects")
+
+
+def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = fresh_folder(spark, "history_backfill")
+    return daily.backfill_history(spark, _tables(spark, data_dir), DEFAULT_RULES, _lines(spark, data_dir),
+                                  f"{root}/history", f"{root}/history_rejects", AS_OF.time())
+
+
+def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    published = hist.parse_history(_lines(spark, data_dir)).where(
+        F.col("as_of_date").between(F.lit(SERIES_FIRST_DAY), F.lit(SERIES_LAST_DAY))
+    )
+    return daily.history_audit(published, cohort_size_series(spark, data_dir))
+
+
+def cohort_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = daily.snapshot_folder(fresh_folder(spark, "snapshots"), AS_OF)
+    snapshot.write_snapshot(eligible_accounts(spark, data_dir), folder)
+    return snapshot.read_snapshot(spark, folder).select(*snapshot.snapshot_columns())
+
+
+def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = daily.snapshot_folder(fresh_folder(spark, "snapshots"), AS_OF)
+    snapshot.write_snapshot(eligible_accounts(spark, data_dir), folder)
+    return snapshot.read_snapshot(spark, folder)
+
+
+def year_series_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = daily.publish_year_series(_cohort(spark, data_dir), fresh_folder(spark, "accounts_by_year"))
+    return pg.read_page(spark, folder)
+
+
+def editcount_series_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    cohort = reliable_checkpoint(eligible_accounts(spark, data_dir))
+    folders = daily.publish_count_series(cohort, fresh_folder(spark, "editcount_series"))
+    return daily.read_count_series(spark, folders)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return daily.daily_refresh(spark, _tables(spark, data_dir), DEFAULT_RULES, _lines(spark, data_dir),
+                               AS_OF, REPORT_YEAR, fresh_folder(spark, "daily_refresh"))

@@ -29,7 +29,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that every executor can reach")
         path = tempfile.mkdtemp(prefix="franchise-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
