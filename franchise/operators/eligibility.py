@@ -55,8 +55,15 @@ def _activity_columns(activity: DataFrame) -> DataFrame:
 
 def eligible_detail(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None) -> DataFrame:
     """Eligible accounts with the six cohort columns plus ``first_edit``."""
+    return eligible_from_activity(user_activity(tables, rules, as_of, until), tables, rules, as_of)
+
+
+def eligible_from_activity(activity: DataFrame, tables: WikiTables, rules: Rules, as_of: datetime) -> DataFrame:
+    """Apply the five rules to a per-account activity table (``user_id,
+    main_edits, main_recent, first_edit``), whether computed from the log or
+    maintained incrementally."""
     tenure_at = tenure_cutoff(ts_literal(as_of), rules)
-    activity = _activity_columns(user_activity(tables, rules, as_of, until)).where(
+    activity = _activity_columns(activity).where(
         (F.col("user_editcount_ns0_all_time") >= rules.min_total)
         & (F.col("user_editcount_ns0_last_year") >= rules.min_recent)
         & (F.col("first_edit") <= tenure_at)

@@ -119,29 +119,33 @@ def slot_classes(instants: DataFrame, rules: Rules, run_time: time) -> tuple[Dat
     return classes, lo, hi, n
 
 
-def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame,
-                          run_time: time = RUN_TIME) -> tuple[DataFrame, int]:
-    """Per account, the index intervals ``[start, end)`` of instants at which it
-    is eligible, counting only edits made by each instant; and the number of
-    instants.  Counter and groups are taken as stored now."""
-    classes, lo, hi, n = slot_classes(instants, rules, run_time)
-    edits = distinct_edits(tables, rules).select(
+def slot_counts(edits: DataFrame, tables: WikiTables, lo: int, hi: int, run_time: time) -> DataFrame:
+    """``user_id, slot, main`` from distinct edits (``rev_actor, ts, counted``):
+    counted edits per account and slot, with a row for every slot holding any
+    edit (``main`` may be 0) so that the earliest slot gives tenure."""
+    slotted = edits.select(
         "rev_actor", F.greatest(slot_id(F.col("ts"), run_time), F.lit(lo)).alias("slot"), "counted"
     ).where(F.col("slot") <= hi)
-    per_actor = edits.groupBy("rev_actor", "slot").agg(F.count_if("counted").alias("main"))
+    per_actor = slotted.groupBy("rev_actor", "slot").agg(F.count_if("counted").alias("main"))
     owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
+    return owned.groupBy("user_id", "slot").agg(F.sum("main").alias("main"))
+
+
+def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules, classes: DataFrame, n: int) -> DataFrame:
+    """Eligible index intervals ``user_id, start, end`` from per-account slot counts."""
     # Static rules first: counter as stored, excluded groups.
     qualified = tables.account.where(F.col("user_editcount") >= rules.min_total).select("user_id")
     excluded = broadcast_if_small(excluded_accounts(tables.user_groups, rules.excluded_groups))
     qualified = qualified.join(excluded, qualified.user_id == excluded.ug_user, "left_anti")
-    per_user = owned.groupBy("user_id", "slot").agg(F.sum("main").alias("main")).join(qualified, "user_id")
-    classed = per_user.join(F.broadcast(classes), "slot")
+    # The slot table is bounded by the instants' span (checked in slot_classes).
+    classed = per_user.join(qualified, "user_id").join(F.broadcast(classes), "slot")
+    zero = F.lit(0).cast("long")
     events = classed.select("user_id", F.explode(F.array(
         F.struct(F.col("enter").alias("idx"), F.col("main").alias("d_life"), F.col("main").alias("d_recent"),
                  F.col("tenure").alias("tenure")),
-        F.struct(F.col("leave").alias("idx"), F.lit(0).cast("long").alias("d_life"), (-F.col("main")).alias("d_recent"),
+        F.struct(F.col("leave").alias("idx"), zero.alias("d_life"), (-F.col("main")).alias("d_recent"),
                  F.col("tenure").alias("tenure")),
-        F.struct(F.col("tenure").alias("idx"), F.lit(0).cast("long").alias("d_life"), F.lit(0).cast("long").alias("d_recent"),
+        F.struct(F.col("tenure").alias("idx"), zero.alias("d_life"), zero.alias("d_recent"),
                  F.col("tenure").alias("tenure")),
     )).alias("e")).groupBy("user_id", "e.idx").agg(
         F.sum("e.d_life").alias("d_life"), F.sum("e.d_recent").alias("d_recent"), F.min("e.tenure").alias("tenure")
@@ -156,20 +160,27 @@ def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame,
         F.sum("d_recent").over(running).alias("recent"),
         F.min("tenure").over(whole).alias("tenure_from"),
     )
-    intervals = pieces.where(
+    return pieces.where(
         (F.col("life") >= rules.min_total) & (F.col("recent") >= rules.min_recent)
     ).select(
         "user_id",
         F.greatest(F.col("idx"), F.col("tenure_from")).alias("start"),
         F.least(F.col("next_idx"), F.lit(n)).alias("end"),
     ).where(F.col("start") < F.col("end"))
-    return intervals, n
 
 
-def cohort_size_series(tables: WikiTables, rules: Rules, instants: DataFrame,
-                       run_time: time = RUN_TIME, series: str = "grtv") -> DataFrame:
-    """``as_of_date, cnt, series``: cohort size at every instant; 0 when empty."""
-    intervals, n = eligibility_intervals(tables, rules, instants, run_time)
+def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame,
+                          run_time: time = RUN_TIME) -> tuple[DataFrame, int]:
+    """Per account, the index intervals ``[start, end)`` of instants at which it
+    is eligible, counting only edits made by each instant; and the number of
+    instants.  Counter and groups are taken as stored now."""
+    classes, lo, hi, n = slot_classes(instants, rules, run_time)
+    per_user = slot_counts(distinct_edits(tables, rules), tables, lo, hi, run_time)
+    return intervals_from_slots(per_user, tables, rules, classes, n), n
+
+
+def size_series_from_intervals(intervals: DataFrame, instants: DataFrame, series: str = "grtv") -> DataFrame:
+    """``as_of_date, cnt, series`` from eligible intervals; 0 when empty."""
     deltas = intervals.select(F.explode(F.array(
         F.struct(F.col("start").alias("idx"), F.lit(1).alias("d")),
         F.struct(F.col("end").alias("idx"), F.lit(-1).alias("d")),
@@ -182,6 +193,13 @@ def cohort_size_series(tables: WikiTables, rules: Rules, instants: DataFrame,
     return sized.select("as_of_date", "cnt", F.lit(series).alias("series"))
 
 
+def cohort_size_series(tables: WikiTables, rules: Rules, instants: DataFrame,
+                       run_time: time = RUN_TIME, series: str = "grtv") -> DataFrame:
+    """``as_of_date, cnt, series``: cohort size at every instant; 0 when empty."""
+    intervals, _ = eligibility_intervals(tables, rules, instants, run_time)
+    return size_series_from_intervals(intervals, instants, series)
+
+
 def eligibility_spans(tables: WikiTables, rules: Rules, instants: DataFrame, run_time: time = RUN_TIME) -> DataFrame:
     """Per account eligible at some instant: ``first_day, last_day, days``."""
     intervals, _ = eligibility_intervals(tables, rules, instants, run_time)

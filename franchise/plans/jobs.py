@@ -26,6 +26,7 @@ from franchise.session import fresh_folder, reliable_checkpoint
 from franchise.sources import history as hist
 from franchise.sources import pages as pg
 from franchise.sources import snapshot
+from franchise.streaming import edit_stream as es
 from franchise.sources.tables import WikiTables, read_table, typed_accounts as _typed_accounts
 from franchise.sources.tables import typed_revisions as _typed_revisions
 
@@ -272,3 +273,27 @@ def editcount_series_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_refresh(spark, _tables(spark, data_dir), DEFAULT_RULES, _lines(spark, data_dir),
                                AS_OF, REPORT_YEAR, fresh_folder(spark, "daily_refresh"))
+
+
+def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = fresh_folder(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def streaming_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "streaming_account_activity")
+    stream = es.revision_stream(spark, data_dir, "revision.parquet")
+    return es.stream_account_activity(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, AS_OF, table, checkpoint)
+
+
+def streaming_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "streaming_eligibility")
+    stream = es.revision_stream(spark, data_dir, "revision.parquet")
+    return es.stream_eligibility(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, AS_OF, table, checkpoint)
+
+
+def streaming_cohort_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    table, checkpoint = _stream_folders(spark, "streaming_cohort_size")
+    stream = es.revision_stream(spark, data_dir, "revision.parquet")
+    return es.stream_cohort_size(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, _series_instants(spark),
+                                 AS_OF.time(), table, checkpoint)
