@@ -132,7 +132,7 @@ def count_quartiles(cohort: DataFrame, columns: list[str] = COUNT_COLUMNS, exact
     stats = _moments(cohort, columns)
     if exact:
         wanted = {c: _quartile_ranks(s["cnt"]) for c, s in stats.items() if s["cnt"]}
-        ranks = order_statistics(_long_values(cohort, {c: c for c in wanted}), wanted)
+        ranks = order_statistics(_long_values(cohort, {c: c for c in wanted}), wanted) if wanted else {}
         for c, s in stats.items():
             for p in QUARTILES:
                 s[f"p{int(p * 100)}"] = _interpolate(ranks, c, s["cnt"], p) if s["cnt"] else None
