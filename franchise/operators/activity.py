@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from franchise.functions.timestamps import recent_cutoff, ts_literal
 from franchise.rules import Rules
-from franchise.session import fits_broadcast
+from franchise.session import broadcast_if_small, fits_broadcast
 from franchise.sources.tables import WikiTables, decode_name, parsed_revisions
 
 
@@ -117,11 +117,18 @@ def first_edits(tables: WikiTables) -> DataFrame:
 
 def attributed_edits(tables: WikiTables) -> DataFrame:
     """Distinct edits resolved to existing accounts, with the page namespace
-    (null for deleted pages)."""
+    (null for deleted pages).
+
+    The output is one row per edit, so the dimensions join the log itself;
+    each is broadcast after a bounded count proves it small, and otherwise
+    joins by sort-merge, where adaptive execution splits the partitions of
+    busy actors and pages.
+    """
     revs = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts").dropDuplicates(["rev_id"])
     accounts = tables.account.select("user_id", decode_name("user_name").alias("user_name"))
-    owned = revs.join(actor_accounts(tables.actor), revs.rev_actor == F.col("actor_id")).join(accounts, "user_id")
-    pages = tables.page.select(F.col("page_id"), "page_namespace")
+    owners = actor_accounts(tables.actor).join(accounts, "user_id")
+    owned = revs.join(broadcast_if_small(owners), revs.rev_actor == F.col("actor_id"))
+    pages = broadcast_if_small(tables.page.select("page_id", "page_namespace"))
     with_ns = owned.join(pages, owned.rev_page == pages.page_id, "left")
     return with_ns.select("rev_id", "user_id", "user_name", "ts", "page_namespace")
 
@@ -129,8 +136,9 @@ def attributed_edits(tables: WikiTables) -> DataFrame:
 def edit_log_validation(tables: WikiTables, as_of: datetime) -> DataFrame:
     """Data-quality counts over the edit log; no row is dropped from the log.
 
-    All counts but ``late`` come from one aggregate over the distinct edits,
-    which also carries the number of copies of each edit.
+    The distinct edits (with their number of copies) are aggregated per page
+    and per actor before the dimension tables join, so busy pages and actors
+    reach the joins as one row each.
     """
     parsed = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts")
     edits = parsed.groupBy("rev_id").agg(
@@ -139,36 +147,49 @@ def edit_log_validation(tables: WikiTables, as_of: datetime) -> DataFrame:
         F.min("rev_actor").alias("rev_actor"),
         F.min("ts").alias("ts"),
     )
+    totals = edits.agg(
+        F.sum("copies").alias("rows"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
+        F.count_if(F.col("ts") > ts_literal(as_of)).alias("after_as_of"),
+    )
+    per_page = edits.groupBy("rev_page").agg(F.count(F.lit(1)).alias("n"))
     pages = tables.page.select(F.col("page_id").alias("known_page"))
+    page_checks = per_page.join(pages, per_page.rev_page == pages.known_page, "left").agg(
+        F.sum(F.when(F.col("known_page").isNull(), F.col("n")).otherwise(0)).alias("unknown_page")
+    )
+    per_actor = edits.groupBy("rev_actor").agg(F.count(F.lit(1)).alias("n"))
     actors = tables.actor.select(F.col("actor_id").alias("known_actor"), "actor_user")
     accounts = tables.account.select(F.col("user_id").alias("known_user"))
-    checked = (
-        edits.join(pages, edits.rev_page == pages.known_page, "left")
-        .join(actors, edits.rev_actor == actors.known_actor, "left")
-        .join(accounts, F.col("actor_user") == accounts.known_user, "left")
+    with_actor = per_actor.join(actors, per_actor.rev_actor == actors.known_actor, "left").join(
+        accounts, F.col("actor_user") == accounts.known_user, "left"
     )
-    counts = checked.agg(
-        F.sum("copies").alias("rows"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.count_if(F.col("known_page").isNull()).alias("unknown_page"),
-        F.count_if(F.col("known_actor").isNull()).alias("unknown_actor"),
-        F.count_if(F.col("known_actor").isNotNull() & F.col("actor_user").isNull()).alias("anonymous"),
-        F.count_if(F.col("actor_user").isNotNull() & F.col("known_user").isNull()).alias("unknown_account"),
-        F.count_if(F.col("ts") > ts_literal(as_of)).alias("after_as_of"),
+    n = F.col("n")
+    actor_checks = with_actor.agg(
+        F.sum(F.when(F.col("known_actor").isNull(), n).otherwise(0)).alias("unknown_actor"),
+        F.sum(F.when(F.col("known_actor").isNotNull() & F.col("actor_user").isNull(), n).otherwise(0)).alias("anonymous"),
+        F.sum(F.when(F.col("actor_user").isNotNull() & F.col("known_user").isNull(), n).otherwise(0)).alias("unknown_account"),
     )
-    names = ["rows", "repeated_rows", "unknown_page", "unknown_actor", "anonymous", "unknown_account", "after_as_of"]
-    stacked = counts.select(F.expr(
-        f"stack({len(names)}, " + ", ".join(f"'{n}', coalesce({n}, 0L)" for n in names) + ") as (check_name, cnt)"
+    bounds = parsed_revisions(tables.revision).select("rev_id")
+    late = late_edit_flags(edits.select("rev_id", "ts"), bounds).agg(F.count_if("late").alias("cnt"))
+    return (stacked(totals, ["rows", "repeated_rows"])
+            .unionByName(stacked(page_checks, ["unknown_page"]))
+            .unionByName(stacked(actor_checks, ["unknown_actor", "anonymous", "unknown_account"]))
+            .unionByName(stacked(totals, ["after_as_of"]))
+            .unionByName(late.select(F.lit("late").alias("check_name"), F.col("cnt").cast("bigint"))))
+
+
+def stacked(df: DataFrame, names: list[str]) -> DataFrame:
+    """One-row counts as ``check_name, cnt`` rows; a missing count is 0."""
+    return df.select(F.expr(
+        f"stack({len(names)}, " + ", ".join(f"'{c}', coalesce({c}, 0L)" for c in names) + ") as (check_name, cnt)"
     ))
-    late = late_edit_flags(edits.select("rev_id", "ts")).agg(F.count_if("late").alias("cnt"))
-    return stacked.unionByName(late.select(F.lit("late").alias("check_name"), "cnt"))
 
 
 # Edits per id range in the late-edit check; a range is one window task.
 LATE_RANGE_ROWS = 1_000_000
 
 
-def late_edit_flags(edits: DataFrame) -> DataFrame:
+def late_edit_flags(edits: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """``rev_id, ts, late``: whether an edit with a smaller id carries a later
     timestamp.
 
@@ -177,7 +198,8 @@ def late_edit_flags(edits: DataFrame) -> DataFrame:
     running maximum is the carry-in of each range; inside a range a window
     ordered by ``rev_id`` finishes the job, so no task holds more than one range.
     """
-    lo, hi, n = edits.agg(F.min("rev_id"), F.max("rev_id"), F.count(F.lit(1))).first()
+    # Range bounds from a plain scan of the ids (``ids``), so the dedup shuffle runs once.
+    lo, hi, n = (ids if ids is not None else edits).agg(F.min("rev_id"), F.max("rev_id"), F.count(F.lit(1))).first()
     if not n:
         return edits.select("rev_id", "ts", F.lit(False).alias("late"))
     ranges = max(1, -(-n // LATE_RANGE_ROWS))

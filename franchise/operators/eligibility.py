@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from franchise.functions.timestamps import parse_optional_ts14, tenure_cutoff, ts_literal
 from franchise.operators.activity import user_activity
 from franchise.rules import Rules
-from franchise.session import broadcast_if_small
+from franchise.session import broadcast_if_small, reliable_checkpoint
 from franchise.sources.tables import WikiTables, decode_name
 
 COHORT_COLUMNS = [
@@ -241,7 +241,8 @@ def cohort_edits(tables: WikiTables, rules: Rules, as_of: datetime) -> DataFrame
     unknown = eligible_detail(tables, rules, as_of).where(
         F.coalesce(F.col("user_registration"), F.lit("")) == ""
     ).select("user_id")
-    actors = actor_accounts(tables.actor).join(unknown, "user_id")
+    # Materialise the small actor list once: the size check and the join read it.
+    actors = reliable_checkpoint(actor_accounts(tables.actor).join(unknown, "user_id"))
     revs = parsed_revisions(tables.revision).select("rev_id", "rev_actor", "ts")
     # The actor list of the selected accounts is small next to the log.
     edits = revs.join(broadcast_if_small(actors), revs.rev_actor == actors.actor_id)
