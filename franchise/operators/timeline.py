@@ -229,3 +229,39 @@ def cohort_changes(tables: WikiTables, rules: Rules, before: datetime, after: da
     return flags.where(F.col("in_a") != F.col("in_b")).select(
         "user_id", F.when(F.col("in_b"), F.lit("joined")).otherwise(F.lit("left")).alias("direction")
     )
+
+
+def rule_cutoffs(instants: DataFrame) -> DataFrame:
+    """``as_of_date, as_of`` and the four cutoffs (fixed and calendar, recent
+    and tenure) of the default rules, each also as 14 digits."""
+    from franchise.functions.timestamps import format_ts14, shift_days, shift_months
+
+    at = F.col("as_of")
+    cuts = {
+        "recent_fixed": shift_days(at, 365), "tenure_fixed": shift_days(at, 60),
+        "recent_calendar": shift_months(at, 12), "tenure_calendar": shift_months(at, 2),
+    }
+    cols = []
+    for name, c in cuts.items():
+        cols += [c.alias(name), format_ts14(c).alias(f"{name}_digits")]
+    return instants.select("as_of_date", "as_of", *cols)
+
+
+def cohort_turnover(tables: WikiTables, rules: Rules, instants: DataFrame, run_time: time = RUN_TIME) -> DataFrame:
+    """``as_of_date, cnt, joined, left``: cohort size at each instant and how
+    many accounts entered or left it since the previous instant.  An interval
+    ``[start, end)`` is an entry at ``start`` and an exit at ``end``, so the
+    counts come from the interval ends alone."""
+    intervals, n = eligibility_intervals(tables, rules, instants, run_time)
+    moves = intervals.select(F.explode(F.array(
+        F.struct(F.col("start").alias("idx"), F.lit(1).alias("joined"), F.lit(0).alias("left")),
+        F.struct(F.col("end").alias("idx"), F.lit(0).alias("joined"), F.lit(1).alias("left")),
+    )).alias("m")).groupBy("m.idx").agg(F.sum("m.joined").alias("joined"), F.sum("m.left").alias("left"))
+    running = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    per_instant = instants.select("idx", "as_of_date").join(moves, "idx", "left").na.fill(0, ["joined", "left"])
+    return per_instant.select(
+        "as_of_date",
+        F.sum(F.col("joined") - F.col("left")).over(running).cast("bigint").alias("cnt"),
+        F.when(F.col("idx") > 0, F.col("joined")).otherwise(F.lit(0)).cast("bigint").alias("joined"),
+        F.when(F.col("idx") > 0, F.col("left")).otherwise(F.lit(0)).cast("bigint").alias("left"),
+    )

@@ -297,3 +297,18 @@ def streaming_cohort_size(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = es.revision_stream(spark, data_dir, "revision.parquet")
     return es.stream_cohort_size(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, _series_instants(spark),
                                  AS_OF.time(), table, checkpoint)
+
+
+def rule_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cutoffs behind every point of the published series."""
+    days = hist.parse_history(_lines(spark, data_dir)).select("as_of_date")
+    return tl.rule_cutoffs(tl.instants_for_dates(days, AS_OF.time()))
+
+
+def cohort_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly runs over the past year: size, accounts joined and left."""
+    months = spark.createDataFrame(
+        [(date(SERIES_FIRST_DAY.year + (SERIES_FIRST_DAY.month - 1 + k) // 12, (SERIES_FIRST_DAY.month - 1 + k) % 12 + 1, 1),)
+         for k in range(13)], "as_of_date date")
+    return tl.cohort_turnover(_tables(spark, data_dir), DEFAULT_RULES, tl.instants_for_dates(months, AS_OF.time()),
+                              AS_OF.time())

@@ -1,5 +1,5 @@
 import os
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -58,3 +58,24 @@ def test_sparse_instants(spark):
     instants = tl.instants_for_dates(dates, RUN)
     got = {r.as_of_date: r.cnt for r in tl.cohort_size_series(tables, DEFAULT_RULES, instants, RUN).collect()}
     assert got == {d: point_in_time_size(tables, DEFAULT_RULES, d) for d in days}
+
+
+def test_turnover_balances_and_matches_changes(spark):
+    tables = WikiTables.read(spark, SMALL)
+    days = [date(2026, 10, 1), date(2026, 11, 1), date(2026, 12, 1)]
+    instants = tl.instants_for_dates(spark.createDataFrame([(d,) for d in days], "as_of_date date"), RUN)
+    rows = sorted(tl.cohort_turnover(tables, DEFAULT_RULES, instants, RUN).collect())
+    assert [r.cnt for r in rows] == [point_in_time_size(tables, DEFAULT_RULES, d) for d in days]
+    for prev, cur in zip(rows, rows[1:]):
+        assert cur.cnt == prev.cnt + cur.joined - cur.left
+    changes = {r.direction: r["count"] for r in tl.cohort_changes(
+        tables, DEFAULT_RULES, datetime.combine(days[1], RUN), datetime.combine(days[2], RUN)
+    ).groupBy("direction").count().collect()}
+    assert (rows[2].joined, rows[2].left) == (changes.get("joined", 0), changes.get("left", 0))
+
+
+def test_rule_cutoffs_for_a_short_month(spark):
+    instants = tl.instants_for_dates(spark.createDataFrame([(date(2026, 4, 30),)], "as_of_date date"), RUN)
+    r = tl.rule_cutoffs(instants).first()
+    assert r.tenure_calendar_digits == "20260228235959" and r.recent_calendar_digits == "20250430054200"
+    assert r.recent_fixed_digits == "20250430054200" and r.tenure_fixed_digits == "20260301054200"
