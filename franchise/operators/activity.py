@@ -19,6 +19,7 @@ page join must be a left join: an inner join would lose them.
 
 from __future__ import annotations
 
+import math
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -185,24 +186,21 @@ def stacked(df: DataFrame, names: list[str]) -> DataFrame:
     ))
 
 
-# Edits per id range in the late-edit check; a range is one window task.
-LATE_RANGE_ROWS = 1_000_000
-
-
 def late_edit_flags(edits: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """``rev_id, ts, late``: whether an edit with a smaller id carries a later
     timestamp.
 
-    The ids are cut into ranges of equal width holding about a million edits
-    each.  The maximum timestamp per range is a small table whose exclusive
-    running maximum is the carry-in of each range; inside a range a window
-    ordered by ``rev_id`` finishes the job, so no task holds more than one range.
+    The ids are cut into about sqrt(n) ranges of equal width, so both the
+    table of range maxima and each range hold about sqrt(n) edits (a million
+    each at 10^12 edits).  The exclusive running maximum over the range maxima
+    is the carry-in of each range; inside a range a window ordered by
+    ``rev_id`` finishes the job, so no task holds more than one range.
     """
     # Range bounds from a plain scan of the ids (``ids``), so the dedup shuffle runs once.
     lo, hi, n = (ids if ids is not None else edits).agg(F.min("rev_id"), F.max("rev_id"), F.count(F.lit(1))).first()
     if not n:
         return edits.select("rev_id", "ts", F.lit(False).alias("late"))
-    ranges = max(1, -(-n // LATE_RANGE_ROWS))
+    ranges = max(1, math.isqrt(n))
     width = (hi - lo) // ranges + 1
     ranged = edits.select("rev_id", "ts", F.floor((F.col("rev_id") - F.lit(lo)) / F.lit(width)).alias("range_id"))
     range_max = ranged.groupBy("range_id").agg(F.max("ts").alias("range_max"))
@@ -211,7 +209,7 @@ def late_edit_flags(edits: DataFrame, ids: DataFrame | None = None) -> DataFrame
         F.max("range_max").over(Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)).alias("carry_in"),
     )
     within = Window.partitionBy("range_id").orderBy("rev_id").rowsBetween(Window.unboundedPreceding, -1)
-    # ``carry`` has one row per range, at most about n / LATE_RANGE_ROWS + 1 rows.
+    # ``carry`` has one row per range: about sqrt(n) rows.
     flagged = ranged.join(F.broadcast(carry), "range_id").select(
         "rev_id", "ts", F.greatest(F.max("ts").over(within), F.col("carry_in")).alias("max_before"),
     )
