@@ -107,6 +107,16 @@ def account_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: d
     return activity.join(tables.account.select("user_id"), "user_id", "left_semi")
 
 
+def write_keyed_by_user(df: DataFrame, path: str, files: int) -> DataFrame:
+    """Store a per-account table hash-partitioned by ``user_id`` into
+    ``files`` files, each sorted by ``user_id``: one row per account, and
+    lookups by account can skip row groups by their statistics.  Returns the
+    stored table."""
+    (df.repartition(files, "user_id").sortWithinPartitions("user_id")
+     .write.mode("overwrite").parquet(path))
+    return df.sparkSession.read.parquet(path)
+
+
 def first_edits(tables: WikiTables) -> DataFrame:
     """Earliest edit of every account, in any namespace and on any page."""
     edits = parsed_revisions(tables.revision).select("rev_actor", "ts")

@@ -69,7 +69,9 @@ def attributed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return act.account_activity(_tables(spark, data_dir), DEFAULT_RULES, AS_OF)
+    summary = act.account_activity(_tables(spark, data_dir), DEFAULT_RULES, AS_OF)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return act.write_keyed_by_user(summary, fresh_folder(spark, "account_activity"), files)
 
 
 def first_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,7 +183,9 @@ def approx_registration_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def statistics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prof.statistics_table(_cohort(spark, data_dir))
+    folder = fresh_folder(spark, "statistics")
+    prof.statistics_table(_cohort(spark, data_dir)).write.mode("overwrite").parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def accounts_by_registration_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +221,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hist.parse_history(_lines(spark, data_dir))
+    classified = reliable_checkpoint(hist.classify_history_lines(_lines(spark, data_dir)))
+    hist.history_rejects(classified).write.mode("overwrite").parquet(fresh_folder(spark, "history_rejects"))
+    return hist.history_points(classified)
 
 
 def history_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
