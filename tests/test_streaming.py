@@ -42,3 +42,26 @@ def test_stream_in_batches_with_restart_equals_batch(spark):
     stream = es.revision_stream(spark, src)
     got = es.stream_account_activity(spark, stream, tables, DEFAULT_RULES, AS_OF, work + "/table", work + "/ckpt")
     assert rows(got) == rows(account_activity(tables, DEFAULT_RULES, AS_OF))
+
+
+def test_stream_of_daily_sizes_with_late_edits_equals_batch(spark):
+    """Late edits (old timestamps) arrive in the second file and must update
+    the sizes of days already reported."""
+    from datetime import date
+
+    from franchise.operators import timeline as tl
+
+    tables = WikiTables.read(spark, SMALL)
+    revision = read_table(spark, SMALL, "revision")
+    late = F.col("rev_timestamp") < "20260601000000"
+    src = tempfile.mkdtemp(prefix="run-")
+    work = tempfile.mkdtemp(prefix="run-")
+    for i, part in enumerate([revision.where(~late), revision.where(late)]):
+        part.coalesce(1).write.parquet(f"{work}/tmp{i}")
+        next(Path(f"{work}/tmp{i}").glob("part-*.parquet")).rename(f"{src}/revision-{i}.parquet")
+    run = AS_OF.time()
+    instants = tl.daily_instants(spark, date(2026, 5, 1), date(2026, 12, 1), run)
+    got = es.stream_cohort_size(spark, es.revision_stream(spark, src), tables, DEFAULT_RULES, instants, run,
+                                work + "/table", work + "/ckpt")
+    want = tl.cohort_size_series(tables, DEFAULT_RULES, instants, run)
+    assert rows(got) == rows(want)
