@@ -121,24 +121,32 @@ def slot_classes(instants: DataFrame, rules: Rules, run_time: time) -> tuple[Dat
 
 def slot_counts(edits: DataFrame, tables: WikiTables, lo: int, hi: int, run_time: time) -> DataFrame:
     """``user_id, slot, main`` from distinct edits (``rev_actor, ts, counted``):
-    counted edits per account and slot, with a row for every slot holding any
-    edit (``main`` may be 0) so that the earliest slot gives tenure."""
+    counted edits per actor and slot, resolved to accounts, with a row for
+    every slot holding any edit (``main`` may be 0) so that the earliest slot
+    gives tenure.  An account with two actors can have two rows for a slot;
+    :func:`intervals_from_slots` sums them."""
     slotted = edits.select(
         "rev_actor", F.greatest(slot_id(F.col("ts"), run_time), F.lit(lo)).alias("slot"), "counted"
     ).where(F.col("slot") <= hi)
     per_actor = slotted.groupBy("rev_actor", "slot").agg(F.count_if("counted").alias("main"))
     owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
-    return owned.groupBy("user_id", "slot").agg(F.sum("main").alias("main"))
+    return owned.select("user_id", "slot", "main")
 
 
 def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules, classes: DataFrame, n: int) -> DataFrame:
-    """Eligible index intervals ``user_id, start, end`` from per-account slot counts."""
+    """Eligible index intervals ``user_id, start, end`` from per-account slot
+    counts (rows may repeat a slot; they are summed).
+
+    One exchange on ``user_id`` serves the event sums and the per-account
+    window alike.  An account has at most a few rows per slot of the bounded
+    slot table, so even the busiest account is a small group.
+    """
     # Static rules first: counter as stored, excluded groups.
     qualified = tables.account.where(F.col("user_editcount") >= rules.min_total).select("user_id")
     excluded = broadcast_if_small(excluded_accounts(tables.user_groups, rules.excluded_groups))
     qualified = qualified.join(excluded, qualified.user_id == excluded.ug_user, "left_anti")
     # The slot table is bounded by the instants' span (checked in slot_classes).
-    classed = per_user.join(qualified, "user_id").join(F.broadcast(classes), "slot")
+    classed = per_user.repartition("user_id").join(qualified, "user_id").join(F.broadcast(classes), "slot")
     zero = F.lit(0).cast("long")
     events = classed.select("user_id", F.explode(F.array(
         F.struct(F.col("enter").alias("idx"), F.col("main").alias("d_life"), F.col("main").alias("d_recent"),
