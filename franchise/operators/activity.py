@@ -38,15 +38,21 @@ def counted_page_ids(page: DataFrame, namespaces: tuple[int, ...]) -> DataFrame:
     )
 
 
-def distinct_edits(tables: WikiTables, rules: Rules, until: datetime | None = None) -> DataFrame:
+def distinct_edits(tables: WikiTables, rules: Rules, until: datetime | None = None,
+                   actors: DataFrame | None = None) -> DataFrame:
     """One row per distinct edit: ``rev_id, rev_actor, ts, counted``.
 
     ``until`` keeps only edits made at or before that instant (point-in-time
     views); by default every edit exists, including those after the run instant.
+    ``actors`` (column ``actor_id``) restricts the log to those actors before
+    any shuffle, with a broadcast semi join when the list is proven small.
     """
     revs = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts")
     if until is not None:
         revs = revs.where(F.col("ts") <= ts_literal(until))
+    if actors is not None:
+        wanted = broadcast_if_small(actors.select(F.col("actor_id").alias("wanted_actor")).distinct())
+        revs = revs.join(wanted, revs.rev_actor == wanted.wanted_actor, "left_semi")
     pages = counted_page_ids(tables.page, rules.namespaces)
     counted = F.col("counted_page_id").isNotNull().alias("counted")
     if fits_broadcast(pages):
@@ -92,11 +98,16 @@ def attribute_to_accounts(per_actor: DataFrame, tables: WikiTables, combine: lis
     return joined.groupBy("user_id", *keys).agg(*combine)
 
 
-def user_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None) -> DataFrame:
+def user_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None,
+                  users: DataFrame | None = None) -> DataFrame:
     """Per-user activity, keyed by ``actor_user`` (existence of the account row
     not yet checked): ``user_id, edits, main_edits, main_recent, first_edit,
-    last_edit``."""
-    edits = distinct_edits(tables, rules, until)
+    last_edit``.  ``users`` (column ``user_id``) limits the work to those
+    accounts' edits."""
+    actors = None
+    if users is not None:
+        actors = actor_accounts(tables.actor).join(users.select("user_id").distinct(), "user_id").select("actor_id")
+    edits = distinct_edits(tables, rules, until, actors)
     per_actor = edits.groupBy("rev_actor").agg(*activity_aggregates(recent_cutoff(ts_literal(as_of), rules)))
     return attribute_to_accounts(per_actor, tables, combine_aggregates())
 

@@ -117,22 +117,28 @@ def rule_predicates(rules: Rules, as_of: datetime) -> dict[str, Column]:
     }
 
 
-def rule_inputs(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None) -> DataFrame:
-    """Every account row with its activity (null when it has none) and whether
-    it is in an excluded group."""
-    activity = user_activity(tables, rules, as_of, until)
+def rule_inputs(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None,
+                users: DataFrame | None = None) -> DataFrame:
+    """Every account row (or those in ``users``) with its activity (null when
+    it has none) and whether it is in an excluded group."""
+    activity = user_activity(tables, rules, as_of, until, users)
     excluded = broadcast_if_small(excluded_accounts(tables.user_groups, rules.excluded_groups)).select(
         F.col("ug_user"), F.lit(True).alias("in_group")
     )
-    joined = _accounts(tables).join(activity, "user_id", "left")
+    accounts = _accounts(tables)
+    if users is not None:
+        accounts = accounts.join(users.select("user_id").distinct(), "user_id", "left_semi")
+    joined = accounts.join(activity, "user_id", "left")
     flagged = joined.join(excluded, joined.user_id == excluded.ug_user, "left")
     return flagged.withColumn("excluded", F.coalesce(F.col("in_group"), F.lit(False))).drop("ug_user", "in_group")
 
 
-def rule_outcomes(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None) -> DataFrame:
-    """One row per account: which rules it passes and whether it is eligible."""
+def rule_outcomes(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None,
+                  users: DataFrame | None = None) -> DataFrame:
+    """One row per account (or per account in ``users``): which rules it
+    passes and whether it is eligible."""
     preds = rule_predicates(rules, as_of)
-    flags = rule_inputs(tables, rules, as_of, until).select("user_id", *(p.alias(n) for n, p in preds.items()))
+    flags = rule_inputs(tables, rules, as_of, until, users).select("user_id", *(p.alias(n) for n, p in preds.items()))
     eligible = F.col(RULE_FLAGS[0])
     for name in RULE_FLAGS[1:]:
         eligible = eligible & F.col(name)
@@ -255,6 +261,7 @@ def lookup_eligibility(tables: WikiTables, names: DataFrame, rules: Rules, as_of
     exactly that name."""
     wanted = names.select("name").distinct()
     accounts = _accounts(tables).select("user_id", F.col("user_name").alias("name"))
-    outcomes = rule_outcomes(tables, rules, as_of)
-    matched = wanted.join(accounts, "name", "left")
+    # Materialised once: it sizes the log filter and joins the outcomes.
+    matched = reliable_checkpoint(wanted.join(accounts, "name", "left"))
+    outcomes = rule_outcomes(tables, rules, as_of, users=matched.where(F.col("user_id").isNotNull()))
     return matched.join(outcomes, "user_id", "left").select("name", "user_id", *RULE_FLAGS, "eligible")
