@@ -4,12 +4,17 @@ Each update writes the whole new version to ``v=<n>`` and then a marker
 ``_commits/<n>``; readers take the highest committed version.  Writing a
 version again replaces it, so a batch replayed after a failure (same ``n``,
 same input) leaves the same table, and a half-written version is never read.
+Once a version is committed, the older versions written by the same process
+are removed; versions left by other runs are never touched.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Versions written by this process, per table folder.
+_WRITTEN: dict[str, set[int]] = {}
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -41,8 +46,16 @@ def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
+    """Write and commit ``version``; ``df`` must not read the versions of this
+    table that the same process wrote before (materialise it first)."""
     df.write.mode("overwrite").parquet(f"{path}/v={version}")
     spark = df.sparkSession
     jvm, fs = _fs(spark, path)
     out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{version}"), True)
     out.close()
+    mine = _WRITTEN.setdefault(path, set())
+    mine.add(version)
+    for old in sorted(v for v in mine if v < version):
+        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{old}"), False)
+        fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path}/v={old}"), True)
+        mine.discard(old)

@@ -144,7 +144,8 @@ def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTabl
     earlier = [v for v in versioned.committed_versions(spark, table) if v < batch_id]
     edits = parsed_revisions(batch).select("rev_id", "rev_page", "rev_actor", "ts").dropDuplicates(["rev_id"])
     if earlier:
-        done = spark.read.parquet(applied_root).where(F.col("batch").isin(earlier)).select("rev_id")
+        # Batches are applied in order, so every earlier ledger partition is committed.
+        done = spark.read.parquet(applied_root).where(F.col("batch") < batch_id).select("rev_id")
         edits = edits.join(done, "rev_id", "left_anti")
     edits = reliable_checkpoint(edits)
     edits.select("rev_id").write.mode("overwrite").parquet(f"{applied_root}/batch={batch_id}")

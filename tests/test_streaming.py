@@ -65,3 +65,25 @@ def test_stream_of_daily_sizes_with_late_edits_equals_batch(spark):
                                 work + "/table", work + "/ckpt")
     want = tl.cohort_size_series(tables, DEFAULT_RULES, instants, run)
     assert rows(got) == rows(want)
+
+
+def test_merges_in_three_batches_equal_batch_and_keep_one_version(spark):
+    from franchise.sources import versioned
+
+    tables = WikiTables.read(spark, SMALL)
+    revision = read_table(spark, SMALL, "revision").select("*", "_metadata.row_index")
+    n = revision.count()
+    cols = [c for c in revision.columns if c != "row_index"]
+    thirds = [revision.where((F.col("row_index") >= k * n // 3) & (F.col("row_index") < (k + 1) * n // 3)).select(*cols)
+              for k in range(3)]
+    table = tempfile.mkdtemp(prefix="run-") + "/activity"
+    empty = spark.createDataFrame([], es.ACTIVITY_SCHEMA)
+    es.seed_activity_table(spark, empty, spark.createDataFrame([], "rev_id bigint"), table)
+    for k, part in enumerate(thirds, start=1):
+        # The second third repeats edits of the first.
+        batch = part.unionByName(thirds[0].limit(40)) if k == 2 else part
+        got = es.merge_activity_batch(spark, batch, tables, DEFAULT_RULES, AS_OF, table, k)
+    assert rows(got) == rows(account_activity(tables, DEFAULT_RULES, AS_OF))
+    assert versioned.committed_versions(spark, table) == [3]
+    again = es.merge_activity_batch(spark, thirds[2], tables, DEFAULT_RULES, AS_OF, table, 3)
+    assert rows(again) == rows(got)
