@@ -2,13 +2,9 @@ import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PACKAGE = Path(__file__).resolve().parent.parent / "franchise"
-TABLES = ["revision", "page", "actor", "account", "user_groups", "history_lines"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -32,22 +28,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
-
-
-def data_dirs(root: Path, names=("sf0.001", "sf0.01", "odd")) -> list[str]:
-    return [str(root / n) for n in names if (root / n / "revision.parquet").exists()]
-
-
-def run_sql(relative: str, data_dir: str) -> list[tuple]:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con.execute((PACKAGE / relative).read_text()).fetchall()
-
-
-def normalize(rows, digits: int = 6) -> list[tuple]:
-    def cell(v):
-        if isinstance(v, float):
-            return round(v, digits)
-        return v
-    return sorted((tuple(cell(v) for v in r) for r in rows), key=repr)
