@@ -257,14 +257,20 @@ def rule_cutoffs(instants: DataFrame) -> DataFrame:
 
 def cohort_turnover(tables: WikiTables, rules: Rules, instants: DataFrame, run_time: time = RUN_TIME) -> DataFrame:
     """``as_of_date, cnt, joined, left``: cohort size at each instant and how
-    many accounts entered or left it since the previous instant.  An interval
-    ``[start, end)`` is an entry at ``start`` and an exit at ``end``, so the
-    counts come from the interval ends alone."""
+    many accounts entered or left it since the previous instant.
+
+    An interval ``[start, end)`` is an entry at ``start`` and an exit at
+    ``end``.  Intervals of one account can touch (a count changed while the
+    account stayed eligible), so entries and exits are netted per account and
+    instant before they are counted."""
     intervals, n = eligibility_intervals(tables, rules, instants, run_time)
-    moves = intervals.select(F.explode(F.array(
-        F.struct(F.col("start").alias("idx"), F.lit(1).alias("joined"), F.lit(0).alias("left")),
-        F.struct(F.col("end").alias("idx"), F.lit(0).alias("joined"), F.lit(1).alias("left")),
-    )).alias("m")).groupBy("m.idx").agg(F.sum("m.joined").alias("joined"), F.sum("m.left").alias("left"))
+    net = intervals.select("user_id", F.explode(F.array(
+        F.struct(F.col("start").alias("idx"), F.lit(1).alias("d")),
+        F.struct(F.col("end").alias("idx"), F.lit(-1).alias("d")),
+    )).alias("m")).groupBy("user_id", "m.idx").agg(F.sum("m.d").alias("d"))
+    moves = net.groupBy("idx").agg(
+        F.count_if(F.col("d") > 0).alias("joined"), F.count_if(F.col("d") < 0).alias("left")
+    )
     running = Window.orderBy("idx").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     per_instant = instants.select("idx", "as_of_date").join(moves, "idx", "left").na.fill(0, ["joined", "left"])
     return per_instant.select(
