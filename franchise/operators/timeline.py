@@ -181,7 +181,8 @@ def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame,
                           run_time: time = RUN_TIME) -> tuple[DataFrame, int]:
     """Per account, the index intervals ``[start, end)`` of instants at which it
     is eligible, counting only edits made by each instant; and the number of
-    instants.  Counter and groups are taken as stored now."""
+    instants.  Counter and groups are taken as stored now.  Intervals of one
+    account never overlap but may touch (one ends where the next starts)."""
     classes, lo, hi, n = slot_classes(instants, rules, run_time)
     per_user = slot_counts(distinct_edits(tables, rules), tables, lo, hi, run_time)
     return intervals_from_slots(per_user, tables, rules, classes, n), n
