@@ -98,6 +98,27 @@ def attribute_to_accounts(per_actor: DataFrame, tables: WikiTables, combine: lis
     return joined.groupBy("user_id", *keys).agg(*combine)
 
 
+def grouped_by_page(tables: WikiTables, rules: Rules, keys: list[Column], aggs: list[Column],
+                    until: datetime | None = None, actors: DataFrame | None = None) -> DataFrame:
+    """Aggregate distinct edits by ``keys`` plus ``rev_page`` and flag each
+    group as ``counted``.
+
+    This is the plan for counted-page lists too large to broadcast: every
+    busy page reaches the sort-merge join as at most one row per key group,
+    instead of one row per edit.
+    """
+    revs = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts")
+    if until is not None:
+        revs = revs.where(F.col("ts") <= ts_literal(until))
+    if actors is not None:
+        wanted = broadcast_if_small(actors.select(F.col("actor_id").alias("wanted_actor")).distinct())
+        revs = revs.join(wanted, revs.rev_actor == wanted.wanted_actor, "left_semi")
+    groups = revs.dropDuplicates(["rev_id"]).groupBy(*keys, "rev_page").agg(*aggs)
+    pages = counted_page_ids(tables.page, rules.namespaces)
+    flagged = groups.join(pages, groups.rev_page == pages.counted_page_id, "left")
+    return flagged.withColumn("counted", F.col("counted_page_id").isNotNull()).drop("counted_page_id")
+
+
 def user_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None,
                   users: DataFrame | None = None) -> DataFrame:
     """Per-user activity, keyed by ``actor_user`` (existence of the account row
@@ -107,8 +128,21 @@ def user_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: date
     actors = None
     if users is not None:
         actors = actor_accounts(tables.actor).join(users.select("user_id").distinct(), "user_id").select("actor_id")
-    edits = distinct_edits(tables, rules, until, actors)
-    per_actor = edits.groupBy("rev_actor").agg(*activity_aggregates(recent_cutoff(ts_literal(as_of), rules)))
+    recent_after = recent_cutoff(ts_literal(as_of), rules)
+    if fits_broadcast(counted_page_ids(tables.page, rules.namespaces)):
+        edits = distinct_edits(tables, rules, until, actors)
+        per_actor = edits.groupBy("rev_actor").agg(*activity_aggregates(recent_after))
+    else:
+        groups = grouped_by_page(tables, rules, [F.col("rev_actor")], [
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("ts") > recent_after).alias("n_recent"),
+            F.min("ts").alias("first_edit"), F.max("ts").alias("last_edit"),
+        ], until, actors)
+        per_actor = groups.groupBy("rev_actor").agg(
+            F.sum("n").alias("edits"),
+            F.sum(F.when(F.col("counted"), F.col("n")).otherwise(0)).alias("main_edits"),
+            F.sum(F.when(F.col("counted"), F.col("n_recent")).otherwise(0)).alias("main_recent"),
+            F.min("first_edit").alias("first_edit"), F.max("last_edit").alias("last_edit"),
+        )
     return attribute_to_accounts(per_actor, tables, combine_aggregates())
 
 

@@ -38,10 +38,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from franchise.functions.timestamps import recent_cutoff, seconds_of_day, tenure_cutoff
-from franchise.operators.activity import actor_accounts, distinct_edits
+from franchise.operators.activity import actor_accounts, counted_page_ids, distinct_edits, grouped_by_page
 from franchise.operators.eligibility import excluded_accounts
 from franchise.rules import Rules
-from franchise.session import broadcast_if_small
+from franchise.session import broadcast_if_small, fits_broadcast
 from franchise.sources.tables import WikiTables
 
 RUN_TIME = time(5, 42)
@@ -184,7 +184,17 @@ def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame,
     instants.  Counter and groups are taken as stored now.  Intervals of one
     account never overlap but may touch (one ends where the next starts)."""
     classes, lo, hi, n = slot_classes(instants, rules, run_time)
-    per_user = slot_counts(distinct_edits(tables, rules), tables, lo, hi, run_time)
+    if fits_broadcast(counted_page_ids(tables.page, rules.namespaces)):
+        per_user = slot_counts(distinct_edits(tables, rules), tables, lo, hi, run_time)
+    else:
+        slot = F.greatest(slot_id(F.col("ts"), run_time), F.lit(lo))
+        groups = grouped_by_page(tables, rules, [F.col("rev_actor"), slot.alias("slot")],
+                                 [F.count(F.lit(1)).alias("n")]).where(F.col("slot") <= hi)
+        per_actor = groups.groupBy("rev_actor", "slot").agg(
+            F.sum(F.when(F.col("counted"), F.col("n")).otherwise(0)).alias("main")
+        )
+        owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
+        per_user = owned.select("user_id", "slot", "main")
     return intervals_from_slots(per_user, tables, rules, classes, n), n
 
 

@@ -53,12 +53,14 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Prove that ``df`` has at most ``limit`` rows; reads at most ``limit + 1``."""
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """Prove that ``df`` has at most ``limit`` rows (default
+    ``BROADCAST_ROW_LIMIT``); reads at most ``limit + 1``."""
+    limit = BROADCAST_ROW_LIMIT if limit is None else limit
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     """Hint a broadcast only after proving that ``df`` has at most ``limit``
     rows; otherwise leave the join strategy to Spark (sort-merge with adaptive
     skew splitting)."""
