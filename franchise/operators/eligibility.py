@@ -17,7 +17,7 @@ from franchise.functions.timestamps import parse_optional_ts14, tenure_cutoff, t
 from franchise.operators.activity import user_activity
 from franchise.rules import Rules
 from franchise.session import broadcast_if_small, reliable_checkpoint
-from franchise.sources.tables import WikiTables, decode_name
+from franchise.sources.tables import WikiTables, as_text, decode_name
 
 COHORT_COLUMNS = [
     "user_id", "user_name", "user_editcount", "user_registration",
@@ -39,7 +39,7 @@ def bot_accounts(user_groups: DataFrame) -> DataFrame:
 
 
 def _accounts(tables: WikiTables) -> DataFrame:
-    return tables.account.select(
+    return as_text(tables.account, "user_registration").select(
         "user_id", decode_name("user_name").alias("user_name"), "user_editcount", "user_registration"
     )
 

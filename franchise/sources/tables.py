@@ -101,8 +101,19 @@ def decode_name(c) -> F.Column:
     return F.decode(c, "UTF-8")
 
 
+def as_text(df: DataFrame, *columns: str) -> DataFrame:
+    """Turn text columns that arrive as bytes (as some database readers
+    deliver them) into UTF-8 strings; string columns stay as they are."""
+    kinds = dict(df.dtypes)
+    for c in columns:
+        if kinds.get(c) == "binary":
+            df = df.withColumn(c, F.decode(F.col(c), "UTF-8"))
+    return df
+
+
 def parsed_revisions(revision: DataFrame) -> DataFrame:
     """The edit log with ``ts`` parsed; repeated deliveries still present."""
+    revision = as_text(revision, "rev_timestamp")
     return revision.select(
         "rev_id", "rev_page", "rev_actor",
         parse_ts14("rev_timestamp", "rev_timestamp").alias("ts"),
@@ -121,6 +132,7 @@ def typed_revisions(revision: DataFrame) -> DataFrame:
 
 
 def typed_accounts(account: DataFrame) -> DataFrame:
+    account = as_text(account, "user_registration")
     return account.select(
         "user_id",
         decode_name("user_name").alias("user_name"),

@@ -28,3 +28,18 @@ def test_impossible_timestamp_raises(spark):
     df = spark.createDataFrame([(1, 1, 1, "20231301000000", False, None)], REVISION_SCHEMA)
     with pytest.raises(Exception):
         typed_revisions(df).collect()
+
+
+def test_text_arriving_as_bytes(spark):
+    from datetime import datetime
+
+    from franchise.sources.tables import parsed_revisions
+
+    revs = spark.createDataFrame([(1, 1, 1, b"20240101000000", False, None)],
+                                 "rev_id bigint, rev_page bigint, rev_actor bigint, rev_timestamp binary, "
+                                 "rev_minor_edit boolean, rev_len bigint")
+    assert parsed_revisions(revs).first().ts == datetime(2024, 1, 1)
+    accounts = spark.createDataFrame([(1, "Zoë", 3, b"20080101000000")],
+                                     "user_id bigint, user_name string, user_editcount bigint, user_registration binary")
+    row = typed_accounts(accounts).first()
+    assert row.user_name == "Zoë" and row.registration == datetime(2008, 1, 1)
