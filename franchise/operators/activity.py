@@ -39,13 +39,14 @@ def counted_page_ids(page: DataFrame, namespaces: tuple[int, ...]) -> DataFrame:
 
 
 def distinct_edits(tables: WikiTables, rules: Rules, until: datetime | None = None,
-                   actors: DataFrame | None = None) -> DataFrame:
+                   actors: DataFrame | None = None, pages_fit: bool | None = None) -> DataFrame:
     """One row per distinct edit: ``rev_id, rev_actor, ts, counted``.
 
     ``until`` keeps only edits made at or before that instant (point-in-time
     views); by default every edit exists, including those after the run instant.
     ``actors`` (column ``actor_id``) restricts the log to those actors before
     any shuffle, with a broadcast semi join when the list is proven small.
+    ``pages_fit`` passes on a size check of the counted pages already made.
     """
     revs = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts")
     if until is not None:
@@ -55,7 +56,7 @@ def distinct_edits(tables: WikiTables, rules: Rules, until: datetime | None = No
         revs = revs.join(wanted, revs.rev_actor == wanted.wanted_actor, "left_semi")
     pages = counted_page_ids(tables.page, rules.namespaces)
     counted = F.col("counted_page_id").isNotNull().alias("counted")
-    if fits_broadcast(pages):
+    if pages_fit if pages_fit is not None else fits_broadcast(pages):
         # Flag map-side before the dedup shuffle, so a boolean travels instead of the page id.
         flagged = revs.join(F.broadcast(pages), revs.rev_page == pages.counted_page_id, "left")
         return flagged.select("rev_id", "rev_actor", "ts", counted).dropDuplicates(["rev_id"])
@@ -130,7 +131,7 @@ def user_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: date
         actors = actor_accounts(tables.actor).join(users.select("user_id").distinct(), "user_id").select("actor_id")
     recent_after = recent_cutoff(ts_literal(as_of), rules)
     if fits_broadcast(counted_page_ids(tables.page, rules.namespaces)):
-        edits = distinct_edits(tables, rules, until, actors)
+        edits = distinct_edits(tables, rules, until, actors, pages_fit=True)
         per_actor = edits.groupBy("rev_actor").agg(*activity_aggregates(recent_after))
     else:
         groups = grouped_by_page(tables, rules, [F.col("rev_actor")], [

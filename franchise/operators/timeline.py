@@ -185,7 +185,7 @@ def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame,
     account never overlap but may touch (one ends where the next starts)."""
     classes, lo, hi, n = slot_classes(instants, rules, run_time)
     if fits_broadcast(counted_page_ids(tables.page, rules.namespaces)):
-        per_user = slot_counts(distinct_edits(tables, rules), tables, lo, hi, run_time)
+        per_user = slot_counts(distinct_edits(tables, rules, pages_fit=True), tables, lo, hi, run_time)
     else:
         slot = F.greatest(slot_id(F.col("ts"), run_time), F.lit(lo))
         groups = grouped_by_page(tables, rules, [F.col("rev_actor"), slot.alias("slot")],
