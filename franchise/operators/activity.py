@@ -177,7 +177,7 @@ def attributed_edits(tables: WikiTables) -> DataFrame:
     (null for deleted pages).
 
     The output is one row per edit, so the dimensions join the log itself;
-    each is broadcast after a bounded count proves it small, and otherwise
+    each is broadcast after a count proves it small, and otherwise
     joins by sort-merge, where adaptive execution splits the partitions of
     busy actors and pages.
     """

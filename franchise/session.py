@@ -55,9 +55,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     """Prove that ``df`` has at most ``limit`` rows (default
-    ``BROADCAST_ROW_LIMIT``); reads at most ``limit + 1``."""
+    ``BROADCAST_ROW_LIMIT``) with a distributed count.  Callers pass
+    dimension tables or materialised lists, never the edit log; a limit-based
+    check would funnel up to ``limit`` rows per partition into one task."""
     limit = BROADCAST_ROW_LIMIT if limit is None else limit
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit
 
 
 def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
