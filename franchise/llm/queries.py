@@ -7,11 +7,22 @@ Tokenizer files are found in the folder that TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from franchise.llm import decontamination, language_id, packing, secret_scan, simhash
+from franchise.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    metric_search,
+    packing,
+    secret_scan,
+    simhash,
+    token_files,
+)
+from franchise.session import checkpoint_dir
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -65,3 +76,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").withColumn("held_out", fold(F.col("doc_id"), 4) == 2)
     model = language_id.train(docs.where(~F.col("held_out")))
     return language_id.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of all documents under a model of four fifths of them."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (fold(F.col("doc_id"), 5) != 1).alias("train"))
+    return language_model.score_texts(docs, "train").withColumn("held_out", fold(F.col("doc_id"), 5) == 1)
+
+
+def coded_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents as coded token files and sum up what they read back as."""
+    path = f"{checkpoint_dir(spark)}/token-files/{uuid.uuid4().hex}"
+    token_files.write_token_files(_table(spark, data_dir, "documents"), path, tokenizer_path())
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches of every twentieth embedding among all of them."""
+    vectors = metric_search.whole_vectors(_table(spark, data_dir, "embeddings"))
+    return metric_search.search(vectors.where("id % 20 = 0"), metric_search.build_index(vectors))
