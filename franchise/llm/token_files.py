@@ -70,8 +70,10 @@ def _encode_block(symbols: np.ndarray, freq: np.ndarray, first: np.ndarray, bits
 
 def encode_segment(ids: np.ndarray) -> bytes:
     """Code at least one token id as a segment."""
-    symbols, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    freq, bits = frequencies(counts)
+    counts = np.bincount(ids)
+    symbols = np.flatnonzero(counts)
+    places = (np.cumsum(counts > 0) - 1)[ids]
+    freq, bits = frequencies(counts[symbols])
     first = np.r_[0, np.cumsum(freq)[:-1]].astype(np.uint64)
     blocks, table = [], []
     cuts = range(0, len(ids), BLOCK_TOKENS)

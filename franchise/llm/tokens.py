@@ -2,41 +2,90 @@
 
 from __future__ import annotations
 
+import json
+import os
 from functools import cache
+from itertools import chain
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
-# Words whose ids a process remembers before it starts afresh.
-REMEMBERED = 400_000
+# Words, and parts of words, whose ids a process remembers before it starts afresh.
+REMEMBERED = 800_000
 
 
 class WordEncoder:
-    """Encode texts with a tokenizer that drops white space.
+    """Encode texts with a tokenizer that drops white space, ignores case, cuts
+    between letters and punctuation and marks the last id of a run of letters.
 
-    Such a tokenizer never joins what white space parts, so a text's ids are
-    those of its words in order.  Each distinct word is encoded once."""
+    A text's ids are then those of its words in order, and those of a word are
+    those of its letters and of the punctuation around them.  Each distinct
+    part is encoded once."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.known: dict[str, bytes] = {}
+        # An apostrophe may belong to letters, and special tokens are found in any text.
+        special = "".join(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.around = "".join(c for c in punctuation if c != "'" and c not in special)
+        mark = json.loads(self.tokenizer.to_str())["model"]["end_of_word_suffix"]
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(mark)]] = True
+        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, self.kind) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_letters(self, runs: list[str]) -> None:
+        """Encode runs of letters as one text and cut the ids at the marked ones."""
+        for at in range(0, len(runs), 1000):
+            some = runs[at:at + 1000]
+            ids = self._ids([" ".join(some)])[0]
+            ends = (np.flatnonzero(self.last[ids]) + 1) * self.kind.itemsize
+            data = ids.tobytes()
+            self.parts.update((run, data[a:b]) for run, a, b in zip(some, [0, *ends.tolist()], ends.tolist(), strict=False))
+
+    def _learn(self, words: list[str]) -> None:
+        parts = self.parts
+        split, runs, others = [], set(), set()
+        for word in words:
+            letters = word.strip(self.around)
+            # The lower case of a capital sigma depends on its place.
+            if letters.isalpha() and "\u03a3" not in letters:
+                before, after = word.split(letters, 1)
+                letters = letters.lower()
+                if letters not in parts:
+                    (runs if letters.isalpha() else others).add(letters)
+                if after not in parts:
+                    others.add(after)
+                if before not in parts:
+                    others.add(before)
+                split.append((before, letters, after))
+            else:
+                others.add(word)
+                split.append(("", word, ""))
+        self._learn_letters(list(runs))
+        new = list(others)
+        parts.update(zip(new, (ids.tobytes() for ids in self._ids(new))))
+        self.words.update([(word, parts[a] + parts[b] + parts[c]) for word, (a, b, c) in zip(words, split)])
 
     def encode(self, texts: list[str | None], end: int) -> list[np.ndarray]:
         """Ids of each text followed by ``end``.  Null is an empty text."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for words in split for w in words if w not in self.known})
-        for at in range(0, len(new), 4096):
-            some = new[at:at + 4096]
-            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.kind).tobytes()
-        stop, known = np.array([end], self.kind).tobytes(), self.known
-        return [np.frombuffer(b"".join([known[w] for w in words] + [stop]), self.kind) for words in split]
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        if len(self.parts) > REMEMBERED:
+            self.parts = {"": b""}
+        self._learn(list(set(chain.from_iterable(split)).difference(self.words)))
+        stop, known = np.array([end], self.kind).tobytes(), self.words.__getitem__
+        return [np.frombuffer(b"".join(map(known, words)) + stop, self.kind) for words in split]
 
 
 @cache
 def encoder(path: str) -> WordEncoder:
     """The process's encoder for a tokenizer file."""
+    # A task has one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordEncoder(path)
