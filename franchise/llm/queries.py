@@ -16,8 +16,10 @@ from franchise.llm import (
     decontamination,
     language_id,
     language_model,
+    licenses,
     metric_search,
     packing,
+    page_text,
     secret_scan,
     simhash,
     token_files,
@@ -96,3 +98,14 @@ def highest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 best matches of every twentieth embedding among all of them."""
     vectors = metric_search.whole_vectors(_table(spark, data_dir, "embeddings"))
     return metric_search.search(vectors.where("id % 20 = 0"), metric_search.build_index(vectors))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = page_text.extract_text(_table(spark, data_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements in all documents, with their families."""
+    return licenses.find_licenses(_table(spark, data_dir, "documents"))

@@ -159,8 +159,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, doc_id: s
 
         for batch in batches:
             id_type = batch.schema.field(0).type
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
+            for at in range(0, batch.num_rows, 2000):
+                some = batch.slice(at, 2000)
                 for name, ids in zip(some.column(0).to_pylist(), encode(some.column(1).to_pylist(), end)):
                     names.append(name)
                     held.append(ids)
