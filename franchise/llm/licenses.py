@@ -66,7 +66,8 @@ def train(paragraphs: DataFrame, text: str = "text", ordinary_rows: int = ORDINA
     rows = stored(_sentences(paragraphs).union(ordinary).select(
         "family", "pick", _grams("words", range(1, NGRAM + 1)).alias("grams"),
         (F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1).cast("double").alias("label")))
-    learned = rows.where("pmod(pick, 4) != 0")
+    # Few rows, read many times.
+    learned = rows.where("pmod(pick, 4) != 0").coalesce(1).cache()
     vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2, vocabSize=20_000).fit(learned)
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(vocabulary.transform(learned))
     held = model.transform(vocabulary.transform(rows.where("pmod(pick, 4) = 0"))).select(
@@ -79,6 +80,7 @@ def train(paragraphs: DataFrame, text: str = "text", ordinary_rows: int = ORDINA
         if right < PRECISION * at:
             threshold = max(threshold, p + 1e-6)
             break
+    learned.unpersist()
     matrix = model.coefficientMatrix.toArray()
     weights = {gram: matrix[:, i].tolist() for i, gram in enumerate(vocabulary.vocabulary) if matrix[:, i].any()}
     return LicenseModel(families, weights, model.interceptVector.toArray().tolist(), threshold)
