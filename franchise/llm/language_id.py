@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from franchise.llm.storage import in_share
+
 # n-grams of 1 to GRAMS letters are hashed to this many columns.
 GRAMS = 4
 COLUMNS = 1 << 15
@@ -97,10 +99,14 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
 
     known = labelled.select(F.xxhash64(F.col(key).cast("string")).alias("pick"), F.col(lang).alias("lang"),
                             F.col(text).alias("text")).where("lang is not null and text is not null")
-    names = [r.lang for r in known.select("lang").distinct().collect()]
-    order = Window.partitionBy("lang").orderBy("pick", F.xxhash64("text"))
-    picked = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place")
-    sample = sorted(map(tuple, picked.mapInArrow(packed, "pick long, lang string, grams binary").collect())) if names else []
+    counts = known.groupBy("lang").count().collect()
+    sample = []
+    if counts:
+        wanted = F.create_map(*[x for r in counts for x in (F.lit(r.lang), F.lit(2.0 * rows / r["count"]))])
+        order = Window.partitionBy("lang").orderBy("pick", F.xxhash64("text"))
+        picked = (known.where(in_share(F.col("pick"), wanted[F.col("lang")]))
+                  .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place"))
+        sample = sorted(map(tuple, picked.mapInArrow(packed, "pick long, lang string, grams binary").collect()))
     grams = np.array([np.unpackbits(np.frombuffer(g, np.uint8)) for _, _, g in sample], bool).reshape(-1, COLUMNS)
     return fit(grams, [name for _, name, _ in sample], landmarks)
 

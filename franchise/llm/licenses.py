@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from franchise.llm.license_notices import NOTICES, OTHER
-from franchise.llm.storage import stored
+from franchise.llm.storage import in_share, stored
 
 UNKNOWN, NONE = "unknown", "none"
 # Most ordinary paragraphs of the corpus that the classifier is fitted on.
@@ -59,8 +59,10 @@ def _sentences(df: DataFrame) -> DataFrame:
 def train(paragraphs: DataFrame, text: str = "text", ordinary_rows: int = ORDINARY_ROWS) -> LicenseModel:
     """Fit on the standard notices and at most ``ordinary_rows`` paragraphs
     without a cue word, those with the smallest hashes."""
-    ordinary = (paragraphs.select(F.col(text).alias("text")).where("text is not null").where(~F.lower("text").rlike(CUES))
-                .select(F.xxhash64("text").alias("pick"), _words(F.col("text")).alias("words"))
+    texts = paragraphs.select(F.col(text).alias("text"), F.xxhash64(text).alias("pick")).where("text is not null")
+    share = F.lit(4.0 * ordinary_rows / max(texts.count(), 1))
+    ordinary = (texts.where(in_share(F.col("pick"), share)).where(~F.lower("text").rlike(CUES))
+                .select("pick", _words(F.col("text")).alias("words"))
                 .orderBy("pick").limit(ordinary_rows).select(F.lit(NONE).alias("family"), "words", "pick"))
     families = sorted([*NOTICES, UNKNOWN, NONE])
     rows = stored(_sentences(paragraphs).union(ordinary).select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from franchise.session import checkpoint_dir
@@ -30,3 +30,9 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame
     skewed keys."""
     size = df.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
     return F.broadcast(df) if size <= limit else df
+
+
+def in_share(hashed: Column, share: Column) -> Column:
+    """Whether a 64-bit hash is among the lowest ``share`` of all hashes.  It
+    thins out a table before its rows with the smallest hashes are picked."""
+    return hashed.cast("double") <= share * 2.0 ** 64 - 2.0 ** 63
