@@ -75,15 +75,17 @@ def fit(grams: np.ndarray, labels: list[str], landmarks: int = LANDMARKS, ridge:
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((COLUMNS, 0), np.float32))
-    unit = grams.astype(np.float64) / np.sqrt(grams.sum(1, keepdims=True))
-    marks = unit[np.linspace(0, len(unit) - 1, min(landmarks, len(unit))).astype(int)]
-    values, vectors = np.linalg.eigh(marks @ marks.T)
-    kept = values > 1e-8 * values.max()
-    projection = marks.T @ (vectors[:, kept] / np.sqrt(values[kept]))
-    mapped = unit @ projection
+    norms = np.sqrt(grams.sum(1, keepdims=True)).astype(np.float32)
+    picked = np.linspace(0, len(grams) - 1, min(landmarks, len(grams))).astype(int)
+    marks = grams[picked] / norms[picked]
+    values, vectors = np.linalg.eigh((marks @ marks.T).astype(float))
+    kept = values > 1e-5 * values.max()
+    projection = marks.T @ (vectors[:, kept] / np.sqrt(values[kept])).astype(np.float32)
+    # Some rows at a time: only the landmarks are ever held as numbers.
+    mapped = np.concatenate([grams[i:i + BATCH] / norms[i:i + BATCH] @ projection for i in range(0, len(grams), BATCH)]).astype(float)
     wanted = np.array([[name == other for other in languages] for name in labels], float)
     solved = np.linalg.solve(mapped.T @ mapped + ridge * np.eye(mapped.shape[1]), mapped.T @ wanted)
-    return LanguageModel(languages, (projection @ solved).astype(np.float32))
+    return LanguageModel(languages, projection @ solved.astype(np.float32))
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -107,7 +109,8 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str
         picked = (known.where(in_share(F.col("pick"), wanted[F.col("lang")]))
                   .withColumn("place", F.row_number().over(order)).where(F.col("place") <= rows).drop("place"))
         sample = sorted(map(tuple, picked.mapInArrow(packed, "pick long, lang string, grams binary").collect()))
-    grams = np.array([np.unpackbits(np.frombuffer(g, np.uint8)) for _, _, g in sample], bool).reshape(-1, COLUMNS)
+    packed_rows = np.frombuffer(b"".join(g for _, _, g in sample), np.uint8).reshape(-1, COLUMNS // 8)
+    grams = np.unpackbits(packed_rows, axis=1).view(bool)
     return fit(grams, [name for _, name, _ in sample], landmarks)
 
 
