@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 from franchise.llm.storage import stored
 
 TOP = 20
-PAGE = 256
+PAGE = 512
 FANOUT = 16
 # Vectors in a shard and queries in a block, on average.
-SHARD_ROWS = 1 << 15
+SHARD_ROWS = 1 << 14
 BLOCK_QUERIES = 1 << 12
 
 PAGE_ROW = "dim int, shard int, page int, above int, pivot binary, radius double, apart double, level double, ids binary, vectors binary, away binary"
@@ -34,9 +34,10 @@ PAGE_ROW = "dim int, shard int, page int, above int, pivot binary, radius double
 def _split(points: np.ndarray, rows: np.ndarray) -> list[np.ndarray]:
     """Cut rows into groups around evenly picked pivots; equal halves where the
     pivots can't tell them apart."""
-    pivots = points[rows[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]]
+    fanout = min(FANOUT, -(-len(rows) // PAGE))
+    pivots = points[rows[np.linspace(0, len(rows) - 1, fanout).astype(int)]]
     nearest = (np.square(pivots).sum(1) - 2 * points[rows] @ pivots.T).argmin(1)
-    groups = [rows[nearest == i] for i in range(FANOUT)]
+    groups = [rows[nearest == i] for i in range(fanout)]
     groups = [g for g in groups if len(g)]
     return groups if max(map(len, groups)) <= 0.9 * len(rows) else np.array_split(rows, 2)
 
@@ -99,12 +100,17 @@ class Tree:
                 break
             if page in self.leaves:
                 names, vectors, away = self.leaves[page]
-                near = np.flatnonzero((np.abs(distance - away) <= reach) & (names != own))
-                if not len(near):
-                    continue
-                found = (vectors @ exact if len(near) == len(names) else vectors[near] @ exact)
-                found = found.astype(np.int64)
-                ids, scores = np.r_[ids, names[near]], np.r_[scores, found]
+                near = np.abs(distance - away) <= reach
+                if not near.all():
+                    names, vectors = names[near], vectors[near]
+                found = vectors @ exact
+                if len(ids) == top:
+                    good = found >= scores[-1]
+                    if not good.any():
+                        continue
+                    names, found = names[good], found[good]
+                other = names != own
+                ids, scores = np.r_[ids, names[other]], np.r_[scores, found[other].astype(np.int64)]
                 best = np.lexsort((ids, -scores))[:top]
                 ids, scores = ids[best], scores[best]
                 if len(ids) == top:
