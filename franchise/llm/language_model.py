@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -28,11 +29,13 @@ from franchise.llm.storage import stored
 MU = 5.0
 CHUNK_TOKENS = 1 << 20
 # Bytes of text whose n-grams one task counts, on average.
-PART_BYTES = 1 << 25
+PART_BYTES = 1 << 24
 # Tokens that no text can contain: the end of a text and the state before it.
 END, START = b"", b" "
 
-CHUNK = "chunk long, level int, part long, keys binary, counts binary, ids array<{}>"
+# Texts of a chunk, and n-grams that it asks about.
+CHUNK = "chunk long, tokens binary, lengths binary, train binary, hashes binary, ids array<{}>"
+ASKED = "chunk long, level int, part long, keys binary, counts binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -71,25 +74,37 @@ class Chunk:
         self.train.append(train)
         self.size += len(found)
 
-    def rows(self, chunk: int, part_bits: int, id_type: pa.DataType) -> pa.RecordBatch:
-        """The texts, then sorted n-gram keys with training counts by part."""
-        tokens, lengths = np.concatenate(self.tokens), np.array([len(t) for t in self.tokens])
-        known = np.repeat(np.array(self.train, bool), lengths)
+    def row(self, chunk: int, id_type: pa.DataType) -> pa.RecordBatch:
         hashes = np.array([xxhash.xxh64_intdigest(w) for w in self.words], np.uint64)
-        single = np.bincount(tokens[known], minlength=len(hashes))
-        single[1] = sum(self.train)
-        pairs, counts = distinct_pairs(tokens, lengths, len(hashes), known)
-        out = [(chunk, 0, 0, _planes(tokens), _planes(lengths), self.ids), (chunk, 0, 1, _planes(hashes), None, None)]
-        for level, keys, count in ((1, hashes, single), (2, _pair_keys(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)]), counts)):
-            order = np.argsort(keys)
-            keys, count = keys[order], count[order].astype("<u4")
-            parts = (keys >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(keys), np.int64)
-            cuts = np.r_[0, np.flatnonzero(np.diff(parts)) + 1, len(keys)]
-            for a, b in zip(cuts[:-1], cuts[1:]):
-                out.append((chunk, level, int(parts[a]), _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(count[a:b]), None))
-        types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.list_(id_type)]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)],
-                                          ["chunk", "level", "part", "keys", "counts", "ids"])
+        lengths = np.array([len(t) for t in self.tokens])
+        parts = [_planes(np.concatenate(self.tokens)), _planes(lengths), np.array(self.train, bool).tobytes(), _planes(hashes)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array([chunk]), *(pa.array([p], pa.binary()) for p in parts), pa.array([self.ids], pa.list_(id_type))],
+            ["chunk", "tokens", "lengths", "train", "hashes", "ids"])
+
+
+def _ask(part_bits: int):
+    """Sorted n-gram keys of each chunk, with training counts, by part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk, *fields in (row for batch in batches for row in zip(*(c for c in batch.columns))):
+            tokens, lengths, train, hashes = (f.as_py() for f in fields)
+            tokens, lengths, hashes = _whole(tokens, "<i4"), _whole(lengths, "<i8"), _whole(hashes, "<u8")
+            train = np.frombuffer(train, bool)
+            known = np.repeat(train, lengths)
+            single = np.bincount(tokens[known], minlength=len(hashes))
+            single[1] = train.sum()
+            pairs, double = distinct_pairs(tokens, lengths, len(hashes), known)
+            out = []
+            for level, keys, counts in ((1, hashes, single), (2, _pair_keys(hashes[pairs // len(hashes)], hashes[pairs % len(hashes)]), double)):
+                order = np.argsort(keys)
+                keys, counts = keys[order], counts[order].astype("<u4")
+                parts = (keys >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(keys), np.int64)
+                cuts = np.r_[0, np.flatnonzero(np.diff(parts)) + 1, len(keys)]
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    out.append((chunk.as_py(), level, int(parts[a]), _planes(np.diff(keys[a:b], prepend=np.uint64(0))), _planes(counts[a:b])))
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types)], ["chunk", "level", "part", "keys", "counts"])
+    return run
 
 
 def distinct_pairs(tokens: np.ndarray, lengths: np.ndarray, words: int, known: np.ndarray | None = None):
@@ -177,22 +192,23 @@ def score_texts(documents: DataFrame, train: str, doc_id: str = "doc_id", text:
             for name, text, known in zip(*batch.columns):
                 chunk.add(name.as_py(), text.as_py(), known.as_py())
                 if chunk.size >= CHUNK_TOKENS:
-                    yield chunk.rows(number, part_bits, id_type)
+                    yield chunk.row(number, id_type)
                     number, chunk = number + 1, Chunk()
         if chunk.size:
-            yield chunk.rows(number, part_bits, id_type)
+            yield chunk.row(number, id_type)
 
     read = stored(docs.mapInArrow(chunks, CHUNK.format(kind)))
-    counted = stored(read.where("level > 0").select("chunk", "level", "part", "keys", "counts").groupBy("level", "part").applyInArrow(
+    asked = read.select("chunk", "tokens", "lengths", "train", "hashes").mapInArrow(_ask(part_bits), ASKED)
+    counted = stored(asked.groupBy("level", "part").applyInArrow(
         _counted, "chunk long, level int, part long, counts binary, tokens long, types long, once long"))
     totals = counted.where("level = 1").groupBy("part").agg(*(F.max(c).alias(c) for c in ("tokens", "types", "once")))
     tokens, types, once = (x or 0 for x in totals.select(F.sum("tokens"), F.sum("types"), F.sum("once")).first())
 
-    def scored(table: pa.Table) -> pa.Table:
-        rows = sorted(table.select(["level", "part", "keys", "counts"]).to_pylist(), key=lambda r: (r["level"], r["part"]))
-        words, lengths = _whole(rows[0]["keys"], "<i4"), _whole(rows[0]["counts"], "<i8")
-        hashes = _whole(rows[1]["keys"], "<u8")
-        found = [np.concatenate([_whole(r["counts"], "<u8") for r in rows if r["level"] == level]).astype(np.int64) for level in (1, 2)]
+    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        words, lengths, hashes = (_whole(texts[c][0].as_py(), kind) for c, kind in (("tokens", "<i4"), ("lengths", "<i8"), ("hashes", "<u8")))
+        answers = answers.sort_by([("level", "ascending"), ("part", "ascending")])
+        found = [np.concatenate([_whole(c.as_py(), "<u8") for c in answers.filter(pc.field("level") == level)["counts"]]).astype(np.int64)
+                 for level in (1, 2)]
         pairs, _ = distinct_pairs(words, lengths, len(hashes))
         single, double = np.empty(len(hashes), np.int64), np.empty(len(pairs), np.int64)
         single[np.argsort(hashes)] = found[0]
@@ -201,16 +217,13 @@ def score_texts(documents: DataFrame, train: str, doc_id: str = "doc_id", text:
         unigram = np.where(single > 0, (1 - rare) * single / max(tokens, 1), rare)
         base = np.log10((single + 0.5) / (tokens + 0.5 * (types + 1)))
         first = np.cumsum(lengths) - lengths
-        ids = next(x for x in table["ids"] if x.is_valid)
         return pa.table({
-            "doc_id": ids.values, "n_tokens": pa.array(lengths),
+            "doc_id": texts["ids"][0].values, "n_tokens": pa.array(lengths),
             "n_known": pa.array(np.add.reduceat((single > 0)[words], first, dtype=np.int64)),
             "train_tokens": pa.array(np.full(len(lengths), tokens, np.int64)),
             "base_score": pa.array(np.add.reduceat(base[words], first)),
             "score": pa.array(BackoffAutomaton(single, pairs, double, unigram, mu).scores(words, lengths))})
 
-    nothing = F.lit(None).cast("binary")
-    texts = read.where("level = 0").select("chunk", "level", "part", "keys", "counts", "ids")
-    answers = counted.select("chunk", "level", "part", nothing.alias("keys"), "counts", F.lit(None).cast(f"array<{kind}>").alias("ids"))
-    return texts.union(answers).groupBy("chunk").applyInArrow(
+    texts = read.select("chunk", "tokens", "lengths", "hashes", "ids").groupBy("chunk")
+    return texts.cogroup(counted.select("chunk", "level", "part", "counts").groupBy("chunk")).applyInArrow(
         scored, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")
