@@ -21,11 +21,11 @@ def parse_ts14(c: Column | str, what: str = "timestamp") -> Column:
     """Parse ``yyyyMMddHHmmss`` text; null stays null, anything else that is
     not 14 digits of a real date and time raises an error."""
     c = F.col(c) if isinstance(c, str) else c
+    malformed = F.raise_error(F.concat(F.lit(f"malformed {what}: '"), c, F.lit("'"))).cast("timestamp_ntz")
+    # Without ANSI mode an impossible date parses to null.
     return F.when(c.isNull(), F.lit(None).cast("timestamp_ntz")).when(
-        F.length(c) == 14, F.to_timestamp_ntz(c, F.lit(TS14))
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"malformed {what}: '"), c, F.lit("'"))).cast("timestamp_ntz")
-    )
+        F.length(c) == 14, F.coalesce(F.to_timestamp_ntz(c, F.lit(TS14)), malformed)
+    ).otherwise(malformed)
 
 
 def parse_optional_ts14(c: Column | str, what: str = "timestamp") -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from franchise.functions.timestamps import parse_optional_ts14, tenure_cutoff, ts_literal
-from franchise.operators.activity import user_activity
+from franchise.operators.activity import first_edits, user_activity
 from franchise.rules import Rules
 from franchise.session import broadcast_if_small, reliable_checkpoint
 from franchise.sources.tables import WikiTables, as_text, decode_name
@@ -171,7 +171,7 @@ def recent_activity(tables: WikiTables, rules: Rules, as_of: datetime) -> DataFr
 
 def tenured_accounts(tables: WikiTables, rules: Rules, as_of: datetime) -> DataFrame:
     """Accounts passing the counter rule with some edit at or before the tenure cutoff."""
-    activity = user_activity(tables, rules, as_of).where(F.col("first_edit") <= tenure_cutoff(ts_literal(as_of), rules))
+    activity = first_edits(tables).where(F.col("first_edit") <= tenure_cutoff(ts_literal(as_of), rules))
     accounts = tables.account.where(F.col("user_editcount") >= rules.min_total).select("user_id")
     return accounts.join(activity.select("user_id"), "user_id")
 

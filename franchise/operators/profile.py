@@ -108,6 +108,12 @@ def _long_values(df: DataFrame, columns: dict[str, object]) -> DataFrame:
     return stacked.where(F.col("v").isNotNull())
 
 
+def _nearest_ranks(n: int) -> list[float]:
+    """Fractions that make an approximate percentile aim at the whole rank
+    nearest to each quartile of ``n`` values."""
+    return [(max(round(p * n), 1) - 0.5) / max(n, 1) for p in QUARTILES]
+
+
 def _moments(df: DataFrame, columns: list[str]) -> dict[str, dict]:
     aggs = []
     for c in columns:
@@ -120,7 +126,7 @@ def _moments(df: DataFrame, columns: list[str]) -> dict[str, dict]:
 
 
 def materialized(cohort: DataFrame, columns: list[str]) -> DataFrame:
-    """The exact statistics read the cohort several times; checkpoint it once
+    """The statistics read the cohort several times; checkpoint it once
     so that the edit log is not scanned again for every pass."""
     return reliable_checkpoint(cohort.select(*columns))
 
@@ -137,7 +143,7 @@ def count_quartiles(cohort: DataFrame, columns: list[str] = COUNT_COLUMNS, exact
             for p in QUARTILES:
                 s[f"p{int(p * 100)}"] = _interpolate(ranks, c, s["cnt"], p) if s["cnt"] else None
     else:
-        row = cohort.agg(*(F.percentile_approx(c, list(QUARTILES), APPROX_ACCURACY).alias(c) for c in columns)).first()
+        row = cohort.agg(*(F.percentile_approx(c, _nearest_ranks(stats[c]["cnt"]), APPROX_ACCURACY).alias(c) for c in columns)).first()
         for c, s in stats.items():
             qs = row[c] or [None] * 3
             for p, q in zip(QUARTILES, qs):
@@ -152,8 +158,7 @@ def _trunc(x):
 def numeric_profile(cohort: DataFrame, exact: bool = True) -> DataFrame:
     """``metric, cnt, mean, std, min, p25, p50, p75, max`` for the three counts;
     quartiles truncated toward zero."""
-    if exact:
-        cohort = materialized(cohort, COUNT_COLUMNS)
+    cohort = materialized(cohort, COUNT_COLUMNS)
     stats = count_quartiles(cohort, COUNT_COLUMNS, exact)
     rows = [
         (c, s["cnt"], s["mean"], s["std"], s["min"], _trunc(s["p25"]), _trunc(s["p50"]), _trunc(s["p75"]), s["max"])
@@ -188,7 +193,7 @@ def timestamp_quartiles(cohort: DataFrame, column: str = "pseudo_registration",
         for p in QUARTILES:
             out[f"p{int(p * 100)}"] = _interpolate(ranks, "s", n, p)
     else:
-        qs = secs.agg(F.percentile_approx("s", list(QUARTILES), APPROX_ACCURACY)).first()[0]
+        qs = secs.agg(F.percentile_approx("s", _nearest_ranks(n), APPROX_ACCURACY)).first()[0]
         for p, q in zip(QUARTILES, qs):
             out[f"p{int(p * 100)}"] = q
     return out
@@ -196,8 +201,7 @@ def timestamp_quartiles(cohort: DataFrame, column: str = "pseudo_registration",
 
 def registration_profile(cohort: DataFrame, exact: bool = True) -> DataFrame:
     """``cnt, mean, min, p25, p50, p75, max`` of ``pseudo_registration``, cut to dates."""
-    if exact:
-        cohort = materialized(cohort, ["pseudo_registration"])
+    cohort = materialized(cohort, ["pseudo_registration"])
     s = timestamp_quartiles(cohort, "pseudo_registration", exact)
     row = (s["cnt"],) + tuple(_seconds_to_date(s[k]) for k in ("mean", "min", "p25", "p50", "p75", "max"))
     return cohort.sparkSession.createDataFrame(

@@ -40,7 +40,7 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history table, or an empty one when it does not exist yet."""
     if not _table_exists(spark, path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.parquet(path).select("as_of_date", "cnt", "series")
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("as_of_date", "cnt", "series")
 
 
 def _month(c) -> F.Column:

@@ -288,19 +288,19 @@ def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 def streaming_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "streaming_account_activity")
-    stream = es.revision_stream(spark, data_dir, "revision.parquet")
+    stream = es.revision_stream(spark, f"{data_dir}/revision.parquet*")
     return es.stream_account_activity(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, AS_OF, table, checkpoint)
 
 
 def streaming_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "streaming_eligibility")
-    stream = es.revision_stream(spark, data_dir, "revision.parquet")
+    stream = es.revision_stream(spark, f"{data_dir}/revision.parquet*")
     return es.stream_eligibility(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, AS_OF, table, checkpoint)
 
 
 def streaming_cohort_size(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _stream_folders(spark, "streaming_cohort_size")
-    stream = es.revision_stream(spark, data_dir, "revision.parquet")
+    stream = es.revision_stream(spark, f"{data_dir}/revision.parquet*")
     return es.stream_cohort_size(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, _series_instants(spark),
                                  AS_OF.time(), table, checkpoint)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SERIES = "grtv"
 HEADER = "date,cnt,series"
-_LINE = r'^([0-9]{4}/[0-9]{2}/[0-9]{2}),([0-9]+),"([^"]*)"$'
+_LINE = r'^([0-9]{4}/[0-9]{2}/[0-9]{2}),([0-9]+),"([^"]*)"\z'
 
 VALID, REJECT, LAYOUT = "valid", "reject", "layout"
 

@@ -4,8 +4,9 @@ Each update writes the whole new version to ``v=<n>`` and then a marker
 ``_commits/<n>``; readers take the highest committed version.  Writing a
 version again replaces it, so a batch replayed after a failure (same ``n``,
 same input) leaves the same table, and a half-written version is never read.
-Once a version is committed, the older versions written by the same process
-are removed; versions left by other runs are never touched.
+The version before the newest is kept, because a batch may be replayed after its
+version was committed.  Older versions written by the same process are removed;
+versions left by other runs are never touched.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def write_version(df: DataFrame, path: str, version: int) -> None:
     out.close()
     mine = _WRITTEN.setdefault(path, set())
     mine.add(version)
-    for old in sorted(v for v in mine if v < version):
+    for old in sorted(v for v in mine if v < version)[:-1]:
         fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{old}"), False)
         fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path}/v={old}"), True)
         mine.discard(old)

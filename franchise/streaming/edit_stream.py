@@ -34,11 +34,13 @@ ACTIVITY_SCHEMA = (
 SLOT_SCHEMA = "user_id bigint, slot bigint, main bigint"
 
 
-def revision_stream(spark: SparkSession, folder: str, pattern: str = "revision*.parquet",
-                    files_per_trigger: int = 1) -> DataFrame:
-    """Edit files in ``folder`` matching ``pattern``, as a stream in file order."""
-    return (spark.readStream.schema(REVISION_SCHEMA).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+def revision_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
+                    bytes_per_trigger: int = 8 << 30) -> DataFrame:
+    """The Parquet files at ``path``, a folder or a pattern, as a stream in file
+    order.  A batch takes ``files_per_trigger`` files or, by default, as many as
+    fit into ``bytes_per_trigger``."""
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", bytes_per_trigger)
+    return (spark.readStream.schema(REVISION_SCHEMA).option("pathGlobFilter", "*.parquet").option(*limit).parquet(path))
 
 
 def _attributed_stream(stream: DataFrame, tables: WikiTables, rules: Rules) -> DataFrame:
@@ -134,12 +136,13 @@ def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTabl
 
     Edits already applied (recorded per batch in ``<table>/applied``) and
     repeats within the batch are dropped; the rest are summed into the
-    accounts they belong to, inserting new accounts.  A batch id that is
-    already committed changes nothing; an uncommitted one is redone from the
-    version before it.
+    accounts they belong to, inserting new accounts.  Batches are applied in
+    order, so an id up to the latest committed one changes nothing; an
+    uncommitted one is redone from the version before it.
     """
-    if batch_id in versioned.committed_versions(spark, table):
-        return versioned.read_version(spark, table, batch_id)
+    latest = versioned.latest_version(spark, table)
+    if latest is not None and batch_id <= latest:
+        return versioned.read_version(spark, table, latest)
     applied_root = f"{table}/applied"
     earlier = [v for v in versioned.committed_versions(spark, table) if v < batch_id]
     edits = parsed_revisions(batch).select("rev_id", "rev_page", "rev_actor", "ts").dropDuplicates(["rev_id"])

@@ -35,11 +35,11 @@ def test_stream_in_batches_with_restart_equals_batch(spark):
     for i, part in enumerate(parts[:2]):
         part.select(*cols).coalesce(1).write.parquet(f"{work}/tmp{i}")
         (Path(f"{work}/tmp{i}").glob("part-*.parquet").__next__()).rename(f"{src}/revision-{i}.parquet")
-    stream = es.revision_stream(spark, src)
+    stream = es.revision_stream(spark, src, files_per_trigger=1)
     es.stream_account_activity(spark, stream, tables, DEFAULT_RULES, AS_OF, work + "/table", work + "/ckpt")
     parts[2].select(*cols).coalesce(1).write.parquet(f"{work}/tmp2")
     next(Path(f"{work}/tmp2").glob("part-*.parquet")).rename(f"{src}/revision-2.parquet")
-    stream = es.revision_stream(spark, src)
+    stream = es.revision_stream(spark, src, files_per_trigger=1)
     got = es.stream_account_activity(spark, stream, tables, DEFAULT_RULES, AS_OF, work + "/table", work + "/ckpt")
     assert rows(got) == rows(account_activity(tables, DEFAULT_RULES, AS_OF))
 
@@ -61,13 +61,13 @@ def test_stream_of_daily_sizes_with_late_edits_equals_batch(spark):
         next(Path(f"{work}/tmp{i}").glob("part-*.parquet")).rename(f"{src}/revision-{i}.parquet")
     run = AS_OF.time()
     instants = tl.daily_instants(spark, date(2026, 5, 1), date(2026, 12, 1), run)
-    got = es.stream_cohort_size(spark, es.revision_stream(spark, src), tables, DEFAULT_RULES, instants, run,
+    got = es.stream_cohort_size(spark, es.revision_stream(spark, src, files_per_trigger=1), tables, DEFAULT_RULES, instants, run,
                                 work + "/table", work + "/ckpt")
     want = tl.cohort_size_series(tables, DEFAULT_RULES, instants, run)
     assert rows(got) == rows(want)
 
 
-def test_merges_in_three_batches_equal_batch_and_keep_one_version(spark):
+def test_merges_in_three_batches_equal_batch_and_keep_the_last_two_versions(spark):
     from franchise.sources import versioned
 
     tables = WikiTables.read(spark, SMALL)
@@ -84,6 +84,6 @@ def test_merges_in_three_batches_equal_batch_and_keep_one_version(spark):
         batch = part.unionByName(thirds[0].limit(40)) if k == 2 else part
         got = es.merge_activity_batch(spark, batch, tables, DEFAULT_RULES, AS_OF, table, k)
     assert rows(got) == rows(account_activity(tables, DEFAULT_RULES, AS_OF))
-    assert versioned.committed_versions(spark, table) == [3]
+    assert versioned.committed_versions(spark, table) == [2, 3]
     again = es.merge_activity_batch(spark, thirds[2], tables, DEFAULT_RULES, AS_OF, table, 3)
     assert rows(again) == rows(got)
