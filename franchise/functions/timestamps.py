@@ -6,7 +6,7 @@ depends on the session time zone.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +58,16 @@ def seconds_of_day(c: Column | str) -> Column:
     return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
 
 
+def after_run(c: Column, run_time: time) -> Column:
+    """Whether a timestamp lies after ``run_time`` on its day."""
+    return seconds_of_day(c) > run_time.hour * 3600 + run_time.minute * 60 + run_time.second
+
+
+def run_date(c: Column, run_time: time) -> Column:
+    """Date of the first daily run, at ``run_time``, that is not before ``c``."""
+    return F.date_add(F.to_date(c), after_run(c, run_time).cast("int"))
+
+
 def run_label(c: Column | str) -> Column:
     """``d. MMMM yyyy, H:mm:ss (UTC)`` with English month names."""
     return F.concat(F.date_format(c, "d. MMMM yyyy, H:mm:ss"), F.lit(" (UTC)"))

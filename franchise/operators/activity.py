@@ -19,17 +19,19 @@ page join must be a left join: an inner join would lose them.
 
 from __future__ import annotations
 
-import math
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from franchise.functions.timestamps import recent_cutoff, ts_literal
+from franchise.functions.timestamps import recent_cutoff, run_date, ts_literal
 from franchise.rules import Rules
-from franchise.session import broadcast_if_small, fits_broadcast
+from franchise.session import broadcast_if_small, fits_broadcast, reliable_checkpoint
 from franchise.sources.tables import WikiTables, decode_name, parsed_revisions
 
+# Consecutive ids that are sorted together, as a power of two.
+BLOCK_BITS = 18
+
 
 def counted_page_ids(page: DataFrame, namespaces: tuple[int, ...]) -> DataFrame:
     """Ids of existing pages whose edits count (page ids are unique)."""
@@ -38,22 +40,30 @@ def counted_page_ids(page: DataFrame, namespaces: tuple[int, ...]) -> DataFrame:
     )
 
 
+def edits_of(tables: WikiTables, until: datetime | None, actors: DataFrame | None) -> DataFrame:
+    """The parsed log up to ``until``, repeats included.  ``actors`` (column
+    ``actor_id``) narrows it before any shuffle if the list can be broadcast;
+    a longer list is left to the later join with the accounts."""
+    revs = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts")
+    if until is not None:
+        revs = revs.where(F.col("ts") <= ts_literal(until))
+    if actors is not None:
+        wanted = actors.select(F.col("actor_id").alias("rev_actor"))
+        if fits_broadcast(wanted):
+            revs = revs.join(F.broadcast(wanted), "rev_actor", "left_semi")
+    return revs
+
+
 def distinct_edits(tables: WikiTables, rules: Rules, until: datetime | None = None,
                    actors: DataFrame | None = None, pages_fit: bool | None = None) -> DataFrame:
     """One row per distinct edit: ``rev_id, rev_actor, ts, counted``.
 
     ``until`` keeps only edits made at or before that instant (point-in-time
     views); by default every edit exists, including those after the run instant.
-    ``actors`` (column ``actor_id``) restricts the log to those actors before
-    any shuffle, with a broadcast semi join when the list is proven small.
-    ``pages_fit`` passes on a size check of the counted pages already made.
+    ``actors`` narrows the log as in :func:`edits_of`.  ``pages_fit`` passes on
+    a size check of the counted pages already made.
     """
-    revs = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts")
-    if until is not None:
-        revs = revs.where(F.col("ts") <= ts_literal(until))
-    if actors is not None:
-        wanted = broadcast_if_small(actors.select(F.col("actor_id").alias("wanted_actor")).distinct())
-        revs = revs.join(wanted, revs.rev_actor == wanted.wanted_actor, "left_semi")
+    revs = edits_of(tables, until, actors)
     pages = counted_page_ids(tables.page, rules.namespaces)
     counted = F.col("counted_page_id").isNotNull().alias("counted")
     if pages_fit if pages_fit is not None else fits_broadcast(pages):
@@ -99,54 +109,57 @@ def attribute_to_accounts(per_actor: DataFrame, tables: WikiTables, combine: lis
     return joined.groupBy("user_id", *keys).agg(*combine)
 
 
-def grouped_by_page(tables: WikiTables, rules: Rules, keys: list[Column], aggs: list[Column],
-                    until: datetime | None = None, actors: DataFrame | None = None) -> DataFrame:
-    """Aggregate distinct edits by ``keys`` plus ``rev_page`` and flag each
-    group as ``counted``.
+def actor_totals(tables: WikiTables, rules: Rules, recent_after: Column | None = None, keys: tuple[Column, ...] = (),
+                 until: datetime | None = None, users: DataFrame | None = None) -> DataFrame:
+    """Activity per actor, and per ``keys`` (named expressions of ``ts``):
+    ``rev_actor``, the keys, ``edits, main_edits, main_recent, first_edit,
+    last_edit``.
 
-    This is the plan for counted-page lists too large to broadcast: every
-    busy page reaches the sort-merge join as at most one row per key group,
-    instead of one row per edit.
+    When the counted pages are too many to broadcast, edits are first
+    aggregated by page as well, so that a busy page reaches the sort-merge join
+    as at most one row per actor and key instead of one per edit.  ``users``
+    (column ``user_id``) are the accounts of interest: edits of others are left
+    out where :func:`edits_of` can do so.
     """
-    revs = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts")
-    if until is not None:
-        revs = revs.where(F.col("ts") <= ts_literal(until))
-    if actors is not None:
-        wanted = broadcast_if_small(actors.select(F.col("actor_id").alias("wanted_actor")).distinct())
-        revs = revs.join(wanted, revs.rev_actor == wanted.wanted_actor, "left_semi")
-    groups = revs.dropDuplicates(["rev_id"]).groupBy(*keys, "rev_page").agg(*aggs)
+    actors = None if users is None else actor_accounts(tables.actor).join(users, "user_id", "left_semi").select("actor_id")
     pages = counted_page_ids(tables.page, rules.namespaces)
+    if fits_broadcast(pages):
+        edits = distinct_edits(tables, rules, until, actors, pages_fit=True)
+        return edits.groupBy("rev_actor", *keys).agg(*activity_aggregates(recent_after))
+    revs = edits_of(tables, until, actors).dropDuplicates(["rev_id"])
+    groups = revs.select("rev_actor", "rev_page", "ts", *keys, F.lit(True).alias("counted"))
+    names = [c for c in groups.columns if c not in ("rev_page", "ts", "counted")]
+    groups = groups.groupBy(*names, "rev_page").agg(*activity_aggregates(recent_after))
     flagged = groups.join(pages, groups.rev_page == pages.counted_page_id, "left")
-    return flagged.withColumn("counted", F.col("counted_page_id").isNotNull()).drop("counted_page_id")
+    for c in ("main_edits", "main_recent"):
+        flagged = flagged.withColumn(c, F.when(F.col("counted_page_id").isNotNull(), F.col(c)).otherwise(0))
+    return flagged.groupBy(*names).agg(*combine_aggregates())
 
 
 def user_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None,
                   users: DataFrame | None = None) -> DataFrame:
     """Per-user activity, keyed by ``actor_user`` (existence of the account row
     not yet checked): ``user_id, edits, main_edits, main_recent, first_edit,
-    last_edit``.  ``users`` (column ``user_id``) limits the work to those
-    accounts' edits."""
-    actors = None
-    if users is not None:
-        actors = actor_accounts(tables.actor).join(users.select("user_id").distinct(), "user_id").select("actor_id")
-    recent_after = recent_cutoff(ts_literal(as_of), rules)
-    if fits_broadcast(counted_page_ids(tables.page, rules.namespaces)):
-        edits = distinct_edits(tables, rules, until, actors, pages_fit=True)
-        per_actor = edits.groupBy("rev_actor").agg(*activity_aggregates(recent_after))
-    else:
-        groups = grouped_by_page(tables, rules, [F.col("rev_actor")], [
-            F.count(F.lit(1)).alias("n"), F.count_if(F.col("ts") > recent_after).alias("n_recent"),
-            F.min("ts").alias("first_edit"), F.max("ts").alias("last_edit"),
-        ], until, actors)
-        per_actor = groups.groupBy("rev_actor").agg(
-            F.sum("n").alias("edits"),
-            F.sum(F.when(F.col("counted"), F.col("n")).otherwise(0)).alias("main_edits"),
-            F.sum(F.when(F.col("counted"), F.col("n_recent")).otherwise(0)).alias("main_recent"),
-            F.min("first_edit").alias("first_edit"), F.max("last_edit").alias("last_edit"),
-        )
+    last_edit``.  ``users`` narrows the work as in :func:`actor_totals`; others
+    may still appear."""
+    per_actor = actor_totals(tables, rules, recent_cutoff(ts_literal(as_of), rules), (), until, users)
     return attribute_to_accounts(per_actor, tables, combine_aggregates())
 
 
+def daily_activity(tables: WikiTables, rules: Rules, run_time: time, users: DataFrame | None = None) -> DataFrame:
+    """One row per account and day with edits: ``user_id, as_of_date, edits,
+    main_edits, first_edit``.
+
+    A day ends with its daily run: it holds the edits after ``run_time`` of the
+    day before, up to and including ``run_time`` of ``as_of_date``.  ``users``
+    narrows the work as in :func:`actor_totals`.
+    """
+    per_actor = actor_totals(tables, rules, None, (run_date(F.col("ts"), run_time).alias("as_of_date"),), users=users)
+    per_user = attribute_to_accounts(per_actor, tables, combine_aggregates(), ("as_of_date",))
+    owned = per_user.join(tables.account.select("user_id"), "user_id", "left_semi")
+    return owned.select("user_id", "as_of_date", "edits", "main_edits", "first_edit")
+
+
 def account_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None) -> DataFrame:
     """One row per account with at least one attributed edit."""
     activity = user_activity(tables, rules, as_of, until)
@@ -155,7 +168,7 @@ def account_activity(tables: WikiTables, rules: Rules, as_of: datetime, until: d
 
 def write_keyed_by_user(df: DataFrame, path: str, files: int) -> DataFrame:
     """Store a per-account table hash-partitioned by ``user_id`` into
-    ``files`` files, each sorted by ``user_id``: one row per account, and
+    ``files`` files, each sorted by ``user_id``, so that
     lookups by account can skip row groups by their statistics.  Returns the
     stored table."""
     (df.repartition(files, "user_id").sortWithinPartitions("user_id")
@@ -193,46 +206,33 @@ def attributed_edits(tables: WikiTables) -> DataFrame:
 def edit_log_validation(tables: WikiTables, as_of: datetime) -> DataFrame:
     """Data-quality counts over the edit log; no row is dropped from the log.
 
-    The distinct edits (with their number of copies) are aggregated per page
-    and per actor before the dimension tables join, so busy pages and actors
-    reach the joins as one row each.
+    Distinct edits are counted per page and actor, then per actor, before the
+    dimension tables join, so busy pages and actors reach the joins as few rows.
     """
     parsed = parsed_revisions(tables.revision).select("rev_id", "rev_page", "rev_actor", "ts")
     edits = parsed.groupBy("rev_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("rev_page").alias("rev_page"),
-        F.min("rev_actor").alias("rev_actor"),
-        F.min("ts").alias("ts"),
-    )
-    totals = edits.agg(
-        F.sum("copies").alias("rows"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
-        F.count_if(F.col("ts") > ts_literal(as_of)).alias("after_as_of"),
-    )
-    per_page = edits.groupBy("rev_page").agg(F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("copies"), *(F.min(c).alias(c) for c in ("rev_page", "rev_actor", "ts")))
+    per_page = edits.groupBy("rev_page", "rev_actor").agg(
+        F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("ts") > ts_literal(as_of)).alias("after_as_of"))
     pages = tables.page.select(F.col("page_id").alias("known_page"))
-    page_checks = per_page.join(pages, per_page.rev_page == pages.known_page, "left").agg(
-        F.sum(F.when(F.col("known_page").isNull(), F.col("n")).otherwise(0)).alias("unknown_page")
-    )
-    per_actor = edits.groupBy("rev_actor").agg(F.count(F.lit(1)).alias("n"))
+    per_actor = per_page.join(pages, per_page.rev_page == pages.known_page, "left").groupBy("rev_actor").agg(
+        *(F.sum(c).alias(c) for c in ("rows", "n", "after_as_of")),
+        F.sum(F.when(F.col("known_page").isNull(), F.col("n"))).alias("unknown_page"))
     actors = tables.actor.select(F.col("actor_id").alias("known_actor"), "actor_user")
     accounts = tables.account.select(F.col("user_id").alias("known_user"))
-    with_actor = per_actor.join(actors, per_actor.rev_actor == actors.known_actor, "left").join(
-        accounts, F.col("actor_user") == accounts.known_user, "left"
-    )
-    n = F.col("n")
-    actor_checks = with_actor.agg(
-        F.sum(F.when(F.col("known_actor").isNull(), n).otherwise(0)).alias("unknown_actor"),
-        F.sum(F.when(F.col("known_actor").isNotNull() & F.col("actor_user").isNull(), n).otherwise(0)).alias("anonymous"),
-        F.sum(F.when(F.col("actor_user").isNotNull() & F.col("known_user").isNull(), n).otherwise(0)).alias("unknown_account"),
-    )
-    bounds = parsed_revisions(tables.revision).select("rev_id")
-    late = late_edit_flags(edits.select("rev_id", "ts"), bounds).agg(F.count_if("late").alias("cnt"))
-    return (stacked(totals, ["rows", "repeated_rows"])
-            .unionByName(stacked(page_checks, ["unknown_page"]))
-            .unionByName(stacked(actor_checks, ["unknown_actor", "anonymous", "unknown_account"]))
-            .unionByName(stacked(totals, ["after_as_of"]))
-            .unionByName(late.select(F.lit("late").alias("check_name"), F.col("cnt").cast("bigint"))))
+    owned = per_actor.join(actors, per_actor.rev_actor == actors.known_actor, "left").join(
+        accounts, F.col("actor_user") == accounts.known_user, "left")
+    n, no_user = F.col("n"), F.col("actor_user").isNull()
+    counts = owned.agg(
+        F.sum("rows").alias("rows"), F.sum(F.col("rows") - n).alias("repeated_rows"),
+        F.sum("unknown_page").alias("unknown_page"),
+        F.sum(F.when(F.col("known_actor").isNull(), n)).alias("unknown_actor"),
+        F.sum(F.when(F.col("known_actor").isNotNull() & no_user, n)).alias("anonymous"),
+        F.sum(F.when(~no_user & F.col("known_user").isNull(), n)).alias("unknown_account"),
+        F.sum("after_as_of").alias("after_as_of"))
+    late = late_edits(parsed).agg(F.count_distinct("rev_id").alias("late"))
+    return stacked(counts, counts.columns).unionByName(stacked(late, ["late"]))
 
 
 def stacked(df: DataFrame, names: list[str]) -> DataFrame:
@@ -242,31 +242,27 @@ def stacked(df: DataFrame, names: list[str]) -> DataFrame:
     ))
 
 
-def late_edit_flags(edits: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """``rev_id, ts, late``: whether an edit with a smaller id carries a later
-    timestamp.
+def late_edits(edits: DataFrame) -> DataFrame:
+    """``rev_id, ts`` of the edits whose timestamp is earlier than that of some
+    edit with a smaller id; repeated rows stay repeated."""
+    return _with_maximum_before(edits.select("rev_id", "ts"), "rev_id").where("ts < before").select("rev_id", "ts")
+
 
-    The ids are cut into about sqrt(n) ranges of equal width, so both the
-    table of range maxima and each range hold about sqrt(n) edits (a million
-    each at 10^12 edits).  The exclusive running maximum over the range maxima
-    is the carry-in of each range; inside a range a window ordered by
-    ``rev_id`` finishes the job, so no task holds more than one range.
+def _with_maximum_before(rows: DataFrame, key: str, bits: int = 63) -> DataFrame:
+    """Add ``before``, the latest ``ts`` among the rows with a smaller ``key``.
+
+    Rows are cut into blocks of 2 ** ``BLOCK_BITS`` consecutive keys.  The maxima
+    of the blocks before come from the same step on the table of blocks, so no
+    task sorts more than one block, however the keys are spread.
     """
-    # Range bounds from a plain scan of the ids (``ids``), so the dedup shuffle runs once.
-    lo, hi, n = (ids if ids is not None else edits).agg(F.min("rev_id"), F.max("rev_id"), F.count(F.lit(1))).first()
-    if not n:
-        return edits.select("rev_id", "ts", F.lit(False).alias("late"))
-    ranges = max(1, math.isqrt(n))
-    width = (hi - lo) // ranges + 1
-    ranged = edits.select("rev_id", "ts", F.floor((F.col("rev_id") - F.lit(lo)) / F.lit(width)).alias("range_id"))
-    range_max = ranged.groupBy("range_id").agg(F.max("ts").alias("range_max"))
-    carry = range_max.select(
-        "range_id",
-        F.max("range_max").over(Window.orderBy("range_id").rowsBetween(Window.unboundedPreceding, -1)).alias("carry_in"),
-    )
-    within = Window.partitionBy("range_id").orderBy("rev_id").rowsBetween(Window.unboundedPreceding, -1)
-    # ``carry`` has one row per range: about sqrt(n) rows.
-    flagged = ranged.join(F.broadcast(carry), "range_id").select(
-        "rev_id", "ts", F.greatest(F.max("ts").over(within), F.col("carry_in")).alias("max_before"),
-    )
-    return flagged.select("rev_id", "ts", F.coalesce(F.col("ts") < F.col("max_before"), F.lit(False)).alias("late"))
+    earlier = Window.orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+    if bits <= BLOCK_BITS:
+        return rows.withColumn("before", F.max("ts").over(earlier))
+    block = f"{key}_block"
+    rows = rows.withColumn(block, F.shiftright(key, BLOCK_BITS))
+    # Few rows, read more than once: stored, so that the log is not.
+    latest = reliable_checkpoint(rows.groupBy(block).agg(F.max("ts").alias("ts")))
+    blocks = _with_maximum_before(latest, block, bits - BLOCK_BITS)
+    joined = rows.join(blocks.select(block, F.col("before").alias("carried")), block)
+    within = Window.partitionBy(block).orderBy(key).rangeBetween(Window.unboundedPreceding, -1)
+    return joined.withColumn("before", F.greatest(F.max("ts").over(within), "carried")).drop(block, "carried")

@@ -3,7 +3,9 @@
 The cohort plan reads the edit log once (see :mod:`franchise.operators.activity`),
 then joins the small per-account result to ``account`` -- whose counter
 threshold Catalyst pushes into the scan -- and removes excluded groups with an
-anti join, broadcast only when the member list is proven small.
+anti join.  Edits of accounts that fail the counter or group rule cannot
+matter; they are dropped before the first shuffle while the list of the others
+is small enough to broadcast.
 """
 
 from __future__ import annotations
@@ -38,6 +40,14 @@ def bot_accounts(user_groups: DataFrame) -> DataFrame:
     return excluded_accounts(user_groups, ("bot",))
 
 
+def qualified_accounts(tables: WikiTables, rules: Rules) -> DataFrame:
+    """``user_id`` of the accounts that pass the rules that need no edits: the
+    stored counter and the excluded groups."""
+    excluded = excluded_accounts(tables.user_groups, rules.excluded_groups)
+    accounts = tables.account.where(F.col("user_editcount") >= rules.min_total).select("user_id")
+    return accounts.join(excluded, accounts.user_id == excluded.ug_user, "left_anti")
+
+
 def _accounts(tables: WikiTables) -> DataFrame:
     return as_text(tables.account, "user_registration").select(
         "user_id", decode_name("user_name").alias("user_name"), "user_editcount", "user_registration"
@@ -55,7 +65,8 @@ def _activity_columns(activity: DataFrame) -> DataFrame:
 
 def eligible_detail(tables: WikiTables, rules: Rules, as_of: datetime, until: datetime | None = None) -> DataFrame:
     """Eligible accounts with the six cohort columns plus ``first_edit``."""
-    return eligible_from_activity(user_activity(tables, rules, as_of, until), tables, rules, as_of)
+    activity = user_activity(tables, rules, as_of, until, qualified_accounts(tables, rules))
+    return eligible_from_activity(activity, tables, rules, as_of)
 
 
 def eligible_from_activity(activity: DataFrame, tables: WikiTables, rules: Rules, as_of: datetime) -> DataFrame:
@@ -70,7 +81,7 @@ def eligible_from_activity(activity: DataFrame, tables: WikiTables, rules: Rules
     )
     accounts = _accounts(tables).where(F.col("user_editcount") >= rules.min_total)
     joined = accounts.join(activity, "user_id")
-    excluded = broadcast_if_small(excluded_accounts(tables.user_groups, rules.excluded_groups))
+    excluded = excluded_accounts(tables.user_groups, rules.excluded_groups)
     return joined.join(excluded, joined.user_id == excluded.ug_user, "left_anti")
 
 
@@ -122,7 +133,7 @@ def rule_inputs(tables: WikiTables, rules: Rules, as_of: datetime, until: dateti
     """Every account row (or those in ``users``) with its activity (null when
     it has none) and whether it is in an excluded group."""
     activity = user_activity(tables, rules, as_of, until, users)
-    excluded = broadcast_if_small(excluded_accounts(tables.user_groups, rules.excluded_groups)).select(
+    excluded = excluded_accounts(tables.user_groups, rules.excluded_groups).select(
         F.col("ug_user"), F.lit(True).alias("in_group")
     )
     accounts = _accounts(tables)

@@ -19,8 +19,8 @@ instants, recent cutoffs and tenure cutoffs:
 * ``leave(s)  = #{i : x_R(i) < s}`` -- it is recent for ``enter <= i < leave``;
 * ``tenure(s) = #{i : x_T(i) < s}`` -- it gives tenure from ``tenure`` on.
 
-The slot table spans the requested instants plus the recent window, so its
-size is bounded by the parameters, never by the data; it is broadcast.
+The slot table spans the requested instants plus the recent window: two rows a
+day, so at most 7.3 million for all four-digit years.
 
 **Intervals.**  Per account, counted edits become ``+c`` lifetime and recent
 deltas at ``enter`` and ``-c`` recent deltas at ``leave``; a running sum per
@@ -37,23 +37,20 @@ from datetime import date, datetime, time
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from franchise.functions.timestamps import recent_cutoff, seconds_of_day, tenure_cutoff
-from franchise.operators.activity import actor_accounts, counted_page_ids, distinct_edits, grouped_by_page
-from franchise.operators.eligibility import excluded_accounts
-from franchise.rules import Rules
-from franchise.session import broadcast_if_small, fits_broadcast
+from franchise.functions.timestamps import after_run, parse_optional_ts14, recent_cutoff, tenure_cutoff
+from franchise.operators.activity import actor_accounts, actor_totals
+from franchise.operators.eligibility import qualified_accounts
+from franchise.rules import CALENDAR, Rules
+from franchise.session import broadcast_if_small
 from franchise.sources.tables import WikiTables
 
 RUN_TIME = time(5, 42)
-# Upper bound on the slot table (two slots per day of the covered span).
-MAX_SLOTS = 2_000_000
 _EPOCH_DAY = date(1970, 1, 1)
 
 
 def slot_id(ts: Column, run_time: time) -> Column:
-    run_secs = run_time.hour * 3600 + run_time.minute * 60 + run_time.second
     days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DAY))
-    return days.cast("long") * 2 + (seconds_of_day(ts) > run_secs).cast("long")
+    return days.cast("long") * 2 + after_run(ts, run_time).cast("long")
 
 
 def daily_instants(spark: SparkSession, first_day: date, last_day: date, run_time: time = RUN_TIME) -> DataFrame:
@@ -99,8 +96,6 @@ def slot_classes(instants: DataFrame, rules: Rules, run_time: time) -> tuple[Dat
     lo, hi, n = cut.agg(F.least(F.min("x_r"), F.min("x_tn")), F.max("x_t"), F.count(F.lit(1))).first()
     if not n:
         raise ValueError("no run instants")
-    if hi - lo + 1 > MAX_SLOTS:
-        raise ValueError(f"the instants span {hi - lo + 1} slots, more than {MAX_SLOTS}")
     marks = cut.select(F.explode(F.array(
         F.struct(F.col("x_t").alias("slot"), F.lit(1).alias("t"), F.lit(0).alias("r"), F.lit(0).alias("tn")),
         F.struct(F.col("x_r").alias("slot"), F.lit(0).alias("t"), F.lit(1).alias("r"), F.lit(0).alias("tn")),
@@ -108,7 +103,7 @@ def slot_classes(instants: DataFrame, rules: Rules, run_time: time) -> tuple[Dat
     )).alias("m")).groupBy("m.slot").agg(F.sum("m.t").alias("t"), F.sum("m.r").alias("r"), F.sum("m.tn").alias("tn"))
     spark = instants.sparkSession
     slots = spark.range(lo, hi + 1).select(F.col("id").alias("slot")).join(marks, "slot", "left").na.fill(0)
-    # The slot table is bounded by the instants' span (checked above); one ordered pass is cheap.
+    # The slot table is bounded by the calendar; one ordered pass is cheap.
     before = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     classes = slots.select(
         "slot",
@@ -119,20 +114,6 @@ def slot_classes(instants: DataFrame, rules: Rules, run_time: time) -> tuple[Dat
     return classes, lo, hi, n
 
 
-def slot_counts(edits: DataFrame, tables: WikiTables, lo: int, hi: int, run_time: time) -> DataFrame:
-    """``user_id, slot, main`` from distinct edits (``rev_actor, ts, counted``):
-    counted edits per actor and slot, resolved to accounts, with a row for
-    every slot holding any edit (``main`` may be 0) so that the earliest slot
-    gives tenure.  An account with two actors can have two rows for a slot;
-    :func:`intervals_from_slots` sums them."""
-    slotted = edits.select(
-        "rev_actor", F.greatest(slot_id(F.col("ts"), run_time), F.lit(lo)).alias("slot"), "counted"
-    ).where(F.col("slot") <= hi)
-    per_actor = slotted.groupBy("rev_actor", "slot").agg(F.count_if("counted").alias("main"))
-    owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
-    return owned.select("user_id", "slot", "main")
-
-
 def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules, classes: DataFrame, n: int) -> DataFrame:
     """Eligible index intervals ``user_id, start, end`` from per-account slot
     counts (rows may repeat a slot; they are summed).
@@ -141,12 +122,8 @@ def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules,
     window alike.  An account has at most a few rows per slot of the bounded
     slot table, so even the busiest account is a small group.
     """
-    # Static rules first: counter as stored, excluded groups.
-    qualified = tables.account.where(F.col("user_editcount") >= rules.min_total).select("user_id")
-    excluded = broadcast_if_small(excluded_accounts(tables.user_groups, rules.excluded_groups))
-    qualified = qualified.join(excluded, qualified.user_id == excluded.ug_user, "left_anti")
-    # The slot table is bounded by the instants' span (checked in slot_classes).
-    classed = per_user.repartition("user_id").join(qualified, "user_id").join(F.broadcast(classes), "slot")
+    qualified = qualified_accounts(tables, rules)
+    classed = per_user.repartition("user_id").join(qualified, "user_id").join(broadcast_if_small(classes), "slot")
     zero = F.lit(0).cast("long")
     events = classed.select("user_id", F.explode(F.array(
         F.struct(F.col("enter").alias("idx"), F.col("main").alias("d_life"), F.col("main").alias("d_recent"),
@@ -177,25 +154,36 @@ def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules,
     ).where(F.col("start") < F.col("end"))
 
 
-def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame,
-                          run_time: time = RUN_TIME) -> tuple[DataFrame, int]:
+def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame, run_time: time = RUN_TIME,
+                          daily: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Per account, the index intervals ``[start, end)`` of instants at which it
     is eligible, counting only edits made by each instant; and the number of
     instants.  Counter and groups are taken as stored now.  Intervals of one
-    account never overlap but may touch (one ends where the next starts)."""
+    account never overlap but may touch (one ends where the next starts).
+
+    ``daily``, a stored result of :func:`~franchise.operators.activity.daily_activity`
+    for the same ``run_time``, is read instead of the log.  Its days can't be cut
+    where calendar cutoffs may fall, so it needs fixed cutoffs.
+    """
     classes, lo, hi, n = slot_classes(instants, rules, run_time)
-    if fits_broadcast(counted_page_ids(tables.page, rules.namespaces)):
-        per_user = slot_counts(distinct_edits(tables, rules, pages_fit=True), tables, lo, hi, run_time)
+    if daily is not None:
+        if rules.cutoff_mode == CALENDAR:
+            raise ValueError("daily activity serves fixed cutoffs only")
+        day = F.datediff("as_of_date", F.lit(_EPOCH_DAY)).cast("long")
+        per_user = daily.select("user_id", F.greatest(day * 2, F.lit(lo)).alias("slot"), F.col("main_edits").alias("main"))
     else:
-        slot = F.greatest(slot_id(F.col("ts"), run_time), F.lit(lo))
-        groups = grouped_by_page(tables, rules, [F.col("rev_actor"), slot.alias("slot")],
-                                 [F.count(F.lit(1)).alias("n")]).where(F.col("slot") <= hi)
-        per_actor = groups.groupBy("rev_actor", "slot").agg(
-            F.sum(F.when(F.col("counted"), F.col("n")).otherwise(0)).alias("main")
-        )
-        owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
-        per_user = owned.select("user_id", "slot", "main")
-    return intervals_from_slots(per_user, tables, rules, classes, n), n
+        # A row for every slot with any edit: the earliest slot gives tenure.
+        slot = F.greatest(slot_id(F.col("ts"), run_time), F.lit(lo)).alias("slot")
+        per_actor = actor_totals(tables, rules, None, (slot,), users=qualified_accounts(tables, rules))
+        per_user = slots_of_accounts(per_actor.select("rev_actor", "slot", F.col("main_edits").alias("main")), tables)
+    return intervals_from_slots(per_user.where(F.col("slot") <= hi), tables, rules, classes, n), n
+
+
+def slots_of_accounts(per_actor: DataFrame, tables: WikiTables) -> DataFrame:
+    """``user_id, slot, main`` from counts per actor and slot.  An account with
+    two actors can have two rows for a slot."""
+    owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
+    return owned.select("user_id", "slot", "main")
 
 
 def size_series_from_intervals(intervals: DataFrame, instants: DataFrame, series: str = "grtv") -> DataFrame:
@@ -213,9 +201,10 @@ def size_series_from_intervals(intervals: DataFrame, instants: DataFrame, series
 
 
 def cohort_size_series(tables: WikiTables, rules: Rules, instants: DataFrame,
-                       run_time: time = RUN_TIME, series: str = "grtv") -> DataFrame:
-    """``as_of_date, cnt, series``: cohort size at every instant; 0 when empty."""
-    intervals, _ = eligibility_intervals(tables, rules, instants, run_time)
+                       run_time: time = RUN_TIME, series: str = "grtv", daily: DataFrame | None = None) -> DataFrame:
+    """``as_of_date, cnt, series``: cohort size at every instant; 0 when empty.
+    ``daily`` replaces the log as in :func:`eligibility_intervals`."""
+    intervals, _ = eligibility_intervals(tables, rules, instants, run_time, daily)
     return size_series_from_intervals(intervals, instants, series)
 
 
@@ -290,3 +279,43 @@ def cohort_turnover(tables: WikiTables, rules: Rules, instants: DataFrame, run_t
         F.when(F.col("idx") > 0, F.col("joined")).otherwise(F.lit(0)).cast("bigint").alias("joined"),
         F.when(F.col("idx") > 0, F.col("left")).otherwise(F.lit(0)).cast("bigint").alias("left"),
     )
+
+
+def cohort_size_by_terms(tables: WikiTables, terms: DataFrame, rules: Rules, instants: DataFrame,
+                         run_time: time = RUN_TIME) -> DataFrame:
+    """``as_of_date, cnt, excluded``: cohort size at each instant with the group
+    memberships of that instant, and how many accounts only these kept out.
+
+    ``terms`` holds memberships as ``gt_user, gt_group, gt_start, gt_end``; a
+    term includes its start but not its end, and null leaves a side open.
+    """
+    intervals, n = eligibility_intervals(tables, rules.with_(excluded_groups=()), instants, run_time)
+    classes, lo, _, _ = slot_classes(instants, rules, run_time)
+    start, end = (parse_optional_ts14(c, c) for c in ("gt_start", "gt_end"))
+    held = terms.where(F.col("gt_group").isin(list(rules.excluded_groups))).select(
+        F.col("gt_user").alias("user_id"), start.alias("s"), end.alias("e")).where("s is null or e is null or s < e")
+    ends = held.select("user_id", F.explode(F.array(
+        F.struct(F.col("s").alias("at"), F.lit(0).alias("open"), F.lit(1).alias("d")),
+        F.struct(F.col("e").alias("at"), F.lit(n).alias("open"), F.lit(-1).alias("d")),
+    )).alias("m")).select("user_id", "m.*", F.greatest(slot_id(F.col("m.at"), run_time), F.lit(lo)).alias("slot"))
+    # ``enter`` is the number of instants before the moment; after the last slot, all are.
+    index = F.when(F.col("at").isNull(), F.col("open")).otherwise(F.coalesce("enter", F.lit(n))).cast("long")
+    member = ends.join(broadcast_if_small(classes.select("slot", "enter")), "slot", "left").select(
+        "user_id", index.alias("idx"), F.lit(0).alias("meets"), F.col("d").alias("member"))
+    meets = intervals.select("user_id", F.explode(F.array(
+        F.struct(F.col("start").alias("idx"), F.lit(1).alias("meets")), F.struct(F.col("end").alias("idx"), F.lit(-1).alias("meets")),
+    )).alias("m")).select("user_id", "m.*", F.lit(0).alias("member"))
+    # At most one row per account and instant is left for the running sums.
+    marks = meets.unionByName(member).groupBy("user_id", "idx").agg(F.sum("meets").alias("meets"), F.sum("member").alias("member"))
+    by_user = Window.partitionBy("user_id").orderBy("idx")
+    state = marks.select(
+        "idx", F.lead("idx", 1, n).over(by_user).alias("next_idx"),
+        F.sum("meets").over(by_user).alias("meets"), F.sum("member").over(by_user).alias("member")).where("meets > 0")
+    moves = state.select("member", F.explode(F.array(
+        F.struct(F.col("idx"), F.lit(1).alias("d")), F.struct(F.col("next_idx").alias("idx"), F.lit(-1).alias("d")),
+    )).alias("m")).groupBy("m.idx").agg(
+        F.sum(F.when(F.col("member") > 0, 0).otherwise(F.col("m.d"))).alias("cnt"),
+        F.sum(F.when(F.col("member") > 0, F.col("m.d")).otherwise(0)).alias("excluded"))
+    running = Window.orderBy("idx")
+    return instants.select("idx", "as_of_date").join(moves, "idx", "left").na.fill(0, ["cnt", "excluded"]).select(
+        "as_of_date", F.sum("cnt").over(running).alias("cnt"), F.sum("excluded").over(running).alias("excluded"))

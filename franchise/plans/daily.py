@@ -2,8 +2,8 @@
 
 Every output is a table or page in a folder: the cohort snapshot (one folder
 per run, named by epoch second), the statistics table and the chart pages
-(overwritten), and the daily history (partitioned by month of the date, only the run's
-day replaced).  Writes are idempotent, so a rerun at the same instant leaves
+(overwritten), and the daily history (partitioned by date, only the run's day
+replaced).  Writes are idempotent, so a rerun at the same instant leaves
 every output as one run does.
 """
 
@@ -18,8 +18,9 @@ from franchise.operators import distributions as dist
 from franchise.operators import profile as prof
 from franchise.operators import report as rep
 from franchise.operators import timeline as tl
-from franchise.operators.eligibility import eligible_cohort
-from franchise.rules import Rules
+from franchise.operators.activity import daily_activity
+from franchise.operators.eligibility import eligible_cohort, qualified_accounts
+from franchise.rules import FIXED, Rules
 from franchise.session import reliable_checkpoint
 from franchise.sources import history as hist
 from franchise.sources import pages, snapshot
@@ -43,33 +44,16 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("as_of_date", "cnt", "series")
 
 
-def _month(c) -> F.Column:
-    return F.date_format(c, "yyyy-MM")
-
-
 def write_history_days(points: DataFrame, path: str) -> None:
-    """Replace exactly the days present in ``points``, leaving every other day
-    untouched.
-
-    The table is partitioned by month of ``as_of_date`` (one small file per
-    month instead of one per day).  The months touched are rebuilt from their
-    stored days minus the replaced ones plus ``points``, materialised in the
-    checkpoint folder, and written with dynamic partition overwrite, so other
-    months are not rewritten and a rerun writes the same rows.
-    """
+    """Replace exactly the days present in ``points``; the table is partitioned
+    by date, so no other day is read or written."""
     spark = points.sparkSession
-    points = points.select("as_of_date", "cnt", "series")
-    months = points.select(_month("as_of_date").alias("as_of_month")).distinct()
-    kept = read_history(spark, path).withColumn("as_of_month", _month("as_of_date")).join(
-        months, "as_of_month", "left_semi"
-    ).join(points.select("as_of_date"), "as_of_date", "left_anti")
-    merged = reliable_checkpoint(
-        kept.select("as_of_date", "cnt", "series").unionByName(points).withColumn("as_of_month", _month("as_of_date"))
-    )
+    # Materialised first, because points may derive from the days already stored.
+    points = reliable_checkpoint(points.select("as_of_date", "cnt", "series"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (merged.repartition(tasks, "as_of_month").write
+    (points.repartition(tasks, "as_of_date").write
      .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of_month").parquet(path))
+     .partitionBy("as_of_date").parquet(path))
 
 
 def seed_history(spark: SparkSession, lines: DataFrame, path: str, quarantine: str) -> DataFrame:
@@ -98,8 +82,9 @@ def backfill_history(spark: SparkSession, tables: WikiTables, rules: Rules, line
     """Fill the days missing from the published series with recomputed cohort
     sizes.  Days already stored -- published points or days an earlier,
     stopped run wrote -- are skipped, so a restart resumes; existing points
-    are never overwritten.  Missing days are recomputed in chunks of
-    ``chunk_days`` run days, one log scan per chunk, each written as it ends.
+    are never overwritten.  The log is reduced once to activity per day, from
+    which missing days are recomputed in chunks of ``chunk_days``, each written
+    as it ends.  Calendar cutoffs need the log itself for every chunk.
     """
     points = seed_history(spark, lines, path, quarantine)
     gaps = hist.history_gaps(points).select(F.col("gap_date").alias("as_of_date"))
@@ -108,10 +93,13 @@ def backfill_history(spark: SparkSession, tables: WikiTables, rules: Rules, line
     # The gap days are a list of calendar days, bounded by the series span.
     numbered = todo.select("as_of_date", F.row_number().over(Window.orderBy("as_of_date")).alias("k"))
     total = todo.count()
+    daily = None
+    if total and rules.cutoff_mode == FIXED:
+        daily = reliable_checkpoint(daily_activity(tables, rules, run_time, qualified_accounts(tables, rules)))
     for first in range(0, total, chunk_days):
         chunk = numbered.where((F.col("k") > first) & (F.col("k") <= first + chunk_days)).select("as_of_date")
         instants = reliable_checkpoint(tl.instants_for_dates(chunk, run_time))
-        sizes = tl.cohort_size_series(tables, rules, instants, run_time)
+        sizes = tl.cohort_size_series(tables, rules, instants, run_time, daily=daily)
         write_history_days(sizes, path)
     return read_history(spark, path)
 

@@ -4,7 +4,8 @@ input tables, and returns a DataFrame.
 They run the library at the standard reporting settings below: the daily run
 instant, the default rules and the year-long window of daily points that the
 series jobs reproduce.  Jobs that publish write below the session's output
-root (see :mod:`franchise.session`) into a fresh folder per run.
+root (see :mod:`franchise.session`), each into one folder for each input folder:
+a rerun replaces its output, and a stopped stream or backfill resumes.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from franchise.operators import activity as act
 from franchise.operators import eligibility as elig
 from franchise.operators import distributions as dist
+from franchise.operators import electoral_roll as voters
 from franchise.operators import profile as prof
 from franchise.operators import report as rep
 from franchise.operators import timeline as tl
 from franchise.plans import daily
 from franchise.rules import CALENDAR, DEFAULT_RULES, Rules
-from franchise.session import fresh_folder, reliable_checkpoint
+from franchise.session import job_folder, reliable_checkpoint
 from franchise.sources import history as hist
 from franchise.sources import pages as pg
 from franchise.sources import snapshot
@@ -71,7 +73,28 @@ def attributed_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = act.account_activity(_tables(spark, data_dir), DEFAULT_RULES, AS_OF)
     files = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return act.write_keyed_by_user(summary, fresh_folder(spark, "account_activity"), files)
+    return act.write_keyed_by_user(summary, job_folder(spark, "account_activity", data_dir), files)
+
+
+def activity_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edits per account and day of the daily run, stored for series and backfills."""
+    days = act.daily_activity(_tables(spark, data_dir), DEFAULT_RULES, AS_OF.time())
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = act.write_keyed_by_user(days, job_folder(spark, "activity_by_day", data_dir), files)
+    return stored.select("user_id", "as_of_date", "edits", "main_edits")
+
+
+def electoral_roll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which accounts were entitled to vote, stored for look-ups."""
+    roll = voters.electoral_roll(_tables(spark, data_dir), DEFAULT_RULES)
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return act.write_keyed_by_user(roll, job_folder(spark, "electoral_roll", data_dir), files)
+
+
+def group_exclusion_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year of daily sizes with the bots of each day."""
+    terms = read_table(spark, data_dir, "group_terms")
+    return tl.cohort_size_by_terms(_tables(spark, data_dir), terms, DEFAULT_RULES, _series_instants(spark), AS_OF.time())
 
 
 def first_edits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +206,7 @@ def approx_registration_profile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def statistics_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = fresh_folder(spark, "statistics")
+    folder = job_folder(spark, "statistics", data_dir)
     prof.statistics_table(_cohort(spark, data_dir)).write.mode("overwrite").parquet(folder)
     return spark.read.parquet(folder)
 
@@ -222,7 +245,7 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     classified = reliable_checkpoint(hist.classify_history_lines(_lines(spark, data_dir)))
-    hist.history_rejects(classified).write.mode("overwrite").parquet(fresh_folder(spark, "history_rejects"))
+    hist.history_rejects(classified).write.mode("overwrite").parquet(job_folder(spark, "history_rejects", data_dir))
     return hist.history_points(classified)
 
 
@@ -235,13 +258,13 @@ def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_folder(spark, "daily_history_upsert")
+    root = job_folder(spark, "daily_history_upsert", data_dir)
     point = rep.daily_point(eligible_accounts(spark, data_dir), AS_OF)
     return daily.upsert_history(spark, _lines(spark, data_dir), point, f"{root}/history", f"{root}/history_rejects")
 
 
 def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = fresh_folder(spark, "history_backfill")
+    root = job_folder(spark, "history_backfill", data_dir)
     return daily.backfill_history(spark, _tables(spark, data_dir), DEFAULT_RULES, _lines(spark, data_dir),
                                   f"{root}/history", f"{root}/history_rejects", AS_OF.time())
 
@@ -254,52 +277,52 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_snapshot_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = daily.snapshot_folder(fresh_folder(spark, "snapshots"), AS_OF)
+    folder = daily.snapshot_folder(job_folder(spark, "snapshots", data_dir), AS_OF)
     snapshot.write_snapshot(eligible_accounts(spark, data_dir), folder)
     return snapshot.read_snapshot(spark, folder).select(*snapshot.snapshot_columns())
 
 
 def snapshot_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = daily.snapshot_folder(fresh_folder(spark, "snapshots"), AS_OF)
+    folder = daily.snapshot_folder(job_folder(spark, "snapshot_replay", data_dir), AS_OF)
     snapshot.write_snapshot(eligible_accounts(spark, data_dir), folder)
     return snapshot.read_snapshot(spark, folder)
 
 
 def year_series_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = daily.publish_year_series(_cohort(spark, data_dir), fresh_folder(spark, "accounts_by_year"))
+    folder = daily.publish_year_series(_cohort(spark, data_dir), job_folder(spark, "accounts_by_year", data_dir))
     return pg.read_page(spark, folder)
 
 
 def editcount_series_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     cohort = reliable_checkpoint(eligible_accounts(spark, data_dir))
-    folders = daily.publish_count_series(cohort, fresh_folder(spark, "editcount_series"))
+    folders = daily.publish_count_series(cohort, job_folder(spark, "editcount_series", data_dir))
     return daily.read_count_series(spark, folders)
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_refresh(spark, _tables(spark, data_dir), DEFAULT_RULES, _lines(spark, data_dir),
-                               AS_OF, REPORT_YEAR, fresh_folder(spark, "daily_refresh"))
+                               AS_OF, REPORT_YEAR, job_folder(spark, "daily_refresh", data_dir))
 
 
-def _stream_folders(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = fresh_folder(spark, name)
+def _stream_folders(spark: SparkSession, name: str, data_dir: str) -> tuple[str, str]:
+    root = job_folder(spark, name, data_dir)
     return f"{root}/table", f"{root}/checkpoint"
 
 
 def streaming_account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, checkpoint = _stream_folders(spark, "streaming_account_activity")
+    table, checkpoint = _stream_folders(spark, "streaming_account_activity", data_dir)
     stream = es.revision_stream(spark, f"{data_dir}/revision.parquet*")
     return es.stream_account_activity(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, AS_OF, table, checkpoint)
 
 
 def streaming_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, checkpoint = _stream_folders(spark, "streaming_eligibility")
+    table, checkpoint = _stream_folders(spark, "streaming_eligibility", data_dir)
     stream = es.revision_stream(spark, f"{data_dir}/revision.parquet*")
     return es.stream_eligibility(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, AS_OF, table, checkpoint)
 
 
 def streaming_cohort_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, checkpoint = _stream_folders(spark, "streaming_cohort_size")
+    table, checkpoint = _stream_folders(spark, "streaming_cohort_size", data_dir)
     stream = es.revision_stream(spark, f"{data_dir}/revision.parquet*")
     return es.stream_cohort_size(spark, stream, _tables(spark, data_dir), DEFAULT_RULES, _series_instants(spark),
                                  AS_OF.time(), table, checkpoint)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.franchise.outputDir"
 
-# Largest row count a join side may have to be broadcast.  Id lists of this
-# size stay below a few hundred megabytes per executor.
-BROADCAST_ROW_LIMIT = 8_000_000
+# Largest size in bytes that a join side may have to be broadcast.
+BROADCAST_BYTES = 256 << 20
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -41,9 +40,13 @@ def output_root(spark: SparkSession) -> str:
     return path.rstrip("/") if path else checkpoint_dir(spark) + "/published"
 
 
-def fresh_folder(spark: SparkSession, name: str) -> str:
-    """A new, unused folder below the output root for one run of a job."""
-    return f"{output_root(spark)}/{name}/run-{uuid.uuid4().hex}"
+def job_folder(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Where a job publishes what it makes of the tables in ``data_dir``.
+
+    A rerun finds the same folder, so it replaces or resumes its own output;
+    other inputs have folders of their own."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{output_root(spark)}/{job}/{source}"
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
@@ -54,16 +57,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """Prove that ``df`` has at most ``limit`` rows (default
-    ``BROADCAST_ROW_LIMIT``) with a distributed count.  Callers pass
-    dimension tables or materialised lists, never the edit log; a limit-based
-    check would funnel up to ``limit`` rows per partition into one task."""
-    limit = BROADCAST_ROW_LIMIT if limit is None else limit
-    return df.count() <= limit
+    """Prove that ``df`` takes at most ``limit`` bytes (default
+    ``BROADCAST_BYTES``) with a distributed sum: texts by their length, 8 bytes
+    for any other value and 16 for a row.  Callers pass dimension tables or
+    materialised lists, never the edit log."""
+    limit = BROADCAST_BYTES if limit is None else limit
+    texts = [F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in df.dtypes if kind in ("string", "binary")]
+    width = sum(texts, F.lit(16 + 8 * len(df.columns)))
+    return (df.agg(F.sum(width.cast("long"))).first()[0] or 0) <= limit
 
 
 def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Hint a broadcast only after proving that ``df`` has at most ``limit``
-    rows; otherwise leave the join strategy to Spark (sort-merge with adaptive
+    """Hint a broadcast only after proving that ``df`` takes at most ``limit``
+    bytes; otherwise leave the join strategy to Spark (sort-merge with adaptive
     skew splitting)."""
     return F.broadcast(df) if fits_broadcast(df, limit) else df

@@ -58,6 +58,14 @@ USER_GROUPS_SCHEMA = StructType([
     StructField("ug_expiry", StringType()),
 ])
 
+GROUP_TERMS_SCHEMA = StructType([
+    StructField("gt_id", LongType()),
+    StructField("gt_user", LongType()),
+    StructField("gt_group", StringType()),
+    StructField("gt_start", StringType()),
+    StructField("gt_end", StringType()),
+])
+
 HISTORY_LINES_SCHEMA = StructType([
     StructField("line_no", LongType()),
     StructField("line", StringType()),
@@ -69,6 +77,7 @@ SCHEMAS = {
     "actor": ACTOR_SCHEMA,
     "account": ACCOUNT_SCHEMA,
     "user_groups": USER_GROUPS_SCHEMA,
+    "group_terms": GROUP_TERMS_SCHEMA,
     "history_lines": HISTORY_LINES_SCHEMA,
 }
 

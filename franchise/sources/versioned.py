@@ -47,8 +47,8 @@ def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:
-    """Write and commit ``version``; ``df`` must not read the versions of this
-    table that the same process wrote before (materialise it first)."""
+    """Write and commit ``version``; ``df`` may read earlier versions of the table
+    but not this one."""
     df.write.mode("overwrite").parquet(f"{path}/v={version}")
     spark = df.sparkSession
     jvm, fs = _fs(spark, path)

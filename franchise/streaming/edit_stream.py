@@ -3,10 +3,11 @@
 The edit log arrives as files; Structured Streaming reads them in order.  A
 stateful ``dropDuplicates("rev_id")`` drops repeated deliveries across batches
 -- with no watermark, because late and imported edits carry old timestamps yet
-must still count.  Stream-static joins attribute each edit, and a stateful
-aggregation keeps the per-account (or per-account-and-slot) totals.  Every
+must still count.  A stateful aggregation keeps totals per actor (and slot),
+so that even the busiest actor reaches later steps as few rows.  Every
 micro-batch hands the changed rows to ``foreachBatch``, which merges them into
-a versioned table (see :mod:`franchise.sources.versioned`); the query's
+a versioned table (see :mod:`franchise.sources.versioned`); actors are resolved
+to accounts when that table is read.  The query's
 checkpoint records progress and state, so a stopped query resumes without
 double counting and a replayed batch rewrites the same version.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from franchise.functions.timestamps import recent_cutoff, ts_literal
 from franchise.operators import timeline as tl
-from franchise.operators.activity import actor_accounts, counted_page_ids
+from franchise.operators.activity import activity_aggregates, attribute_to_accounts, combine_aggregates, counted_page_ids
 from franchise.operators.eligibility import COHORT_COLUMNS, eligible_from_activity
 from franchise.rules import Rules
 from franchise.session import broadcast_if_small, reliable_checkpoint
@@ -31,7 +32,8 @@ ACTIVITY_SCHEMA = (
     "user_id bigint, edits bigint, main_edits bigint, main_recent bigint, "
     "first_edit timestamp_ntz, last_edit timestamp_ntz"
 )
-SLOT_SCHEMA = "user_id bigint, slot bigint, main bigint"
+ACTOR_SCHEMA = ACTIVITY_SCHEMA.replace("user_id", "rev_actor")
+SLOT_SCHEMA = "rev_actor bigint, slot bigint, main bigint"
 
 
 def revision_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
@@ -43,17 +45,17 @@ def revision_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return (spark.readStream.schema(REVISION_SCHEMA).option("pathGlobFilter", "*.parquet").option(*limit).parquet(path))
 
 
-def _attributed_stream(stream: DataFrame, tables: WikiTables, rules: Rules) -> DataFrame:
-    """Distinct edits with ``user_id, ts, counted``; dedup state lives in the
-    query checkpoint."""
-    edits = parsed_revisions(stream).select("rev_id", "rev_page", "rev_actor", "ts").dropDuplicates(["rev_id"])
+def _flagged(edits: DataFrame, tables: WikiTables, rules: Rules) -> DataFrame:
+    """``rev_actor, ts, counted`` of distinct edits."""
     pages = broadcast_if_small(counted_page_ids(tables.page, rules.namespaces))
-    flagged = edits.join(pages, edits.rev_page == pages.counted_page_id, "left").select(
-        "rev_actor", "ts", F.col("counted_page_id").isNotNull().alias("counted")
-    )
-    accounts = tables.account.select(F.col("user_id").alias("account_id"))
-    owned = flagged.join(actor_accounts(tables.actor), flagged.rev_actor == F.col("actor_id"))
-    return owned.join(accounts, owned.user_id == accounts.account_id).select("user_id", "rev_actor", "ts", "counted")
+    return edits.join(pages, edits.rev_page == pages.counted_page_id, "left").select(
+        "rev_actor", "ts", F.col("counted_page_id").isNotNull().alias("counted"))
+
+
+def _distinct(revision: DataFrame) -> DataFrame:
+    """Parsed edits without repeats; for a stream, the ids seen live in the
+    query checkpoint."""
+    return parsed_revisions(revision).select("rev_id", "rev_page", "rev_actor", "ts").dropDuplicates(["rev_id"])
 
 
 def _run(query_df: DataFrame, merge, checkpoint: str, query_name: str) -> None:
@@ -69,30 +71,30 @@ def _replace_rows(spark: SparkSession, table: str, schema: str, changed: DataFra
     changed rows replaced.  Returns the new version."""
     previous = [v for v in versioned.committed_versions(spark, table) if v < batch_id]
     base = versioned.read_version(spark, table, previous[-1]) if previous else spark.createDataFrame([], schema)
-    merged = base.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*base.columns))
-    merged = reliable_checkpoint(merged)
+    # A single read of ``changed``, which would otherwise be computed twice.
+    old, new = (df.select(*keys, F.struct(*base.columns).alias(name)) for df, name in ((base, "old"), (changed, "new")))
+    merged = old.join(new, keys, "full_outer").select(F.coalesce("new", "old").alias("row")).select("row.*")
     versioned.write_version(merged, table, batch_id)
-    return merged
+    return versioned.read_version(spark, table, batch_id)
 
 
 def stream_account_activity(spark: SparkSession, stream: DataFrame, tables: WikiTables, rules: Rules,
                             as_of: datetime, table: str, checkpoint: str) -> DataFrame:
-    """Consume the stream and keep ``table`` equal to the per-account activity
-    summary at ``as_of`` of everything consumed; returns the latest version."""
+    """Consume the stream and keep in ``table`` the activity at ``as_of`` of every
+    actor; returns the per-account summary of everything consumed."""
     recent_after = recent_cutoff(ts_literal(as_of), rules)
-    activity = _attributed_stream(stream, tables, rules).groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("edits"),
-        F.count_if("counted").alias("main_edits"),
-        F.count_if(F.col("counted") & (F.col("ts") > recent_after)).alias("main_recent"),
-        F.min("ts").alias("first_edit"),
-        F.max("ts").alias("last_edit"),
-    )
+    activity = _flagged(_distinct(stream), tables, rules).groupBy("rev_actor").agg(*activity_aggregates(recent_after))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _replace_rows(batch.sparkSession, table, ACTIVITY_SCHEMA, batch, ["user_id"], batch_id)
+        _replace_rows(batch.sparkSession, table, ACTOR_SCHEMA, batch, ["rev_actor"], batch_id)
 
     _run(activity, merge, checkpoint, "account_activity")
-    return versioned.read_latest(spark, table, ACTIVITY_SCHEMA)
+    return _of_accounts(versioned.read_latest(spark, table, ACTOR_SCHEMA), tables)
+
+
+def _of_accounts(per_actor: DataFrame, tables: WikiTables) -> DataFrame:
+    activity = attribute_to_accounts(per_actor, tables, combine_aggregates())
+    return activity.join(tables.account.select("user_id"), "user_id", "left_semi")
 
 
 def stream_eligibility(spark: SparkSession, stream: DataFrame, tables: WikiTables, rules: Rules,
@@ -106,20 +108,18 @@ def stream_eligibility(spark: SparkSession, stream: DataFrame, tables: WikiTable
 def stream_cohort_size(spark: SparkSession, stream: DataFrame, tables: WikiTables, rules: Rules,
                        instants: DataFrame, run_time: time, table: str, checkpoint: str) -> DataFrame:
     """Daily cohort sizes at ``instants`` over everything consumed.  The stream
-    maintains per-account slot counts; each batch recomputes the sizes from
+    maintains slot counts per actor; each batch recomputes the sizes from
     them, so days whose late edits arrive later are updated."""
     instants = reliable_checkpoint(instants)
     classes, lo, hi, n = tl.slot_classes(instants, rules, run_time)
     classes = reliable_checkpoint(classes)
-    edits = _attributed_stream(stream, tables, rules)
-    slotted = edits.select(
-        "user_id", F.greatest(tl.slot_id(F.col("ts"), run_time), F.lit(lo)).alias("slot"), "counted"
-    ).where(F.col("slot") <= hi)
-    counts = slotted.groupBy("user_id", "slot").agg(F.count_if("counted").alias("main"))
+    slot = F.greatest(tl.slot_id(F.col("ts"), run_time), F.lit(lo)).alias("slot")
+    slotted = _flagged(_distinct(stream), tables, rules).select("rev_actor", slot, "counted").where(F.col("slot") <= hi)
+    counts = slotted.groupBy("rev_actor", "slot").agg(F.count_if("counted").alias("main"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        slots = _replace_rows(batch.sparkSession, table + "/slots", SLOT_SCHEMA, batch, ["user_id", "slot"], batch_id)
-        intervals = tl.intervals_from_slots(slots, tables, rules, classes, n)
+        slots = _replace_rows(batch.sparkSession, table + "/slots", SLOT_SCHEMA, batch, ["rev_actor", "slot"], batch_id)
+        intervals = tl.intervals_from_slots(tl.slots_of_accounts(slots, tables), tables, rules, classes, n)
         sizes = tl.size_series_from_intervals(intervals, instants)
         versioned.write_version(sizes, table + "/sizes", batch_id)
 
@@ -145,29 +145,16 @@ def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTabl
         return versioned.read_version(spark, table, latest)
     applied_root = f"{table}/applied"
     earlier = [v for v in versioned.committed_versions(spark, table) if v < batch_id]
-    edits = parsed_revisions(batch).select("rev_id", "rev_page", "rev_actor", "ts").dropDuplicates(["rev_id"])
+    edits = _distinct(batch)
     if earlier:
         # Batches are applied in order, so every earlier ledger partition is committed.
         done = spark.read.parquet(applied_root).where(F.col("batch") < batch_id).select("rev_id")
         edits = edits.join(done, "rev_id", "left_anti")
     edits = reliable_checkpoint(edits)
     edits.select("rev_id").write.mode("overwrite").parquet(f"{applied_root}/batch={batch_id}")
-    pages = broadcast_if_small(counted_page_ids(tables.page, rules.namespaces))
-    flagged = edits.join(pages, edits.rev_page == pages.counted_page_id, "left").select(
-        "rev_actor", "ts", F.col("counted_page_id").isNotNull().alias("counted")
-    )
     recent_after = recent_cutoff(ts_literal(as_of), rules)
-    per_actor = flagged.groupBy("rev_actor").agg(
-        F.count(F.lit(1)).alias("edits"), F.count_if("counted").alias("main_edits"),
-        F.count_if(F.col("counted") & (F.col("ts") > recent_after)).alias("main_recent"),
-        F.min("ts").alias("first_edit"), F.max("ts").alias("last_edit"),
-    )
-    owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
-    delta = owned.groupBy("user_id").agg(
-        F.sum("edits").alias("edits"), F.sum("main_edits").alias("main_edits"),
-        F.sum("main_recent").alias("main_recent"), F.min("first_edit").alias("first_edit"),
-        F.max("last_edit").alias("last_edit"),
-    ).join(tables.account.select("user_id"), "user_id", "left_semi")
+    per_actor = _flagged(edits, tables, rules).groupBy("rev_actor").agg(*activity_aggregates(recent_after))
+    delta = _of_accounts(per_actor, tables)
     base = versioned.read_version(spark, table, earlier[-1]) if earlier else spark.createDataFrame([], ACTIVITY_SCHEMA)
     d = delta.select(*(F.col(c).alias(f"d_{c}") for c in delta.columns))
     joined = base.join(d, base.user_id == d.d_user_id, "full_outer")
@@ -178,9 +165,8 @@ def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTabl
         F.least("first_edit", "d_first_edit").alias("first_edit"),
         F.greatest("last_edit", "d_last_edit").alias("last_edit"),
     )
-    merged = reliable_checkpoint(merged)
     versioned.write_version(merged, table, batch_id)
-    return merged
+    return versioned.read_version(spark, table, batch_id)
 
 
 def seed_activity_table(spark: SparkSession, summary: DataFrame, applied_ids: DataFrame, table: str) -> None:

@@ -14,10 +14,10 @@ SMALL = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 @pytest.fixture
 def no_broadcast(monkeypatch):
-    monkeypatch.setattr(session, "BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr(session, "BROADCAST_BYTES", 0)
 
 
-@pytest.mark.parametrize("name", ["eligible_accounts", "account_activity", "cohort_size_series", "rule_outcomes"])
+@pytest.mark.parametrize("name", ["eligible_accounts", "account_activity", "cohort_size_series", "rule_outcomes", "electoral_roll"])
 def test_without_broadcasts(spark, no_broadcast, name):
     got = [tuple(r) for r in getattr(jobs, name)(spark, SMALL).collect()]
     assert normalize(got) == normalize(run_sql(f"operators/{name}.sql", SMALL))
