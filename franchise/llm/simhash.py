@@ -4,7 +4,9 @@ Fingerprints within ``radius`` bits agree in all but ``radius`` of any more
 blocks their bits are cut into.  They are therefore grouped by every choice of
 the remaining blocks, and only members of a group are compared.  The comparison
 is bit-sliced: 64 fingerprints form a block stored as 64 bit planes, and one
-fingerprint is held against all of them at once with carry-save counters.
+fingerprint is held against all of them at once with carry-save counters.  A
+group too large for one task is cut into parts, and every two parts meet in a
+task of their own.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from franchise.llm.components import connected_components
-from franchise.llm.storage import stored
+from franchise.llm.storage import broadcast_if_small, stored
 
 BITS = 64
 SHINGLE = 4
@@ -27,6 +29,8 @@ RADIUS = 4
 SEED = 42
 # Average number of fingerprints in a group that the choice of blocks aims at.
 GROUP = 128
+# Most fingerprints of one group that a task compares, on average.
+TOGETHER = 1 << 17
 # Pairs of a fingerprint and a block that are compared at once.
 PAIRS = 1 << 17
 
@@ -193,6 +197,18 @@ def _group_keys(count: int, radius: int) -> list[int]:
     raise ValueError("radius leaves no bits to group by")
 
 
+def _in_parts(keyed: DataFrame) -> DataFrame:
+    """Replace the key of each group of over ``TOGETHER`` rows ``mark, key`` by
+    one key for every two of its parts, under which the members of both meet."""
+    large = stored(keyed.groupBy("key").count().where(F.col("count") > TOGETHER).select(
+        "key", F.ceil(2 * F.col("count") / TOGETHER).alias("parts")))
+    own = F.pmod(F.xxhash64("mark"), F.col("parts"))
+    pairs = F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda other: F.xxhash64(
+        F.col("key"), F.least(own, other), F.greatest(own, other)))
+    return keyed.join(broadcast_if_small(large), "key", "left").select("mark", F.explode(
+        F.when(F.col("parts").isNull(), F.array("key")).otherwise(pairs)).alias("key"))
+
+
 def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                     radius: int = RADIUS) -> DataFrame:
     """Group documents whose fingerprints are linked by steps of at most
@@ -210,7 +226,7 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     signed = [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
     keyed = distinct.select("mark", F.explode(F.array(*[
         F.xxhash64(F.lit(i), F.col("mark").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)])).alias("key"))
-    links = (keyed.repartition("key").sortWithinPartitions("key").select("key", "mark")
+    links = (_in_parts(keyed).repartition("key").sortWithinPartitions("key").select("key", "mark")
              .mapInArrow(_compared(radius), "a long, b long").distinct())
     roots = connected_components(links)
     named = distinct.join(roots, distinct.mark == roots.node, "left").select(

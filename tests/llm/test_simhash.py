@@ -1,5 +1,7 @@
+import pytest
 import xxhash
 
+from franchise.llm import simhash
 from franchise.llm.simhash import near_duplicates
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -11,7 +13,9 @@ def mark(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("together", [simhash.TOGETHER, 4])
+def test_equals_brute_force(spark, monkeypatch, together):
+    monkeypatch.setattr(simhash, "TOGETHER", together)
     base = prose(1, 400)
     near = [base.replace(w, "other", 1) for w in base.split()[:60:2]]
     texts = ODD_TEXTS + [base, base, base.upper(), *near, *(prose(i, 3) for i in range(30)), *(prose(i, 60) for i in range(60))]
