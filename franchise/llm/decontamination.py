@@ -67,8 +67,8 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     is one passage.  Returns ``doc_id, n_words, n_hit, items`` with ``items``
     the sorted ids, as strings, of the items whose passages occur.  Null or
     empty texts have no words and no hits; items without words or without an id
-    are ignored; rows that share a document id are reported as one document
-    with the larger of their counts.  Other columns are not read.
+    are ignored.  Rows of equal document id each get a row.  Other columns are
+    not read.
     """
     items = (benchmark.select(F.col(item_id).cast("string").alias("item"), words(F.col(item_text)).alias("words"))
              .where(F.col("item").isNotNull() & (F.size("words") > 0))
@@ -80,25 +80,26 @@ def contaminated_words(documents: DataFrame, benchmark: DataFrame, doc_id: str =
     wanted = stored(_fingerprinted(parts, spans, gram).select("span", F.inline("fingerprints").alias(
         "hash", "start", "runs", "of_span")).where("span = of_span").select("hash", "span").distinct())
 
-    docs = _fingerprinted(documents.select(F.col(doc_id).alias("doc"), words(F.col(text)).alias("words")), spans, gram)
+    docs = _fingerprinted(documents.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc"),
+                                           words(F.col(text)).alias("words")), spans, gram)
     whole = F.array(F.struct(F.lit(None).cast("bigint").alias("hash"), F.lit(None).cast("int").alias("start"),
                              F.size("words").alias("runs"), F.lit(None).cast("int").alias("span")))
-    found = docs.select("doc", "words", F.explode(F.concat(whole, "fingerprints")).alias("f")).select(
-        "doc", "f.*", F.slice("words", F.col("f.start"), F.col("f.runs") + F.col("f.span") - 1).alias("passage"))
+    found = docs.select("row", "doc", "words", F.explode(F.concat(whole, "fingerprints")).alias("f")).select(
+        "row", "doc", "f.*", F.slice("words", F.col("f.start"), F.col("f.runs") + F.col("f.span") - 1).alias("passage"))
     hits = stored(found.join(broadcast_if_small(wanted.withColumn("wanted", F.lit(True))), ["hash", "span"], "left")
                   .where("hash is null or wanted")
-                  .select("doc", "start", "span", "passage", F.when(F.col("hash").isNull(), F.col("runs")).alias("n")))
+                  .select("row", "doc", "start", "span", "passage", F.when(F.col("hash").isNull(), F.col("runs")).alias("n")))
 
     passages = _windows(hits.where("start is not null").select("span", "passage").distinct(), "passage")
     settled = (passages.join(broadcast_if_small(windows), ["span", "window"]).groupBy("span", "passage")
                .agg(F.collect_set("offset").alias("offsets"), F.collect_set("item").alias("found")))
     extended = (hits.where("start is not null").join(settled, ["span", "passage"])
-                .select("doc", "found", F.flatten(F.transform("offsets", lambda o: F.sequence(
+                .select("row", "found", F.flatten(F.transform("offsets", lambda o: F.sequence(
                     F.col("start") + o, F.col("start") + o + F.col("span") - 1))).alias("places")))
-    hit = extended.groupBy("doc").agg(
+    hit = extended.groupBy("row").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("found")))).alias("items"))
-    counted = hits.where("start is null").groupBy("doc").agg(F.max("n").cast("long").alias("n_words"))
-    return (counted.join(hit, counted.doc.eqNullSafe(hit.doc), "left")
-            .select(counted.doc.alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+    counted = hits.where("start is null").select("row", "doc", F.col("n").cast("long").alias("n_words"))
+    return (counted.join(hit, "row", "left")
+            .select(F.col("doc").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))

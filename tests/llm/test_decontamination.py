@@ -1,5 +1,7 @@
 import re
 
+from pyspark.sql import functions as F
+
 from franchise.llm.decontamination import contaminated_words
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -38,6 +40,13 @@ def test_equals_brute_force(spark):
     assert got == brute(texts, [x for x in items if x[0] is not None])
 
 
+def test_rows_of_equal_id_are_counted_apart(spark):
+    docs = documents(spark, [prose(1, 30), prose(2, 20), prose(1, 30), None]).withColumn("doc_id", F.lit(None).cast("long"))
+    benchmark = spark.createDataFrame([("a", prose(1, 12)), ("b", prose(2, 20))], "item_id string, text string")
+    got = sorted(tuple(r)[1:] for r in contaminated_words(docs, benchmark).collect())
+    assert got == [(0, 0, []), (20, 20, ["b"]), (30, 12, ["a"]), (30, 12, ["a"])]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     docs = documents(spark, ODD_TEXTS)
