@@ -1,6 +1,8 @@
 import re
 
-from franchise.llm.secret_scan import redact, scan_secrets
+from pyspark.sql import functions as F
+
+from franchise.llm.secret_scan import find_spans, redact, scan_secrets
 from tests.llm.rows import ODD_TEXTS, documents
 
 # All credentials here are made up for the tests.
@@ -40,5 +42,18 @@ def test_redaction_keeps_everything_else(spark):
     assert got == {0: '😀 é [secret]" end [secret].', 1: "clean text", 2: None}
 
 
+def test_rows_of_equal_id_keep_their_own_spans(spark):
+    texts = [f"key {LIVE}", "longer text without any", f"key {LIVE}", f"another {LIVE[::-1]}"]
+    docs = documents(spark, texts).withColumn("doc_id", F.lit(None).cast("long"))
+    found = scan_secrets(docs)
+    assert sorted([(s.start, s.end) for s in r.spans] for r in found.collect()) == [[], [(4, 36)], [(4, 36)], [(8, 40)]]
+    assert sorted(r.text for r in redact(docs, found).collect()) == ["another [secret]", "key [secret]", "key [secret]", "longer text without any"]
+
+
+def test_long_text_with_many_candidates():
+    text = " ".join(f"{LIVE} {TOKEN}{i}" for i in range(20_000))
+    assert len(find_spans(text)) == 40_000
+
+
 def test_empty_table(spark):
     assert scan_secrets(documents(spark, [None]).limit(0)).count() == 0
