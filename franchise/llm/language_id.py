@@ -39,7 +39,8 @@ def present_grams(text: str | None) -> np.ndarray | None:
     """Which hashed n-grams a text holds; null if it has no letter.  Case,
     digits, punctuation and the length of gaps don't count."""
     letters = NO_LETTER.sub(" ", (text or "").lower()).strip()
-    if not letters:
+    # Signs such as fractions are word characters, but no letters.
+    if not any(map(str.isalpha, letters)):
         return None
     points = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     present = np.zeros(COLUMNS, bool)

@@ -15,6 +15,7 @@ def test_held_out_accuracy_and_undetermined_texts(spark):
     rows = [(i, sentence(lang, i), lang) for i, lang in enumerate(sorted(WORDS) * 40)]
     rows += [(-1, None, "aa"), (-2, "12 !!", "bb"), (-3, "text", None)]
     model = train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=30)
+    assert model.predict(["½ ² ٣"])[0] == ["und"]
     fresh = [sentence(lang, 1000 + i) for i, lang in enumerate(sorted(WORDS) * 20)]
     got = identify(documents(spark, ODD_TEXTS + fresh), model).collect()
     names = {r.doc_id: r.lang_pred for r in got}
