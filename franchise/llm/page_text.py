@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -125,36 +126,39 @@ class Page:
 
 def align(tree: list, other: list) -> dict[int, int]:
     """Simple tree matching: the largest set of pairs of equal nodes that keeps
-    parents and the order of siblings.  Maps nodes of ``tree`` to ``other``."""
+    parents and the order of siblings.  Maps nodes of ``tree`` to ``other``.
+    Siblings differ in their labels, so each has at most one partner."""
     below = [[[] for _ in t] for t in (tree, other)]
     for kids, nodes in zip(below, (tree, other)):
         for i, (above, _) in enumerate(nodes):
             if above >= 0:
                 kids[above].append(i)
 
-    def match(a: int, b: int) -> tuple[int, list]:
-        left, right = below[0][a], below[1][b]
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        pairs = {}
-        for i, x in enumerate(left):
-            for j, y in enumerate(right):
-                gain = 0
-                if tree[x][1] == other[y][1]:
-                    pairs[i, j] = match(x, y)
-                    gain = pairs[i, j][0]
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + gain)
-        found, i, j = [(a, b)], len(left), len(right)
-        while i and j:
-            if best[i][j] == best[i - 1][j]:
-                i -= 1
-            elif best[i][j] == best[i][j - 1]:
-                j -= 1
-            else:
-                i, j = i - 1, j - 1
-                found += pairs[i, j][1]
-        return best[-1][-1] + 1, found
-
-    return dict(match(0, 0)[1])
+    def match(a: int, b: int) -> tuple[int, tuple]:
+        """How many pairs the subtrees have, and the pairs as a linked list of
+        ``(node, other node), pairs below, pairs of earlier siblings``."""
+        places = {other[y][1]: (j, y) for j, y in enumerate(below[1][b])}
+        # The best choice that ends at each place among the other siblings;
+        # both lists grow, since a worse choice that ends later is of no use.
+        ends, best = [-1], [(0, None)]
+        for x in below[0][a]:
+            if tree[x][1] in places:
+                j, y = places[tree[x][1]]
+                gain, inner = match(x, y)
+                at = bisect_left(ends, j)
+                total = best[at - 1][0] + gain
+                worse = at
+                while worse < len(ends) and best[worse][0] <= total:
+                    worse += 1
+                ends[at:worse], best[at:worse] = [j], [(total, ((x, y), inner, best[at - 1][1]))]
+        return best[-1][0] + 1, best[-1][1]
+
+    found, todo = {0: 0}, [match(0, 0)[1]]
+    while todo:
+        if link := todo.pop():
+            found[link[0][0]] = link[0][1]
+            todo += link[1:]
+    return found
 
 
 def _hash(text: str) -> int:
@@ -190,8 +194,8 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, templates`` from rows ``host, html``: for each tree of the host
-    the nodes whose slots are template."""
+    """``host, shape, template`` from rows ``host, html``: for each tree of the
+    host the nodes whose slots are template."""
     read = stored(pages.where("host is not null").mapInArrow(
         _read, "host long, shape long, node int, text long, article long, tree string"))
     trees = read.where("node = -1").groupBy("host", "shape").agg(F.count("*").alias("pages"), F.first("tree").alias("tree"))
@@ -204,8 +208,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     shared = F.sum(F.when(F.col("n") >= SHARED * F.col("articles"), F.col("n")).otherwise(0))
     template = (texts.join(articles.where(F.col("articles") >= MIN_ARTICLES), ["host", "slot"]).groupBy("host", "slot")
                 .agg((shared >= CONSTANT * F.sum("n")).alias("constant")).where("constant").select("host", "slot"))
-    return (slots.join(template, ["host", "slot"]).groupBy("host", "shape").agg(F.collect_set("node").alias("nodes"))
-            .groupBy("host").agg(F.collect_list(F.struct("shape", "nodes")).alias("templates")))
+    return slots.join(template, ["host", "slot"]).groupBy("host", "shape").agg(F.collect_set("node").alias("template"))
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html") -> DataFrame:
@@ -224,16 +227,18 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", s
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for raw, templates in zip(batch.column(2), batch.column(3)):
+            shapes, blocks = [], []
+            for raw in batch.column("html"):
                 page = Page(raw.as_py())
-                drop = set()
-                if templates.is_valid:
-                    shape = _hash(json.dumps(page.nodes))
-                    drop = next((set(t["nodes"]) for t in templates.as_py() if t["shape"] == shape), drop)
-                texts.append("\n\n".join(text for node, text, kept in page.blocks if kept and node not in drop))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
-
-    joined = rows.join(broadcast_if_small(wrappers), "host", "left").select("page_id", "url", "html", "templates")
+                shapes.append(_hash(json.dumps(page.nodes)))
+                blocks.append([{"node": node, "text": text} for node, text, kept in page.blocks if kept])
+            kind = pa.list_(pa.struct([("node", pa.int32()), ("text", pa.string())]))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(shapes, pa.int64()), pa.array(blocks, kind)],
+                                             ["page_id", "url", "host", "shape", "blocks"])
+
     kinds = [rows.schema[c].dataType.simpleString() for c in ("page_id", "url")]
-    return joined.mapInArrow(read, f"page_id {kinds[0]}, url {kinds[1]}, text string")
+    parsed = rows.select("page_id", "url", "host", "html").mapInArrow(
+        read, f"page_id {kinds[0]}, url {kinds[1]}, host long, shape long, blocks array<struct<node:int,text:string>>")
+    content = F.filter("blocks", lambda b: F.col("template").isNull() | ~F.array_contains("template", b["node"]))
+    return parsed.join(broadcast_if_small(wrappers), ["host", "shape"], "left").select(
+        "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))

@@ -1,3 +1,5 @@
+import random
+
 from franchise.llm.page_text import Page, align, extract_text
 from tests.llm.rows import prose
 
@@ -41,5 +43,30 @@ def test_alignment_keeps_order_and_parents():
     assert all(left[a][1] == right[b][1] for a, b in pairs.items()) and len(pairs) == 7
 
 
+def test_alignment_is_the_largest():
+    def size(a, b, left, right):
+        kids = [[i for i, (up, _) in enumerate(nodes) if up == at] for nodes, at in ((left, a), (right, b))]
+        best = {(-1, -1): 0}
+        for i, x in enumerate(kids[0]):
+            for j, y in enumerate(kids[1]):
+                if left[x][1] == right[y][1]:
+                    best[i, j] = size(x, y, left, right) + max(n for (p, q), n in best.items() if p < i and q < j)
+        return 1 + max(best.values())
+
+    rng = random.Random(0)
+    for _ in range(200):
+        trees = []
+        for _ in range(2):
+            names = [c + d for c in "abcdef" for d in "xyz"]
+            tops = rng.sample("abcdefg", 6)
+            trees.append(Page("".join(f"<div id={t}>{''.join(f'<ul id={n}>t</ul>' for n in rng.sample(names, rng.randint(0, 6)))}</div>" for t in tops)).nodes)
+        assert len(align(*trees)) == size(0, 0, *trees)
+
+
+def test_pages_with_thousands_of_named_elements(spark):
+    rows = [(i, "http://wide.example/", page(i, "".join(f'<p id="p{i + j}">{i} {j}</p>' for j in range(5000))), None) for i in range(4)]
+    assert texts(spark, rows) == {i: "\n\n".join(f"{i} {j}" for j in range(5000)) for i in range(4)}
+
+
 def test_empty_table(spark):
     assert texts(spark, []) == {}
