@@ -203,11 +203,14 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     slots = stored(trees.join(common, "host").select("host", "shape", "tree", "common").mapInArrow(
         _slots, "host long, shape long, node int, slot long"))
     seen = read.where("node >= 0").join(slots, ["host", "shape", "node"]).select("host", "slot", "text", "article").distinct()
-    texts = seen.groupBy("host", "slot", "text").agg(F.count("*").alias("n"))
+    # Most texts of a slot that varies occur as often as each other: how many
+    # texts occur n times is a short list, also for the busiest slot.
+    texts = seen.groupBy("host", "slot", "text").agg(F.count("*").alias("n")).groupBy("host", "slot", "n").agg(
+        (F.col("n") * F.count("*")).alias("places"))
     articles = seen.select("host", "slot", "article").distinct().groupBy("host", "slot").agg(F.count("*").alias("articles"))
-    shared = F.sum(F.when(F.col("n") >= SHARED * F.col("articles"), F.col("n")).otherwise(0))
+    shared = F.sum(F.when(F.col("n") >= SHARED * F.col("articles"), F.col("places")).otherwise(0))
     template = (texts.join(articles.where(F.col("articles") >= MIN_ARTICLES), ["host", "slot"]).groupBy("host", "slot")
-                .agg((shared >= CONSTANT * F.sum("n")).alias("constant")).where("constant").select("host", "slot"))
+                .agg((shared >= CONSTANT * F.sum("places")).alias("constant")).where("constant").select("host", "slot"))
     return slots.join(template, ["host", "slot"]).groupBy("host", "shape").agg(F.collect_set("node").alias("template"))
 
 
