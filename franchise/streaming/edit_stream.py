@@ -130,6 +130,12 @@ def stream_cohort_size(spark: SparkSession, stream: DataFrame, tables: WikiTable
     return versioned.read_version(spark, table + "/sizes", latest)
 
 
+def _write_ledger(ids: DataFrame, table: str, batch_id: int) -> None:
+    """Record the ids of a batch as applied, in ascending order."""
+    ordered = ids.repartitionByRange("rev_id").sortWithinPartitions("rev_id")
+    ordered.write.mode("overwrite").parquet(f"{table}/applied/batch={batch_id}")
+
+
 def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTables, rules: Rules,
                          as_of: datetime, table: str, batch_id: int) -> DataFrame:
     """Merge a batch of edit rows into the stored activity table.
@@ -143,15 +149,17 @@ def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTabl
     latest = versioned.latest_version(spark, table)
     if latest is not None and batch_id <= latest:
         return versioned.read_version(spark, table, latest)
-    applied_root = f"{table}/applied"
     earlier = [v for v in versioned.committed_versions(spark, table) if v < batch_id]
     edits = _distinct(batch)
     if earlier:
         # Batches are applied in order, so every earlier ledger partition is committed.
-        done = spark.read.parquet(applied_root).where(F.col("batch") < batch_id).select("rev_id")
+        # The ledger is sorted, so only its files around the batch's ids are read.
+        low, high = batch.agg(F.min("rev_id"), F.max("rev_id")).first()
+        done = spark.read.parquet(f"{table}/applied").where(
+            (F.col("batch") < batch_id) & F.col("rev_id").between(low, high)).select("rev_id")
         edits = edits.join(done, "rev_id", "left_anti")
     edits = reliable_checkpoint(edits)
-    edits.select("rev_id").write.mode("overwrite").parquet(f"{applied_root}/batch={batch_id}")
+    _write_ledger(edits.select("rev_id"), table, batch_id)
     recent_after = recent_cutoff(ts_literal(as_of), rules)
     per_actor = _flagged(edits, tables, rules).groupBy("rev_actor").agg(*activity_aggregates(recent_after))
     delta = _of_accounts(per_actor, tables)
@@ -172,5 +180,5 @@ def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTabl
 def seed_activity_table(spark: SparkSession, summary: DataFrame, applied_ids: DataFrame, table: str) -> None:
     """Store an existing activity summary as version 0, with the ids of the
     edits it covers as applied."""
-    applied_ids.select("rev_id").distinct().write.mode("overwrite").parquet(f"{table}/applied/batch=0")
+    _write_ledger(applied_ids.select("rev_id").distinct(), table, 0)
     versioned.write_version(summary.select(*[c.split()[0] for c in ACTIVITY_SCHEMA.split(", ")]), table, 0)
