@@ -5,6 +5,7 @@ NOTICES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
         "This project is released under the Apache 2.0 license.",
+        "Released under Apache 2.0.",
     ],
     "bsd": [
         "Use of this source code is governed by a BSD-style license.",
@@ -16,17 +17,23 @@ NOTICES = {
         "Licensed under CC BY 4.0.",
         "Licensed under CC BY-SA 4.0.",
         "Licensed under CC BY-NC 4.0.",
+        "Creative Commons Attribution 4.0 International",
+        "CC0 1.0 Universal",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GNU General Public License, version 2.",
         "Licensed under the GNU Lesser General Public License.",
+        "Released under the GNU LGPL, version 2.1.",
+        "Distributed under GPLv3.",
+        "Distributed under GPLv2.",
     ],
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+        "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.",
     ],
     "mozilla": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",

@@ -8,10 +8,10 @@ prediction is confirmed if the paragraph repeats a standard notice of the family
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from franchise.llm.license_notices import NOTICES, OTHER
@@ -25,8 +25,6 @@ PRECISION = 0.99
 # Share of a notice's word n-grams that confirms a prediction.
 REPEATED = 0.8
 NGRAM = 3
-# Every statement of a licence has one of these words or a form of them.
-CUES = "licen[cs]|copyright|copyleft|redistribut|permission|rights reserved|public domain|\\bcc[ -]by\\b|\\bgpl\\b|source code"
 
 
 def _words(text: Column) -> Column:
@@ -34,17 +32,36 @@ def _words(text: Column) -> Column:
 
 
 def _grams(words: str, sizes: range) -> Column:
+    # Single items are read at once, while slice() copies a long array each time.
+    gram = lambda n: ", ".join(f"{words}[i + {k}]" for k in range(n))
     return F.array_distinct(F.concat(*[F.expr(
-        f"if(size({words}) >= {n}, transform(sequence(1, size({words}) - {n - 1}), i -> concat_ws(' ', slice({words}, i, {n}))), array())")
+        f"if(size({words}) >= {n}, transform(sequence(0, greatest(size({words}) - {n}, 0)), i -> concat_ws(' ', {gram(n)})), array())")
         for n in sizes]))
 
 
 class LicenseModel:
-    """``weights`` and ``intercepts`` by family and the least probability of an
-    accepted family."""
+    """The n-grams that count, the classifier over them, its ``families`` by
+    number and the least probability of an accepted family."""
 
-    def __init__(self, families: list[str], weights: dict[str, list[float]], intercepts: list[float], threshold: float):
-        self.families, self.weights, self.intercepts, self.threshold = families, weights, intercepts, threshold
+    def __init__(self, families: list[str], vocabulary: CountVectorizerModel, classifier: LogisticRegressionModel, threshold: float):
+        self.families, self.vocabulary, self.classifier, self.threshold = families, vocabulary, classifier, threshold
+
+    def judge(self, rows: DataFrame) -> DataFrame:
+        """Add the ``likely`` family and its ``probability`` to rows with ``grams``."""
+        judged = self.classifier.transform(self.vocabulary.transform(rows))
+        return judged.select(*rows.columns, F.element_at(F.array(*map(F.lit, self.families)), F.col("prediction").cast("int") + 1).alias("likely"),
+                             F.array_max(vector_to_array("probability")).alias("probability"))
+
+
+def _notices(spark: SparkSession, texts: dict[str, list[str]]) -> DataFrame:
+    """``likely, notice``: the family of each notice and its longest n-grams."""
+    rows = spark.createDataFrame([(f, s) for f, some in texts.items() for s in some], "likely string, text string")
+    return F.broadcast(rows.select("likely", _words(F.col("text")).alias("words")).select(
+        "likely", _grams("words", range(NGRAM, NGRAM + 1)).alias("notice")))
+
+
+def _repeats() -> Column:
+    return F.size(F.array_intersect("notice", "grams")) >= REPEATED * F.size("notice")
 
 
 def _sentences(df: DataFrame) -> DataFrame:
@@ -57,12 +74,13 @@ def _sentences(df: DataFrame) -> DataFrame:
 
 
 def train(paragraphs: DataFrame, text: str = "text", ordinary_rows: int = ORDINARY_ROWS) -> LicenseModel:
-    """Fit on the standard notices and at most ``ordinary_rows`` paragraphs
-    without a cue word, those with the smallest hashes."""
+    """Fit on the standard notices and at most ``ordinary_rows`` distinct
+    paragraphs that repeat none of them, those with the smallest hashes."""
     texts = paragraphs.select(F.col(text).alias("text"), F.xxhash64(text).alias("pick")).where("text is not null")
     share = F.lit(4.0 * ordinary_rows / max(texts.count(), 1))
-    ordinary = (texts.where(in_share(F.col("pick"), share)).where(~F.lower("text").rlike(CUES))
-                .select("pick", _words(F.col("text")).alias("words"))
+    some = texts.where(in_share(F.col("pick"), share)).dropDuplicates(["pick"]).select("pick", _words(F.col("text")).alias("words"))
+    ordinary = (some.withColumn("grams", _grams("words", range(NGRAM, NGRAM + 1)))
+                .join(_notices(paragraphs.sparkSession, {**NOTICES, UNKNOWN: OTHER}), _repeats(), "left_anti")
                 .orderBy("pick").limit(ordinary_rows).select(F.lit(NONE).alias("family"), "words", "pick"))
     families = sorted([*NOTICES, UNKNOWN, NONE])
     rows = stored(_sentences(paragraphs).union(ordinary).select(
@@ -72,20 +90,17 @@ def train(paragraphs: DataFrame, text: str = "text", ordinary_rows: int = ORDINA
     learned = rows.where("pmod(pick, 4) != 0").coalesce(1).cache()
     vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2, vocabSize=20_000).fit(learned)
     model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(vocabulary.transform(learned))
-    held = model.transform(vocabulary.transform(rows.where("pmod(pick, 4) = 0"))).select(
-        F.array_max(vector_to_array("probability")).alias("p"), (F.col("prediction") == F.col("label")).alias("right"),
-        F.element_at(F.array(*map(F.lit, families)), F.col("prediction").cast("int") + 1).alias("family"))
-    named = sorted(((r.p, r.right) for r in held.where(~F.col("family").isin(UNKNOWN, NONE)).collect()), reverse=True)
-    threshold, right = 0.5, 0
+    found = LicenseModel(families, vocabulary, model, 0.5)
+    held = found.judge(rows.where("pmod(pick, 4) = 0")).where(~F.col("likely").isin(UNKNOWN, NONE))
+    named = sorted(((r.probability, r.likely == r.family) for r in held.select("probability", "likely", "family").collect()), reverse=True)
+    right = 0
     for at, (p, good) in enumerate(named, 1):
         right += good
         if right < PRECISION * at:
-            threshold = max(threshold, p + 1e-6)
+            found.threshold = max(found.threshold, p + 1e-6)
             break
     learned.unpersist()
-    matrix = model.coefficientMatrix.toArray()
-    weights = {gram: matrix[:, i].tolist() for i, gram in enumerate(vocabulary.vocabulary) if matrix[:, i].any()}
-    return LicenseModel(families, weights, model.interceptVector.toArray().tolist(), threshold)
+    return found
 
 
 def find_licenses(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", model: LicenseModel | None = None) -> DataFrame:
@@ -98,26 +113,12 @@ def find_licenses(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     lines = documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), r"\r?\n")).alias("line", "statement"))
     model = model or train(lines, "statement")
-    spark = documents.sparkSession
-    candidates = stored(lines.where(F.lower("statement").rlike(CUES)))
-    # Copies of a statement are judged once.
-    distinct = candidates.select("statement").distinct().withColumn("words", _words(F.col("statement"))).withColumn(
-        "grams", _grams("words", range(1, NGRAM + 1)))
-    weights = spark.createDataFrame(list(model.weights.items()) or [("", [0.0] * len(model.families))], "gram string, weights array<double>")
-    size = len(model.families)
-    sums = [F.coalesce(F.sum(F.col("weights")[i]), F.lit(0.0)) + model.intercepts[i] for i in range(size)]
-    scored = (distinct.select("statement", F.explode("grams").alias("gram")).join(F.broadcast(weights), "gram", "left")
-              .groupBy("statement").agg(F.array(*sums).alias("logits")))
-    best = F.array_max("logits")
-    judged = scored.select(
-        "statement", F.element_at(F.array(*map(F.lit, model.families)), F.array_position("logits", best).cast("int")).alias("likely"),
-        (1 / F.aggregate("logits", F.lit(0.0), lambda total, x: total + F.exp(x - best))).alias("probability"))
-    notices = spark.createDataFrame([(f, s) for f, texts in NOTICES.items() for s in texts], "likely string, notice string").select(
-        "likely", _words(F.col("notice")).alias("notice_words")).select("likely", _grams("notice_words", range(NGRAM, NGRAM + 1)).alias("notice"))
-    compared = judged.join(distinct.select("statement", "grams"), "statement").join(F.broadcast(notices), "likely", "left").groupBy(
-        "statement", "likely", "probability").agg(F.coalesce(F.max(
-            F.size(F.array_intersect("notice", "grams")) >= REPEATED * F.size("notice")), F.lit(False)).alias("confirmed"))
-    named = ~F.col("likely").isin(UNKNOWN, NONE) & (F.col("probability") >= model.threshold)
-    families = compared.where(F.col("likely") != NONE).select(
-        "statement", F.when(named, F.col("likely")).otherwise(UNKNOWN).alias("family"), "probability", (named & F.col("confirmed")).alias("confirmed"))
-    return candidates.join(families, "statement").select("doc_id", "line", "statement", "family", "probability", "confirmed")
+    judged = model.judge(lines.withColumn("words", _words(F.col("statement"))).withColumn("grams", _grams("words", range(1, NGRAM + 1))))
+    # Numbered first: a filter below the numbers would repeat the work on each word.
+    stated = stored(judged.drop("words").withColumn("at", F.monotonically_increasing_id()).where(F.col("likely") != NONE))
+    # Few lines state a licence.
+    confirmed = stated.join(_notices(documents.sparkSession, NOTICES), "likely").where(_repeats()).select("at", F.lit(True).alias("repeats")).distinct()
+    named = (F.col("likely") != UNKNOWN) & (F.col("probability") >= model.threshold)
+    return stated.join(confirmed, "at", "left").select(
+        "doc_id", "line", "statement", F.when(named, F.col("likely")).otherwise(UNKNOWN).alias("family"), "probability",
+        (named & F.col("repeats").isNotNull()).alias("confirmed"))

@@ -15,5 +15,16 @@ def test_families_unknown_licences_and_ordinary_lines(spark):
         (first + i, 1, family, family != "unknown") for i, family in enumerate([*stated] * 2)}
 
 
+def test_statements_without_the_word_licence(spark):
+    stated = {
+        "Distributed under GPLv3.": "gpl", "Released under the GNU LGPL, version 2.1.": "gpl", "Released under Apache 2.0.": "apache",
+        "Creative Commons Attribution 4.0 International": "creative commons", "CC0 1.0 Universal": "creative commons",
+        'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES '
+        "OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.": "mit"}
+    texts = [prose(i, 30) for i in range(60)] + [f"{prose(7, 20)}\n{line}" for line in stated]
+    got = find_licenses(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.line, r.family) for r in got} == {(60 + i, 1, family) for i, family in enumerate(stated.values())}
+
+
 def test_empty_table(spark):
     assert find_licenses(documents(spark, [None]).limit(0)).count() == 0
