@@ -36,11 +36,15 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
              "sub sup time tt u var wbr".split())
 SKIPPED = set("script style noscript template title iframe object svg canvas audio video select textarea".split())
 LEFT_OUT = set("nav footer aside form button dialog menu".split())
-# Words in class names and ids of what is not the article.
+# Class names and ids of what is not the article.  Names that only have such a
+# word in them may be those of layout, and are left to the wrapper.
 LEFT_OUT_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header masthead "
                      "menu modal nav navbar navigation newsletter notice pagination popup promo promoted recommended related share sharing "
                      "sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAIN = {"article", "main"}
+# An article in one of these is a teaser; in other elements that are left out it
+# is the page's own.
+BESIDE = {"nav", "footer", "aside"}
 # What a start tag ends when it is still open.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
         "option": {"option"}}
@@ -118,9 +122,10 @@ class Page:
             if len(self._open) <= DEPTH:
                 node = self._number[above, label] = len(self.nodes)
                 self.nodes.append((above, label))
-        words = set() if name in MAIN and "comment" not in names else {
-            w for n in names.split() if not n.startswith(("has-", "with-", "no-")) for w in re.split(r"[-_]+", n)}
-        out = out or name in LEFT_OUT or name == "header" and not main or not words.isdisjoint(LEFT_OUT_NAMES)
+        article = name in MAIN and "comment" not in names
+        if article and not main and BESIDE.isdisjoint(x[0] for x in self._open):
+            out = False
+        out = out or name in LEFT_OUT or name == "header" and not main or not article and not LEFT_OUT_NAMES.isdisjoint(names.split())
         self._open.append((name, node, out, main or name in MAIN))
 
 

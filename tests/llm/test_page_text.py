@@ -70,3 +70,11 @@ def test_pages_with_thousands_of_named_elements(spark):
 
 def test_empty_table(spark):
     assert texts(spark, []) == {}
+
+
+def test_layout_names_do_not_hide_the_article():
+    kept = lambda source: [text for _, text, kept in Page(source).blocks if kept]
+    article = '<article><header class="entry-header"><h1>Headline</h1></header><p>Story</p><div class="share">Share</div></article>'
+    for wrapper in ('<div class="content-sidebar-wrap">', '<div class="sidebar">', '<form id="page">'):
+        assert kept(f"{wrapper}<p>Menu</p><main>{article}</main></div></form>") == ["Headline", "Story"]
+    assert kept("<p>Story</p><aside><article>Teaser</article></aside>") == ["Story"]
