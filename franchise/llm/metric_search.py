@@ -136,9 +136,10 @@ def _built(table: pa.Table) -> pa.Table:
 
 
 def build_index(vectors: DataFrame) -> DataFrame:
-    """Store ``id, vector`` rows, longs and arrays of longs, as pages."""
+    """Store ``id, vector`` rows, longs and arrays of longs, as pages.  Repeated
+    rows are stored once, so that they take one place in a result."""
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
-    dealt = vectors.select("id", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
+    dealt = vectors.select("id", "vector").distinct().select("id", "vector", F.size("vector").alias("dim"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
     return stored(dealt.groupBy("dim", "shard").applyInArrow(_built, PAGE_ROW))
 
 

@@ -43,3 +43,10 @@ def test_tree_skips_pages_that_are_too_far():
 def test_empty_table(spark):
     none = whole_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert search(none, build_index(none)).count() == 0
+
+
+def test_repeated_rows_take_one_place(spark):
+    rows = [(i, [100 - i, 1]) for i in range(30)] + [(1, [99, 1])] * 40
+    vectors = spark.createDataFrame(rows, "id long, vector array<long>")
+    got = search(vectors.where("id = 0"), build_index(vectors)).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 21))
