@@ -4,9 +4,9 @@ Every rule reads the same few per-account aggregates of the log, so they are
 computed in a single scan:
 
 1. parse the timestamp and flag counted edits (existing page in a counted
-   namespace) with a left join to the counted page ids -- broadcast when their
-   number is proven small, otherwise a sort-merge join that adaptive execution
-   splits for busy pages;
+   namespace) with a left join to the counted page ids -- broadcast as a list, or
+   else as a set of bits, when that is proven small, otherwise a sort-merge join
+   that adaptive execution splits for busy pages;
 2. drop repeated deliveries (one shuffle on ``rev_id``, which is nearly unique
    and therefore balanced even when one actor or page holds a third of the log);
 3. aggregate per actor -- partial aggregation before the exchange shrinks even
@@ -24,6 +24,7 @@ from datetime import datetime, time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from franchise.functions.id_sets import contains, id_set, word_of
 from franchise.functions.timestamps import recent_cutoff, run_date, ts_literal
 from franchise.rules import Rules
 from franchise.session import broadcast_if_small, fits_broadcast, reliable_checkpoint
@@ -40,6 +41,20 @@ def counted_page_ids(page: DataFrame, namespaces: tuple[int, ...]) -> DataFrame:
     )
 
 
+def flag_counted(edits: DataFrame, page: DataFrame, namespaces: tuple[int, ...]) -> DataFrame | None:
+    """Add ``counted`` to edits with a ``rev_page``, without a shuffle; None if the
+    counted pages take too much space for that, even as bits."""
+    pages = counted_page_ids(page, namespaces)
+    if fits_broadcast(pages):
+        flagged = edits.join(F.broadcast(pages), edits.rev_page == pages.counted_page_id, "left")
+        return flagged.withColumn("counted", F.col("counted_page_id").isNotNull()).drop("counted_page_id")
+    words = reliable_checkpoint(id_set(pages, "counted_page_id"))
+    if fits_broadcast(words):
+        flagged = edits.withColumn("word", word_of("rev_page")).join(F.broadcast(words), "word", "left")
+        return flagged.withColumn("counted", contains("bits", "rev_page")).drop("word", "bits")
+    return None
+
+
 def edits_of(tables: WikiTables, until: datetime | None, actors: DataFrame | None) -> DataFrame:
     """The parsed log up to ``until``, repeats included.  ``actors`` (column
     ``actor_id``) narrows it before any shuffle if the list can be broadcast;
@@ -55,24 +70,22 @@ def edits_of(tables: WikiTables, until: datetime | None, actors: DataFrame | Non
 
 
 def distinct_edits(tables: WikiTables, rules: Rules, until: datetime | None = None,
-                   actors: DataFrame | None = None, pages_fit: bool | None = None) -> DataFrame:
+                   actors: DataFrame | None = None) -> DataFrame:
     """One row per distinct edit: ``rev_id, rev_actor, ts, counted``.
 
     ``until`` keeps only edits made at or before that instant (point-in-time
     views); by default every edit exists, including those after the run instant.
-    ``actors`` narrows the log as in :func:`edits_of`.  ``pages_fit`` passes on
-    a size check of the counted pages already made.
+    ``actors`` narrows the log as in :func:`edits_of`.
     """
     revs = edits_of(tables, until, actors)
+    flagged = flag_counted(revs, tables.page, rules.namespaces)
+    if flagged is not None:
+        # Flagged map-side before the dedup shuffle, so a boolean travels instead of the page id.
+        return flagged.select("rev_id", "rev_actor", "ts", "counted").dropDuplicates(["rev_id"])
     pages = counted_page_ids(tables.page, rules.namespaces)
-    counted = F.col("counted_page_id").isNotNull().alias("counted")
-    if pages_fit if pages_fit is not None else fits_broadcast(pages):
-        # Flag map-side before the dedup shuffle, so a boolean travels instead of the page id.
-        flagged = revs.join(F.broadcast(pages), revs.rev_page == pages.counted_page_id, "left")
-        return flagged.select("rev_id", "rev_actor", "ts", counted).dropDuplicates(["rev_id"])
     deduped = revs.dropDuplicates(["rev_id"])
     flagged = deduped.join(pages, deduped.rev_page == pages.counted_page_id, "left")
-    return flagged.select("rev_id", "rev_actor", "ts", counted)
+    return flagged.select("rev_id", "rev_actor", "ts", F.col("counted_page_id").isNotNull().alias("counted"))
 
 
 def activity_aggregates(recent_after: Column | None) -> list[Column]:
@@ -122,12 +135,13 @@ def actor_totals(tables: WikiTables, rules: Rules, recent_after: Column | None =
     out where :func:`edits_of` can do so.
     """
     actors = None if users is None else actor_accounts(tables.actor).join(users, "user_id", "left_semi").select("actor_id")
-    pages = counted_page_ids(tables.page, rules.namespaces)
-    if fits_broadcast(pages):
-        edits = distinct_edits(tables, rules, until, actors, pages_fit=True)
+    revs = edits_of(tables, until, actors)
+    flagged = flag_counted(revs, tables.page, rules.namespaces)
+    if flagged is not None:
+        edits = flagged.select("rev_id", "rev_actor", "ts", "counted").dropDuplicates(["rev_id"])
         return edits.groupBy("rev_actor", *keys).agg(*activity_aggregates(recent_after))
-    revs = edits_of(tables, until, actors).dropDuplicates(["rev_id"])
-    groups = revs.select("rev_actor", "rev_page", "ts", *keys, F.lit(True).alias("counted"))
+    pages = counted_page_ids(tables.page, rules.namespaces)
+    groups = revs.dropDuplicates(["rev_id"]).select("rev_actor", "rev_page", "ts", *keys, F.lit(True).alias("counted"))
     names = [c for c in groups.columns if c not in ("rev_page", "ts", "counted")]
     groups = groups.groupBy(*names, "rev_page").agg(*activity_aggregates(recent_after))
     flagged = groups.join(pages, groups.rev_page == pages.counted_page_id, "left")

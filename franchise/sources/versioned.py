@@ -7,6 +7,9 @@ same input) leaves the same table, and a half-written version is never read.
 The version before the newest is kept, because a batch may be replayed after its
 version was committed.  Older versions written by the same process are removed;
 versions left by other runs are never touched.
+
+Tables that only grow are kept as numbered parts instead, with the same markers:
+a part holds what one batch adds, and none is ever removed.
 """
 
 from __future__ import annotations
@@ -46,14 +49,33 @@ def read_latest(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema) if v is None else read_version(spark, path, v)
 
 
+def commit(spark: SparkSession, path: str, number: int) -> None:
+    jvm, fs = _fs(spark, path)
+    fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{number}"), True).close()
+
+
+def add_part(df: DataFrame, path: str, part: int) -> None:
+    """Write and commit a part; written again, it replaces itself."""
+    df.write.mode("overwrite").parquet(f"{path}/part={part}")
+    commit(df.sparkSession, path, part)
+
+
+def read_parts(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The rows of all committed parts, or of those with a number below ``before``,
+    with the number as ``part``."""
+    parts = [p for p in committed_versions(spark, path) if before is None or p < before]
+    if not parts:
+        return spark.createDataFrame([], f"{schema}, part int")
+    return spark.read.schema(f"{schema}, part int").option("basePath", path).parquet(*(f"{path}/part={p}" for p in parts))
+
+
 def write_version(df: DataFrame, path: str, version: int) -> None:
     """Write and commit ``version``; ``df`` may read earlier versions of the table
     but not this one."""
     df.write.mode("overwrite").parquet(f"{path}/v={version}")
     spark = df.sparkSession
+    commit(spark, path, version)
     jvm, fs = _fs(spark, path)
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{path}/_commits/{version}"), True)
-    out.close()
     mine = _WRITTEN.setdefault(path, set())
     mine.add(version)
     for old in sorted(v for v in mine if v < version)[:-1]:

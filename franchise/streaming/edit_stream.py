@@ -1,15 +1,20 @@
 """Keeping activity, cohort and daily sizes current from the edit stream.
 
-The edit log arrives as files; Structured Streaming reads them in order.  A
-stateful ``dropDuplicates("rev_id")`` drops repeated deliveries across batches
--- with no watermark, because late and imported edits carry old timestamps yet
-must still count.  A stateful aggregation keeps totals per actor (and slot),
-so that even the busiest actor reaches later steps as few rows.  Every
-micro-batch hands the changed rows to ``foreachBatch``, which merges them into
-a versioned table (see :mod:`franchise.sources.versioned`); actors are resolved
-to accounts when that table is read.  The query's
-checkpoint records progress and state, so a stopped query resumes without
-double counting and a replayed batch rewrites the same version.
+The state of a job doesn't depend on the instant it runs at, so each day's run
+only adds the new edits and applies its own cutoffs when it reads:
+
+* ``ids``: the edits applied so far, as bits (:mod:`franchise.functions.id_sets`).
+  They drop repeated deliveries across batches, however late; there is no
+  watermark, because late and imported edits carry old timestamps yet must count.
+* ``slots``: edits per actor and half-day slot (:mod:`franchise.operators.timeline`),
+  cut where any run's cutoffs can fall.
+* ``sizes``: the cohort size of each day asked for so far.  A batch changes them by
+  the accounts it touches: their old periods are taken back, the new ones added.
+
+``ids`` and ``slots`` grow by one part a batch and are never rewritten.  The batch
+number names the part, so a batch replayed after a failure replaces its own, and
+the stream's checkpoint records which files are consumed.  Whether a page counts
+is settled when its edit arrives; accounts, actors and groups are read anew.
 """
 
 from __future__ import annotations
@@ -19,21 +24,22 @@ from datetime import datetime, time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from franchise.functions.id_sets import ID_SET_SCHEMA, contains, id_set, word_of
 from franchise.functions.timestamps import recent_cutoff, ts_literal
 from franchise.operators import timeline as tl
-from franchise.operators.activity import activity_aggregates, attribute_to_accounts, combine_aggregates, counted_page_ids
-from franchise.operators.eligibility import COHORT_COLUMNS, eligible_from_activity
+from franchise.operators.activity import activity_aggregates, actor_accounts, attribute_to_accounts, combine_aggregates
+from franchise.operators.activity import counted_page_ids, flag_counted
+from franchise.operators.eligibility import COHORT_COLUMNS, eligible_from_activity, qualified_accounts
 from franchise.rules import Rules
-from franchise.session import broadcast_if_small, reliable_checkpoint
+from franchise.session import reliable_checkpoint
 from franchise.sources import versioned
 from franchise.sources.tables import REVISION_SCHEMA, WikiTables, parsed_revisions
 
-ACTIVITY_SCHEMA = (
-    "user_id bigint, edits bigint, main_edits bigint, main_recent bigint, "
-    "first_edit timestamp_ntz, last_edit timestamp_ntz"
-)
-ACTOR_SCHEMA = ACTIVITY_SCHEMA.replace("user_id", "rev_actor")
-SLOT_SCHEMA = "rev_actor bigint, slot bigint, main bigint"
+SLOT_SCHEMA = ("rev_actor bigint, slot bigint, edits bigint, main_edits bigint, "
+               "first_edit timestamp_ntz, last_edit timestamp_ntz")
+SIZE_SCHEMA = "as_of_date date, cnt bigint, basis bigint"
+# Versions of the sizes are numbered by batch, with room for days added in between.
+DAYS_ADDED = 1 << 20
 
 
 def revision_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
@@ -45,140 +51,157 @@ def revision_stream(spark: SparkSession, path: str, files_per_trigger: int | Non
     return (spark.readStream.schema(REVISION_SCHEMA).option("pathGlobFilter", "*.parquet").option(*limit).parquet(path))
 
 
-def _flagged(edits: DataFrame, tables: WikiTables, rules: Rules) -> DataFrame:
-    """``rev_actor, ts, counted`` of distinct edits."""
-    pages = broadcast_if_small(counted_page_ids(tables.page, rules.namespaces))
-    return edits.join(pages, edits.rev_page == pages.counted_page_id, "left").select(
-        "rev_actor", "ts", F.col("counted_page_id").isNotNull().alias("counted"))
-
-
-def _distinct(revision: DataFrame) -> DataFrame:
-    """Parsed edits without repeats; for a stream, the ids seen live in the
-    query checkpoint."""
-    return parsed_revisions(revision).select("rev_id", "rev_page", "rev_actor", "ts").dropDuplicates(["rev_id"])
-
-
-def _run(query_df: DataFrame, merge, checkpoint: str, query_name: str) -> None:
-    q = (query_df.writeStream.outputMode("update").foreachBatch(merge)
-         .option("checkpointLocation", checkpoint).queryName(query_name)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-
-
-def _replace_rows(spark: SparkSession, table: str, schema: str, changed: DataFrame, keys: list[str],
-                  batch_id: int) -> DataFrame:
-    """New version ``batch_id`` of ``table``: the previous version with the
-    changed rows replaced.  Returns the new version."""
-    previous = [v for v in versioned.committed_versions(spark, table) if v < batch_id]
-    base = versioned.read_version(spark, table, previous[-1]) if previous else spark.createDataFrame([], schema)
-    # A single read of ``changed``, which would otherwise be computed twice.
-    old, new = (df.select(*keys, F.struct(*base.columns).alias(name)) for df, name in ((base, "old"), (changed, "new")))
-    merged = old.join(new, keys, "full_outer").select(F.coalesce("new", "old").alias("row")).select("row.*")
-    versioned.write_version(merged, table, batch_id)
-    return versioned.read_version(spark, table, batch_id)
+def with_counted(edits: DataFrame, tables: WikiTables, rules: Rules) -> DataFrame:
+    """Add ``counted``: whether an edit lies on an existing page of a counted namespace."""
+    flagged = flag_counted(edits, tables.page, rules.namespaces)
+    if flagged is not None:
+        return flagged
+    pages = counted_page_ids(tables.page, rules.namespaces)
+    joined = edits.join(pages, edits.rev_page == pages.counted_page_id, "left")
+    return joined.withColumn("counted", F.col("counted_page_id").isNotNull()).drop("counted_page_id")
+
+
+def _settle_run_time(spark: SparkSession, state: str, run_time: time) -> None:
+    """A state is cut at one time of day; refuse to read or extend it at another."""
+    number = run_time.hour * 10_000 + run_time.minute * 100 + run_time.second
+    known = versioned.committed_versions(spark, f"{state}/run_time")
+    if known not in ([], [number]):
+        raise ValueError(f"the state in {state} belongs to runs at {known[0]:06d}, not {number:06d}")
+    if not known:
+        versioned.commit(spark, f"{state}/run_time", number)
+
+
+def apply_edits(batch: DataFrame, batch_id: int, tables: WikiTables, rules: Rules, run_time: time, state: str) -> DataFrame:
+    """Add the edits of a batch that no earlier batch held to the state, and return
+    what they add to ``slots``."""
+    spark = batch.sparkSession
+    edits = parsed_revisions(batch).select("rev_id", "rev_page", "rev_actor", "ts").dropDuplicates(["rev_id"])
+    seen = versioned.read_parts(spark, f"{state}/ids", ID_SET_SCHEMA, before=batch_id)
+    # The parts are sorted, so only their files around the batch's ids are read.
+    low, high = batch.agg(F.min(word_of("rev_id")), F.max(word_of("rev_id"))).first()
+    seen = seen.where(F.col("word").between(low, high)).groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    new = edits.withColumn("word", word_of("rev_id")).join(seen, "word", "left").where(~contains("bits", "rev_id"))
+    new = reliable_checkpoint(new.drop("word", "bits"))
+    versioned.add_part(id_set(new, "rev_id").repartitionByRange("word").sortWithinPartitions("word"), f"{state}/ids", batch_id)
+    slots = with_counted(new, tables, rules).groupBy("rev_actor", tl.slot_id(F.col("ts"), run_time).alias("slot")).agg(
+        *activity_aggregates(None)).drop("main_recent")
+    versioned.add_part(slots.repartitionByRange("rev_actor").sortWithinPartitions("rev_actor"), f"{state}/slots", batch_id)
+    return spark.read.parquet(f"{state}/slots/part={batch_id}")
+
+
+def _consume(stream: DataFrame, apply, checkpoint: str, name: str) -> None:
+    query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).queryName(name)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def activity_at(spark: SparkSession, tables: WikiTables, rules: Rules, as_of: datetime, state: str) -> DataFrame:
+    """The activity of every account at ``as_of``, from the stored slots."""
+    _settle_run_time(spark, state, as_of.time())
+    slots = versioned.read_parts(spark, f"{state}/slots", SLOT_SCHEMA)
+    recent = F.col("slot") > tl.slot_id(recent_cutoff(ts_literal(as_of), rules), as_of.time())
+    per_actor = slots.withColumn("main_recent", F.when(recent, F.col("main_edits")).otherwise(0)).groupBy("rev_actor").agg(
+        *combine_aggregates())
+    activity = attribute_to_accounts(per_actor, tables, combine_aggregates())
+    return activity.join(tables.account.select("user_id"), "user_id", "left_semi")
 
 
 def stream_account_activity(spark: SparkSession, stream: DataFrame, tables: WikiTables, rules: Rules,
                             as_of: datetime, table: str, checkpoint: str) -> DataFrame:
-    """Consume the stream and keep in ``table`` the activity at ``as_of`` of every
-    actor; returns the per-account summary of everything consumed."""
-    recent_after = recent_cutoff(ts_literal(as_of), rules)
-    activity = _flagged(_distinct(stream), tables, rules).groupBy("rev_actor").agg(*activity_aggregates(recent_after))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        _replace_rows(batch.sparkSession, table, ACTOR_SCHEMA, batch, ["rev_actor"], batch_id)
-
-    _run(activity, merge, checkpoint, "account_activity")
-    return _of_accounts(versioned.read_latest(spark, table, ACTOR_SCHEMA), tables)
+    """Consume the stream into the state in ``table``; returns the per-account
+    summary at ``as_of`` of everything consumed so far."""
+    _settle_run_time(spark, table, as_of.time())
 
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_edits(batch, batch_id, tables, rules, as_of.time(), table)
 
-def _of_accounts(per_actor: DataFrame, tables: WikiTables) -> DataFrame:
-    activity = attribute_to_accounts(per_actor, tables, combine_aggregates())
-    return activity.join(tables.account.select("user_id"), "user_id", "left_semi")
+    _consume(stream, apply, checkpoint, "account_activity")
+    return activity_at(spark, tables, rules, as_of, table)
 
 
 def stream_eligibility(spark: SparkSession, stream: DataFrame, tables: WikiTables, rules: Rules,
                        as_of: datetime, table: str, checkpoint: str) -> DataFrame:
-    """The cohort at ``as_of`` over everything consumed, from the activity
-    table the stream maintains."""
+    """The cohort at ``as_of`` over everything consumed, from the state that the
+    stream maintains."""
     activity = stream_account_activity(spark, stream, tables, rules, as_of, table, checkpoint)
     return eligible_from_activity(activity, tables, rules, as_of).select(*COHORT_COLUMNS)
 
 
-def stream_cohort_size(spark: SparkSession, stream: DataFrame, tables: WikiTables, rules: Rules,
-                       instants: DataFrame, run_time: time, table: str, checkpoint: str) -> DataFrame:
-    """Daily cohort sizes at ``instants`` over everything consumed.  The stream
-    maintains slot counts per actor; each batch recomputes the sizes from
-    them, so days whose late edits arrive later are updated."""
-    instants = reliable_checkpoint(instants)
-    classes, lo, hi, n = tl.slot_classes(instants, rules, run_time)
-    classes = reliable_checkpoint(classes)
-    slot = F.greatest(tl.slot_id(F.col("ts"), run_time), F.lit(lo)).alias("slot")
-    slotted = _flagged(_distinct(stream), tables, rules).select("rev_actor", slot, "counted").where(F.col("slot") <= hi)
-    counts = slotted.groupBy("rev_actor", "slot").agg(F.count_if("counted").alias("main"))
+def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTables, rules: Rules,
+                         as_of: datetime, table: str, batch_id: int) -> DataFrame:
+    """Merge a batch of edit rows into the state in ``table``; returns the
+    per-account summary at ``as_of``.
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        slots = _replace_rows(batch.sparkSession, table + "/slots", SLOT_SCHEMA, batch, ["rev_actor", "slot"], batch_id)
-        intervals = tl.intervals_from_slots(tl.slots_of_accounts(slots, tables), tables, rules, classes, n)
-        sizes = tl.size_series_from_intervals(intervals, instants)
-        versioned.write_version(sizes, table + "/sizes", batch_id)
+    Batches are applied in order: an id up to the latest committed one changes
+    nothing, and a batch that stopped halfway is done again.
+    """
+    _settle_run_time(spark, table, as_of.time())
+    latest = versioned.latest_version(spark, f"{table}/slots")
+    if latest is None or batch_id > latest:
+        apply_edits(batch, batch_id, tables, rules, as_of.time(), table)
+    return activity_at(spark, tables, rules, as_of, table)
 
-    _run(counts, merge, checkpoint, "cohort_size")
-    latest = versioned.latest_version(spark, table + "/sizes")
-    if latest is None:
-        return tl.size_series_from_intervals(spark.createDataFrame([], "user_id bigint, start long, end long"), instants)
-    return versioned.read_version(spark, table + "/sizes", latest)
 
+def _basis(tables: WikiTables, rules: Rules) -> int:
+    """A checksum of all that sizes depend on besides edits."""
+    owners = actor_accounts(tables.actor).join(qualified_accounts(tables, rules), "user_id")
+    return owners.agg(F.coalesce(F.bit_xor(F.xxhash64(F.lit(repr(rules)), "user_id", "actor_id")), F.lit(0))).first()[0]
 
-def _write_ledger(ids: DataFrame, table: str, batch_id: int) -> None:
-    """Record the ids of a batch as applied, in ascending order."""
-    ordered = ids.repartitionByRange("rev_id").sortWithinPartitions("rev_id")
-    ordered.write.mode("overwrite").parquet(f"{table}/applied/batch={batch_id}")
 
+def _sizes(slots: DataFrame, tables: WikiTables, rules: Rules, days: DataFrame, run_time: time) -> DataFrame:
+    """``as_of_date, cnt`` at the runs of ``days``, from rows of the slot table."""
+    instants = reliable_checkpoint(tl.instants_for_dates(days, run_time))
+    classes, lo, hi, n = tl.slot_classes(instants, rules, run_time)
+    per_user = tl.slots_of_accounts(slots.select("rev_actor", F.greatest("slot", F.lit(lo)).alias("slot"),
+                                                 F.col("main_edits").alias("main")).where(F.col("slot") <= hi), tables)
+    return tl.size_series_from_intervals(tl.intervals_from_slots(per_user, tables, rules, classes, n), instants).drop("series")
 
-def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTables, rules: Rules,
-                         as_of: datetime, table: str, batch_id: int) -> DataFrame:
-    """Merge a batch of edit rows into the stored activity table.
 
-    Edits already applied (recorded per batch in ``<table>/applied``) and
-    repeats within the batch are dropped; the rest are summed into the
-    accounts they belong to, inserting new accounts.  Batches are applied in
-    order, so an id up to the latest committed one changes nothing; an
-    uncommitted one is redone from the version before it.
+def _changed_sizes(known: DataFrame, added: DataFrame, before: DataFrame, tables: WikiTables, rules: Rules,
+                   run_time: time) -> DataFrame:
+    """The known sizes after a batch: the accounts it touches are counted anew."""
+    actors = actor_accounts(tables.actor)
+    users = added.select(F.col("rev_actor").alias("actor_id")).join(actors, "actor_id").select("user_id").distinct()
+    touched = reliable_checkpoint(actors.join(users, "user_id", "left_semi").select(F.col("actor_id").alias("rev_actor")))
+    old = reliable_checkpoint(before.join(touched, "rev_actor", "left_semi").drop("part"))
+    days = known.select("as_of_date")
+    moves = _sizes(old.unionByName(added), tables, rules, days, run_time).unionByName(
+        _sizes(old, tables, rules, days, run_time).withColumn("cnt", -F.col("cnt")))
+    change = moves.groupBy("as_of_date").agg(F.sum("cnt").alias("change"))
+    return known.join(change, "as_of_date").select("as_of_date", (F.col("cnt") + F.col("change")).alias("cnt"), "basis")
+
+
+def stream_cohort_size(spark: SparkSession, stream: DataFrame, tables: WikiTables, rules: Rules,
+                       instants: DataFrame, run_time: time, table: str, checkpoint: str) -> DataFrame:
+    """Daily cohort sizes at ``instants`` over everything consumed so far.
+
+    Sizes once computed are kept in ``table`` and corrected by later batches.  Days
+    asked for the first time are computed from the stored slots, as are all days
+    when counters, groups or actors have changed since.
     """
-    latest = versioned.latest_version(spark, table)
-    if latest is not None and batch_id <= latest:
-        return versioned.read_version(spark, table, latest)
-    earlier = [v for v in versioned.committed_versions(spark, table) if v < batch_id]
-    edits = _distinct(batch)
-    if earlier:
-        # Batches are applied in order, so every earlier ledger partition is committed.
-        # The ledger is sorted, so only its files around the batch's ids are read.
-        low, high = batch.agg(F.min("rev_id"), F.max("rev_id")).first()
-        done = spark.read.parquet(f"{table}/applied").where(
-            (F.col("batch") < batch_id) & F.col("rev_id").between(low, high)).select("rev_id")
-        edits = edits.join(done, "rev_id", "left_anti")
-    edits = reliable_checkpoint(edits)
-    _write_ledger(edits.select("rev_id"), table, batch_id)
-    recent_after = recent_cutoff(ts_literal(as_of), rules)
-    per_actor = _flagged(edits, tables, rules).groupBy("rev_actor").agg(*activity_aggregates(recent_after))
-    delta = _of_accounts(per_actor, tables)
-    base = versioned.read_version(spark, table, earlier[-1]) if earlier else spark.createDataFrame([], ACTIVITY_SCHEMA)
-    d = delta.select(*(F.col(c).alias(f"d_{c}") for c in delta.columns))
-    joined = base.join(d, base.user_id == d.d_user_id, "full_outer")
-    merged = joined.select(
-        F.coalesce("user_id", "d_user_id").alias("user_id"),
-        *((F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(f"d_{c}"), F.lit(0))).alias(c)
-          for c in ("edits", "main_edits", "main_recent")),
-        F.least("first_edit", "d_first_edit").alias("first_edit"),
-        F.greatest("last_edit", "d_last_edit").alias("last_edit"),
-    )
-    versioned.write_version(merged, table, batch_id)
-    return versioned.read_version(spark, table, batch_id)
-
-
-def seed_activity_table(spark: SparkSession, summary: DataFrame, applied_ids: DataFrame, table: str) -> None:
-    """Store an existing activity summary as version 0, with the ids of the
-    edits it covers as applied."""
-    _write_ledger(applied_ids.select("rev_id").distinct(), table, 0)
-    versioned.write_version(summary.select(*[c.split()[0] for c in ACTIVITY_SCHEMA.split(", ")]), table, 0)
+    _settle_run_time(spark, table, run_time)
+    basis = _basis(tables, rules)
+    folder = f"{table}/sizes"
+
+    def latest(before: int | None = None) -> DataFrame:
+        numbers = [v for v in versioned.committed_versions(spark, folder) if before is None or v < before]
+        sizes = versioned.read_version(spark, folder, numbers[-1]) if numbers else spark.createDataFrame([], SIZE_SCHEMA)
+        return sizes.where(F.col("basis") == basis)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        added = apply_edits(batch, batch_id, tables, rules, run_time, table)
+        known = latest(batch_id * DAYS_ADDED)
+        if not known.isEmpty():
+            before = versioned.read_parts(spark, f"{table}/slots", SLOT_SCHEMA, before=batch_id)
+            known = _changed_sizes(known, added, before, tables, rules, run_time)
+        versioned.write_version(known, folder, batch_id * DAYS_ADDED)
+
+    _consume(stream, apply, checkpoint, "cohort_size")
+    days = instants.select("as_of_date")
+    new = reliable_checkpoint(days.join(latest(), "as_of_date", "left_anti"))
+    if not new.isEmpty():
+        slots = versioned.read_parts(spark, f"{table}/slots", SLOT_SCHEMA)
+        sizes = latest().unionByName(_sizes(slots, tables, rules, new, run_time).withColumn("basis", F.lit(basis)))
+        number = versioned.latest_version(spark, folder)
+        versioned.write_version(sizes, folder, 0 if number is None else number + 1)
+    return days.join(latest(), "as_of_date").select("as_of_date", "cnt", F.lit("grtv").alias("series"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from franchise.operators.profile import QUARTILES, count_quartiles
 from franchise.plans import daily, jobs
-from franchise.sources import history, versioned
+from franchise.sources import history
 from franchise.sources.tables import WikiTables, read_table
 from franchise.streaming import edit_stream as es
 from franchise.rules import DEFAULT_RULES
@@ -28,11 +28,13 @@ def test_streams_read_a_log_of_several_part_files(spark, data_root, tmp_path):
     assert rows(jobs.streaming_eligibility(spark, str(tmp_path))) == rows(jobs.eligible_accounts(spark, str(small)))
 
 
-def test_a_replayed_stream_batch_keeps_the_table(spark, tmp_path):
-    table, schema = str(tmp_path / "t"), "user_id long, slot long, main long"
-    for batch_id, values in ((0, [(1, 0, 10), (2, 0, 20)]), (1, [(2, 0, 21)]), (1, [(2, 0, 21)])):
-        es._replace_rows(spark, table, schema, spark.createDataFrame(values, schema), ["user_id", "slot"], batch_id)
-    assert rows(versioned.read_latest(spark, table, schema)) == [(1, 0, 10), (2, 0, 21)]
+def test_a_replayed_stream_batch_keeps_the_state(spark, data_root, tmp_path):
+    """A batch may run again after it was stored, if the stream stopped before noting it."""
+    small = str(data_root / "sf0.001")
+    tables, log = WikiTables.read(spark, small), read_table(spark, small, "revision")
+    for batch_id in (0, 1, 1):
+        es.apply_edits(log.where(F.col("rev_id") % 2 == batch_id), batch_id, tables, DEFAULT_RULES, jobs.AS_OF.time(), str(tmp_path))
+    assert rows(es.activity_at(spark, tables, DEFAULT_RULES, jobs.AS_OF, str(tmp_path))) == rows(jobs.account_activity(spark, small))
 
 
 def test_merging_an_older_batch_again_changes_nothing(spark, data_root, tmp_path):

@@ -1,10 +1,15 @@
 import os
 import tempfile
+from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from franchise.operators import timeline as tl
 from franchise.operators.activity import account_activity
+from franchise.operators.eligibility import eligible_accounts
 from franchise.plans.jobs import AS_OF
 from franchise.rules import DEFAULT_RULES
 from franchise.sources.tables import WikiTables, read_table
@@ -47,10 +52,6 @@ def test_stream_in_batches_with_restart_equals_batch(spark):
 def test_stream_of_daily_sizes_with_late_edits_equals_batch(spark):
     """Late edits (old timestamps) arrive in the second file and must update
     the sizes of days already reported."""
-    from datetime import date
-
-    from franchise.operators import timeline as tl
-
     tables = WikiTables.read(spark, SMALL)
     revision = read_table(spark, SMALL, "revision")
     late = F.col("rev_timestamp") < "20260601000000"
@@ -67,23 +68,69 @@ def test_stream_of_daily_sizes_with_late_edits_equals_batch(spark):
     assert rows(got) == rows(want)
 
 
-def test_merges_in_three_batches_equal_batch_and_keep_the_last_two_versions(spark):
-    from franchise.sources import versioned
-
+def test_merges_in_three_batches_equal_batch(spark, tmp_path):
     tables = WikiTables.read(spark, SMALL)
     revision = read_table(spark, SMALL, "revision").select("*", "_metadata.row_index")
     n = revision.count()
     cols = [c for c in revision.columns if c != "row_index"]
     thirds = [revision.where((F.col("row_index") >= k * n // 3) & (F.col("row_index") < (k + 1) * n // 3)).select(*cols)
               for k in range(3)]
-    table = tempfile.mkdtemp(prefix="run-") + "/activity"
-    empty = spark.createDataFrame([], es.ACTIVITY_SCHEMA)
-    es.seed_activity_table(spark, empty, spark.createDataFrame([], "rev_id bigint"), table)
+    table = str(tmp_path)
     for k, part in enumerate(thirds, start=1):
         # The second third repeats edits of the first.
         batch = part.unionByName(thirds[0].limit(40)) if k == 2 else part
         got = es.merge_activity_batch(spark, batch, tables, DEFAULT_RULES, AS_OF, table, k)
     assert rows(got) == rows(account_activity(tables, DEFAULT_RULES, AS_OF))
-    assert versioned.committed_versions(spark, table) == [2, 3]
     again = es.merge_activity_batch(spark, thirds[2], tables, DEFAULT_RULES, AS_OF, table, 3)
     assert rows(again) == rows(got)
+
+
+def deliver(spark, log, folder, work, number):
+    """Put a part of the log into the stream's folder as one file."""
+    log.coalesce(1).write.parquet(f"{work}/delivery-{number}")
+    next(Path(f"{work}/delivery-{number}").glob("part-*.parquet")).rename(f"{folder}/revision-{number}.parquet")
+
+
+@pytest.fixture
+def deliveries(spark, tmp_path):
+    """A log in two files: the second holds the edits of the last months, late and
+    repeated ones."""
+    log = read_table(spark, SMALL, "revision")
+    later = (F.col("rev_timestamp") > "20260601054200") | (F.col("rev_id") % 10 == 0)
+    (tmp_path / "log").mkdir()
+    parts = [log.where(~later), log.where(later | (F.col("rev_id") % 7 == 0))]
+    return parts, lambda i: deliver(spark, parts[i], tmp_path / "log", tmp_path, i), str(tmp_path)
+
+
+def test_a_later_run_applies_its_own_cutoffs(spark, deliveries):
+    parts, arrive, work = deliveries
+    tables = WikiTables.read(spark, SMALL)
+    for i, as_of in enumerate([datetime(2026, 6, 1, 5, 42), AS_OF]):
+        arrive(i)
+        stream = es.revision_stream(spark, f"{work}/log")
+        cohort = es.stream_eligibility(spark, stream, tables, DEFAULT_RULES, as_of, f"{work}/state", f"{work}/checkpoint")
+        merged = es.merge_activity_batch(spark, parts[i], tables, DEFAULT_RULES, as_of, f"{work}/merged", i)
+        arrived = tables.with_revision(parts[0] if i == 0 else parts[0].unionByName(parts[1]))
+        assert rows(cohort) == rows(eligible_accounts(arrived, DEFAULT_RULES, as_of))
+        assert rows(merged) == rows(account_activity(arrived, DEFAULT_RULES, as_of))
+    assert rows(es.activity_at(spark, tables, DEFAULT_RULES, AS_OF, f"{work}/state")) == rows(merged)
+    with pytest.raises(ValueError, match="belongs to runs at 054200"):
+        es.activity_at(spark, tables, DEFAULT_RULES, AS_OF.replace(hour=6), f"{work}/state")
+
+
+def test_a_later_run_adds_days_and_corrects_old_ones(spark, deliveries):
+    parts, arrive, work = deliveries
+    tables = WikiTables.read(spark, SMALL)
+    run = AS_OF.time()
+    for i, last in enumerate([date(2026, 8, 1), date(2026, 12, 1)]):
+        arrive(i)
+        days = tl.daily_instants(spark, date(2026, 3, 1), last, run)
+        sizes = es.stream_cohort_size(spark, es.revision_stream(spark, f"{work}/log"), tables, DEFAULT_RULES, days, run,
+                                      f"{work}/state", f"{work}/checkpoint")
+        arrived = tables.with_revision(parts[0] if i == 0 else parts[0].unionByName(parts[1]))
+        assert rows(sizes) == rows(tl.cohort_size_series(arrived, DEFAULT_RULES, days, run))
+    # Fewer accounts qualify now, so sizes already stored must not be reused.
+    fewer = replace(tables, account=tables.account.where("user_id % 3 != 0"))
+    sizes = es.stream_cohort_size(spark, es.revision_stream(spark, f"{work}/log"), fewer, DEFAULT_RULES, days, run,
+                                  f"{work}/state", f"{work}/checkpoint")
+    assert rows(sizes) == rows(tl.cohort_size_series(fewer, DEFAULT_RULES, days, run))
