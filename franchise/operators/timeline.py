@@ -32,12 +32,15 @@ the log, however active the account.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, time
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from franchise.functions.timestamps import after_run, parse_optional_ts14, recent_cutoff, tenure_cutoff
+from franchise.functions.timestamps import after_run, parse_optional_ts14, parse_ts14, recent_cutoff, tenure_cutoff
 from franchise.operators.activity import actor_accounts, actor_totals
 from franchise.operators.eligibility import qualified_accounts
 from franchise.rules import CALENDAR, Rules
@@ -114,9 +117,19 @@ def slot_classes(instants: DataFrame, rules: Rules, run_time: time) -> tuple[Dat
     return classes, lo, hi, n
 
 
+def _known_since(classed: DataFrame, classes: DataFrame) -> DataFrame:
+    """Let rows that became known in the slot ``arrived`` count from then on only."""
+    since = classes.select(F.col("slot").alias("arrived"), F.col("enter").alias("since"))
+    known = classed.join(broadcast_if_small(since), "arrived")
+    return known.withColumns({"enter": F.greatest("enter", "since"), "leave": F.greatest("leave", "enter", "since"),
+                              "tenure": F.greatest("tenure", "since")})
+
+
 def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules, classes: DataFrame, n: int) -> DataFrame:
     """Eligible index intervals ``user_id, start, end`` from per-account slot
-    counts (rows may repeat a slot; they are summed).
+    counts (rows may repeat a slot; they are summed), with the lifetime and
+    recent edits ``life, recent``, which are the same all through an interval.
+    With a column ``arrived``, a slot too, rows count at no earlier instant.
 
     One exchange on ``user_id`` serves the event sums and the per-account
     window alike.  An account has at most a few rows per slot of the bounded
@@ -124,6 +137,8 @@ def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules,
     """
     qualified = qualified_accounts(tables, rules)
     classed = per_user.repartition("user_id").join(qualified, "user_id").join(broadcast_if_small(classes), "slot")
+    if "arrived" in per_user.columns:
+        classed = _known_since(classed, classes)
     zero = F.lit(0).cast("long")
     events = classed.select("user_id", F.explode(F.array(
         F.struct(F.col("enter").alias("idx"), F.col("main").alias("d_life"), F.col("main").alias("d_recent"),
@@ -150,7 +165,7 @@ def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules,
     ).select(
         "user_id",
         F.greatest(F.col("idx"), F.col("tenure_from")).alias("start"),
-        F.least(F.col("next_idx"), F.lit(n)).alias("end"),
+        F.least(F.col("next_idx"), F.lit(n)).alias("end"), "life", "recent",
     ).where(F.col("start") < F.col("end"))
 
 
@@ -179,11 +194,11 @@ def eligibility_intervals(tables: WikiTables, rules: Rules, instants: DataFrame,
     return intervals_from_slots(per_user.where(F.col("slot") <= hi), tables, rules, classes, n), n
 
 
-def slots_of_accounts(per_actor: DataFrame, tables: WikiTables) -> DataFrame:
-    """``user_id, slot, main`` from counts per actor and slot.  An account with
-    two actors can have two rows for a slot."""
+def slots_of_accounts(per_actor: DataFrame, tables: WikiTables, more: list[str] = []) -> DataFrame:
+    """``user_id, slot, main`` and the columns ``more`` from counts per actor and
+    slot.  An account with two actors can have two rows for a slot."""
     owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
-    return owned.select("user_id", "slot", "main")
+    return owned.select("user_id", "slot", "main", *more)
 
 
 def size_series_from_intervals(intervals: DataFrame, instants: DataFrame, series: str = "grtv") -> DataFrame:
@@ -291,6 +306,47 @@ def cohort_size_by_terms(tables: WikiTables, terms: DataFrame, rules: Rules, ins
     """
     intervals, n = eligibility_intervals(tables, rules.with_(excluded_groups=()), instants, run_time)
     classes, lo, _, _ = slot_classes(instants, rules, run_time)
+    marks = _meeting(intervals).unionByName(_memberships(terms, rules, classes, lo, n, run_time), allowMissingColumns=True)
+    return _sizes_by_state(marks, instants, n, ["member"], {"cnt": {"member": False}, "excluded": {"member": True}})
+
+
+def cohort_size_restated(tables: WikiTables, terms: DataFrame, counters: DataFrame, rules: Rules, instants: DataFrame,
+                         run_time: time = RUN_TIME) -> DataFrame:
+    """``as_of_date, cnt, low_counter``: cohort size at each instant with the group
+    memberships and edit counters of that instant, and how many accounts failed the
+    counter rule alone.
+
+    ``counters`` is the log of counter writes as ``cl_id, cl_user, cl_time,
+    cl_editcount``: a value holds until the account's next write, of several in one
+    second the one with the highest id counts, and null or no value fails the rule.
+    """
+    passing = replace(tables, account=tables.account.withColumn("user_editcount", F.lit(rules.min_total).cast("long")))
+    intervals, n = eligibility_intervals(passing, rules.with_(excluded_groups=()), instants, run_time)
+    classes, lo, _, _ = slot_classes(instants, rules, run_time)
+    at = parse_ts14("cl_time", "cl_time")
+    writes = counters.select(F.col("cl_user").alias("user_id"), F.greatest(slot_id(at, run_time), F.lit(lo)).alias("slot"),
+                             F.struct(at.alias("at"), "cl_id").alias("order"),
+                             F.coalesce(F.col("cl_editcount") >= rules.min_total, F.lit(False)).cast("int").alias("high"))
+    # The last write before each instant; later ones than all instants have no class.
+    values = writes.join(broadcast_if_small(classes.select("slot", F.col("enter").alias("idx"))), "slot").groupBy("user_id", "idx").agg(
+        F.max_by("high", "order").alias("high"))
+    before = F.lag("high", 1, 0).over(Window.partitionBy("user_id").orderBy("idx"))
+    turns = values.withColumn("high", F.col("high") - before).where("high != 0")
+    marks = _meeting(intervals).unionByName(_memberships(terms, rules, classes, lo, n, run_time), allowMissingColumns=True)
+    return _sizes_by_state(marks.unionByName(turns, allowMissingColumns=True), instants, n, ["member", "high"], {
+        "cnt": {"member": False, "high": True}, "low_counter": {"member": False, "high": False}})
+
+
+def _meeting(intervals: DataFrame) -> DataFrame:
+    """``user_id, idx, meets``: +1 where an interval starts, -1 where it ends."""
+    return intervals.select("user_id", F.explode(F.array(
+        F.struct(F.col("start").alias("idx"), F.lit(1).alias("meets")), F.struct(F.col("end").alias("idx"), F.lit(-1).alias("meets")),
+    )).alias("m")).select("user_id", "m.*")
+
+
+def _memberships(terms: DataFrame, rules: Rules, classes: DataFrame, lo: int, n: int, run_time: time) -> DataFrame:
+    """``user_id, idx, member``: +1 where a term of an excluded group starts, -1
+    where it ends."""
     start, end = (parse_optional_ts14(c, c) for c in ("gt_start", "gt_end"))
     held = terms.where(F.col("gt_group").isin(list(rules.excluded_groups))).select(
         F.col("gt_user").alias("user_id"), start.alias("s"), end.alias("e")).where("s is null or e is null or s < e")
@@ -300,22 +356,26 @@ def cohort_size_by_terms(tables: WikiTables, terms: DataFrame, rules: Rules, ins
     )).alias("m")).select("user_id", "m.*", F.greatest(slot_id(F.col("m.at"), run_time), F.lit(lo)).alias("slot"))
     # ``enter`` is the number of instants before the moment; after the last slot, all are.
     index = F.when(F.col("at").isNull(), F.col("open")).otherwise(F.coalesce("enter", F.lit(n))).cast("long")
-    member = ends.join(broadcast_if_small(classes.select("slot", "enter")), "slot", "left").select(
-        "user_id", index.alias("idx"), F.lit(0).alias("meets"), F.col("d").alias("member"))
-    meets = intervals.select("user_id", F.explode(F.array(
-        F.struct(F.col("start").alias("idx"), F.lit(1).alias("meets")), F.struct(F.col("end").alias("idx"), F.lit(-1).alias("meets")),
-    )).alias("m")).select("user_id", "m.*", F.lit(0).alias("member"))
+    return ends.join(broadcast_if_small(classes.select("slot", "enter")), "slot", "left").select(
+        "user_id", index.alias("idx"), F.col("d").alias("member"))
+
+
+def _sizes_by_state(marks: DataFrame, instants: DataFrame, n: int, states: list[str],
+                    counts: dict[str, dict[str, bool]]) -> DataFrame:
+    """``as_of_date`` and, for each of ``counts``, how many accounts meet the rules at
+    that instant while their ``states`` are as asked.  ``marks`` holds changes of
+    ``meets`` and of the states per account and index."""
     # At most one row per account and instant is left for the running sums.
-    marks = meets.unionByName(member).groupBy("user_id", "idx").agg(F.sum("meets").alias("meets"), F.sum("member").alias("member"))
+    columns = ["meets", *states]
+    changes = marks.groupBy("user_id", "idx").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns))
     by_user = Window.partitionBy("user_id").orderBy("idx")
-    state = marks.select(
-        "idx", F.lead("idx", 1, n).over(by_user).alias("next_idx"),
-        F.sum("meets").over(by_user).alias("meets"), F.sum("member").over(by_user).alias("member")).where("meets > 0")
-    moves = state.select("member", F.explode(F.array(
+    held = changes.select("idx", F.lead("idx", 1, n).over(by_user).alias("next_idx"),
+                          *((F.sum(c).over(by_user) > 0).alias(c) for c in columns)).where("meets")
+    moves = held.select(*states, F.explode(F.array(
         F.struct(F.col("idx"), F.lit(1).alias("d")), F.struct(F.col("next_idx").alias("idx"), F.lit(-1).alias("d")),
-    )).alias("m")).groupBy("m.idx").agg(
-        F.sum(F.when(F.col("member") > 0, 0).otherwise(F.col("m.d"))).alias("cnt"),
-        F.sum(F.when(F.col("member") > 0, F.col("m.d")).otherwise(0)).alias("excluded"))
+    )).alias("m")).groupBy("m.idx").agg(*(
+        F.sum(F.when(reduce(and_, (F.col(c) == v for c, v in asked.items())), F.col("m.d")).otherwise(0)).alias(name)
+        for name, asked in counts.items()))
     running = Window.orderBy("idx")
-    return instants.select("idx", "as_of_date").join(moves, "idx", "left").na.fill(0, ["cnt", "excluded"]).select(
-        "as_of_date", F.sum("cnt").over(running).alias("cnt"), F.sum("excluded").over(running).alias("excluded"))
+    return instants.select("idx", "as_of_date").join(moves, "idx", "left").na.fill(0, list(counts)).select(
+        "as_of_date", *(F.sum(c).over(running).alias(c) for c in counts))

@@ -9,7 +9,7 @@ every output as one run does.
 
 from __future__ import annotations
 
-from datetime import datetime, time
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,20 +26,25 @@ from franchise.sources import history as hist
 from franchise.sources import pages, snapshot
 from franchise.sources.tables import WikiTables
 
+DAY_FOLDER = "as_of_date="
 HISTORY_SCHEMA = "as_of_date date, cnt bigint, series string"
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    """Partition overwrites move whole days into place at commit, so an
-    existing folder holds only committed days."""
+def stored_days(spark: SparkSession, path: str) -> DataFrame:
+    """``as_of_date`` of the days in the history table, from the names of its
+    folders, so that no file is opened.  Partition overwrites move whole days into
+    place at commit, so a folder is a committed day."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    days = [(date.fromisoformat(name.removeprefix(DAY_FOLDER)),) for name in names if name.startswith(DAY_FOLDER)]
+    return spark.createDataFrame(days, "as_of_date date")
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history table, or an empty one when it does not exist yet."""
-    if not _table_exists(spark, path):
+    if stored_days(spark, path).isEmpty():
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("as_of_date", "cnt", "series")
 
@@ -63,9 +68,9 @@ def seed_history(spark: SparkSession, lines: DataFrame, path: str, quarantine: s
     classified = reliable_checkpoint(hist.classify_history_lines(lines))
     hist.history_rejects(classified).write.mode("overwrite").parquet(quarantine)
     points = hist.history_points(classified)
-    stored = read_history(spark, path).select("as_of_date")
-    missing = points.join(stored, "as_of_date", "left_anti")
-    write_history_days(missing, path)
+    missing = points.join(stored_days(spark, path), "as_of_date", "left_anti")
+    if not missing.isEmpty():
+        write_history_days(missing, path)
     return points
 
 
@@ -88,8 +93,7 @@ def backfill_history(spark: SparkSession, tables: WikiTables, rules: Rules, line
     """
     points = seed_history(spark, lines, path, quarantine)
     gaps = hist.history_gaps(points).select(F.col("gap_date").alias("as_of_date"))
-    stored = read_history(spark, path).select("as_of_date")
-    todo = reliable_checkpoint(gaps.join(stored, "as_of_date", "left_anti"))
+    todo = reliable_checkpoint(gaps.join(stored_days(spark, path), "as_of_date", "left_anti"))
     # The gap days are a list of calendar days, bounded by the series span.
     numbered = todo.select("as_of_date", F.row_number().over(Window.orderBy("as_of_date")).alias("k"))
     total = todo.count()

@@ -21,6 +21,7 @@ from franchise.operators import distributions as dist
 from franchise.operators import electoral_roll as voters
 from franchise.operators import profile as prof
 from franchise.operators import report as rep
+from franchise.operators import statistics_series as stats
 from franchise.operators import timeline as tl
 from franchise.plans import daily
 from franchise.rules import CALENDAR, DEFAULT_RULES, Rules
@@ -29,6 +30,7 @@ from franchise.sources import history as hist
 from franchise.sources import pages as pg
 from franchise.sources import snapshot
 from franchise.streaming import edit_stream as es
+from franchise.streaming import nightly as nights
 from franchise.sources.tables import WikiTables, read_table, typed_accounts as _typed_accounts
 from franchise.sources.tables import typed_revisions as _typed_revisions
 
@@ -43,6 +45,8 @@ PREVIOUS_AS_OF = datetime(2026, 11, 1, 5, 42)
 # The year of daily points, each at the run time of day.
 SERIES_FIRST_DAY = date(2025, 12, 1)
 SERIES_LAST_DAY = date(2026, 12, 1)
+# The first day of the published series.
+HISTORY_FIRST_DAY = date(2019, 3, 1)
 # Report year for registrations.
 REPORT_YEAR = 2005
 # A policy alternative: lower thresholds, longer windows, categories counted, flood accounts excluded.
@@ -97,6 +101,15 @@ def group_exclusion_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tl.cohort_size_by_terms(_tables(spark, data_dir), terms, DEFAULT_RULES, _series_instants(spark), AS_OF.time())
 
 
+def history_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole published series beside sizes with the counters and bots of each day."""
+    instants = tl.daily_instants(spark, HISTORY_FIRST_DAY, SERIES_LAST_DAY, AS_OF.time())
+    sizes = tl.cohort_size_restated(_tables(spark, data_dir), read_table(spark, data_dir, "group_terms"),
+                                    read_table(spark, data_dir, "counter_log"), DEFAULT_RULES, instants, AS_OF.time())
+    published = hist.parse_history(_lines(spark, data_dir)).select("as_of_date", F.col("cnt").alias("published"))
+    return sizes.join(published, "as_of_date", "left").select("as_of_date", "published", "cnt", "low_counter")
+
+
 def first_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return act.first_edits(_tables(spark, data_dir))
 
@@ -211,6 +224,11 @@ def statistics_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def statistics_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statistics table of every day of the year."""
+    return stats.statistics_series(_tables(spark, data_dir), DEFAULT_RULES, _series_instants(spark), AS_OF.time())
+
+
 def accounts_by_registration_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return dist.accounts_by_registration_year(_cohort(spark, data_dir))
 
@@ -328,6 +346,12 @@ def streaming_cohort_size(spark: SparkSession, data_dir: str) -> DataFrame:
                                  AS_OF.time(), table, checkpoint)
 
 
+def nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A year of nightly runs on the files that had arrived by then."""
+    return nights.nightly_runs(spark, _tables(spark, data_dir), read_table(spark, data_dir, "log_files"), DEFAULT_RULES,
+                               _series_instants(spark), AS_OF.time(), job_folder(spark, "nightly_runs", data_dir))
+
+
 def rule_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cutoffs behind every point of the published series."""
     days = hist.parse_history(_lines(spark, data_dir)).select("as_of_date")

@@ -66,6 +66,20 @@ GROUP_TERMS_SCHEMA = StructType([
     StructField("gt_end", StringType()),
 ])
 
+COUNTER_LOG_SCHEMA = StructType([
+    StructField("cl_id", LongType()),
+    StructField("cl_user", LongType()),
+    StructField("cl_time", StringType()),
+    StructField("cl_editcount", LongType()),
+])
+
+LOG_FILES_SCHEMA = StructType([
+    StructField("lf_id", LongType()),
+    StructField("lf_delivered", StringType()),
+    StructField("lf_first_rev", LongType()),
+    StructField("lf_last_rev", LongType()),
+])
+
 HISTORY_LINES_SCHEMA = StructType([
     StructField("line_no", LongType()),
     StructField("line", StringType()),
@@ -78,6 +92,8 @@ SCHEMAS = {
     "account": ACCOUNT_SCHEMA,
     "user_groups": USER_GROUPS_SCHEMA,
     "group_terms": GROUP_TERMS_SCHEMA,
+    "counter_log": COUNTER_LOG_SCHEMA,
+    "log_files": LOG_FILES_SCHEMA,
     "history_lines": HISTORY_LINES_SCHEMA,
 }
 

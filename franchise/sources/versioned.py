@@ -65,8 +65,8 @@ def read_parts(spark: SparkSession, path: str, schema: str, before: int | None =
     with the number as ``part``."""
     parts = [p for p in committed_versions(spark, path) if before is None or p < before]
     if not parts:
-        return spark.createDataFrame([], f"{schema}, part int")
-    return spark.read.schema(f"{schema}, part int").option("basePath", path).parquet(*(f"{path}/part={p}" for p in parts))
+        return spark.createDataFrame([], f"{schema}, part bigint")
+    return spark.read.schema(f"{schema}, part bigint").option("basePath", path).parquet(*(f"{path}/part={p}" for p in parts))
 
 
 def write_version(df: DataFrame, path: str, version: int) -> None:

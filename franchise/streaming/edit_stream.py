@@ -61,7 +61,7 @@ def with_counted(edits: DataFrame, tables: WikiTables, rules: Rules) -> DataFram
     return joined.withColumn("counted", F.col("counted_page_id").isNotNull()).drop("counted_page_id")
 
 
-def _settle_run_time(spark: SparkSession, state: str, run_time: time) -> None:
+def settle_run_time(spark: SparkSession, state: str, run_time: time) -> None:
     """A state is cut at one time of day; refuse to read or extend it at another."""
     number = run_time.hour * 10_000 + run_time.minute * 100 + run_time.second
     known = versioned.committed_versions(spark, f"{state}/run_time")
@@ -97,7 +97,7 @@ def _consume(stream: DataFrame, apply, checkpoint: str, name: str) -> None:
 
 def activity_at(spark: SparkSession, tables: WikiTables, rules: Rules, as_of: datetime, state: str) -> DataFrame:
     """The activity of every account at ``as_of``, from the stored slots."""
-    _settle_run_time(spark, state, as_of.time())
+    settle_run_time(spark, state, as_of.time())
     slots = versioned.read_parts(spark, f"{state}/slots", SLOT_SCHEMA)
     recent = F.col("slot") > tl.slot_id(recent_cutoff(ts_literal(as_of), rules), as_of.time())
     per_actor = slots.withColumn("main_recent", F.when(recent, F.col("main_edits")).otherwise(0)).groupBy("rev_actor").agg(
@@ -110,7 +110,7 @@ def stream_account_activity(spark: SparkSession, stream: DataFrame, tables: Wiki
                             as_of: datetime, table: str, checkpoint: str) -> DataFrame:
     """Consume the stream into the state in ``table``; returns the per-account
     summary at ``as_of`` of everything consumed so far."""
-    _settle_run_time(spark, table, as_of.time())
+    settle_run_time(spark, table, as_of.time())
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_edits(batch, batch_id, tables, rules, as_of.time(), table)
@@ -135,7 +135,7 @@ def merge_activity_batch(spark: SparkSession, batch: DataFrame, tables: WikiTabl
     Batches are applied in order: an id up to the latest committed one changes
     nothing, and a batch that stopped halfway is done again.
     """
-    _settle_run_time(spark, table, as_of.time())
+    settle_run_time(spark, table, as_of.time())
     latest = versioned.latest_version(spark, f"{table}/slots")
     if latest is None or batch_id > latest:
         apply_edits(batch, batch_id, tables, rules, as_of.time(), table)
@@ -179,7 +179,7 @@ def stream_cohort_size(spark: SparkSession, stream: DataFrame, tables: WikiTable
     asked for the first time are computed from the stored slots, as are all days
     when counters, groups or actors have changed since.
     """
-    _settle_run_time(spark, table, run_time)
+    settle_run_time(spark, table, run_time)
     basis = _basis(tables, rules)
     folder = f"{table}/sizes"
 

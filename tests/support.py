@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 
 PACKAGE = Path(__file__).resolve().parent.parent / "franchise"
-TABLES = ["revision", "page", "actor", "account", "user_groups", "group_terms", "history_lines"]
+TABLES = ["revision", "page", "actor", "account", "user_groups", "group_terms", "history_lines", "counter_log", "log_files"]
 
 
 def data_dirs(root: Path, names=("sf0.001", "sf0.01", "odd")) -> list[str]:
