@@ -10,14 +10,15 @@ from franchise.llm.storage import stored
 
 def _star(links: DataFrame, small: bool) -> DataFrame:
     """Hang the neighbours of each node on the smallest node among them and it:
-    its larger neighbours (large star) or its smaller ones (small star)."""
+    its larger neighbours (large star) or its smaller ones (small star).  The
+    smallest ones are stored, so that the join can split a node with many links."""
     if small:
         near = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-        low = near.groupBy("node").agg(F.min("other").alias("low"))
+        low = stored(near.groupBy("node").agg(F.min("other").alias("low")))
         moved = near.join(low, "node").select(F.col("other").alias("a"), F.col("low").alias("b"))
         return moved.union(low.select("node", "low")).where("a != b").distinct()
     near = links.select(F.col("a").alias("node"), F.col("b").alias("other")).union(links.select("b", "a"))
-    low = near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low"))
+    low = stored(near.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("low")))
     return near.join(low, "node").where("other > node").select(
         F.col("other").alias("a"), F.col("low").alias("b")).where("a != b").distinct()
 

@@ -41,6 +41,14 @@ LEFT_OUT = set("nav footer aside form button dialog menu".split())
 LEFT_OUT_NAMES = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies consent footer header masthead "
                      "menu modal nav navbar navigation newsletter notice pagination popup promo promoted recommended related share sharing "
                      "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# In names of several words, these count as the first one, and any of the others
+# as the last one: "comment-list", "site-footer".  Headers of that kind may be the
+# article's own, and a word such as "has" speaks of the layout.
+FIRST_NAMES = set("comment comments cookie cookies newsletter promo recommended related share sharing social sponsored".split())
+LAST_NAMES = LEFT_OUT_NAMES - {"header", "masthead"}
+LAYOUT_WORDS = set("has is no with without".split())
+# Articles with less than this part of a page's text are teasers beside its story.
+STORY = 0.25
 MAIN = {"article", "main"}
 # An article in one of these is a teaser; in other elements that are left out it
 # is the page's own.
@@ -50,9 +58,20 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
         "option": {"option"}}
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([A-Za-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([A-Za-z][^\s/>]*+)([^>]*+)>", re.S)
+NAME_PARTS = re.compile(r"[-_]+")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _names_other_matter(names: list[str]) -> bool:
+    """Whether class names or ids say that an element isn't part of the article."""
+    for name in names:
+        parts = list(filter(None, NAME_PARTS.split(name)))
+        if name in LEFT_OUT_NAMES or LAYOUT_WORDS.isdisjoint(parts) and len(parts) > 1 and (
+                parts[0] in FIRST_NAMES or parts[-1] in LAST_NAMES):
+            return True
+    return False
+
+
 class Page:
     """``nodes`` are ``parent, label`` of a page's slots and ``blocks`` its texts
     as ``node, text, kept``; ``kept`` is false in elements that are left out."""
@@ -67,6 +86,7 @@ class Page:
         self._open = [("", 0, False, False)]
         self._text: list[str] = []
         self._inside: list[bool] = []
+        self._main = False
         at = 0
         while at < len(source):
             tag = TAG.search(source, at)
@@ -91,7 +111,9 @@ class Page:
                     self._start(name, tag[3] or tag[6] or "")
         self._flush()
         if any(self._inside):
-            self.blocks = [(n, t, kept and main) for (n, t, kept), main in zip(self.blocks, self._inside)]
+            shown = [(len(t), main) for (_, t, kept), main in zip(self.blocks, self._inside) if kept]
+            story = self._main or sum(n for n, main in shown if main) >= STORY * sum(n for n, _ in shown)
+            self.blocks = [(n, t, kept and main == story) for (n, t, kept), main in zip(self.blocks, self._inside)]
 
     def _flush(self) -> None:
         text = " ".join(html.unescape("".join(self._text)).split())
@@ -100,6 +122,7 @@ class Page:
             _, node, out, main = self._open[-1]
             self.blocks.append((node, text, not out))
             self._inside.append(main and not out)
+            self._main = self._main or main and not out and any(x[0] == "main" for x in self._open)
 
     def _end(self, name: str) -> None:
         for i in range(len(self._open) - 1, 0, -1):
@@ -125,7 +148,7 @@ class Page:
         article = name in MAIN and "comment" not in names
         if article and not main and BESIDE.isdisjoint(x[0] for x in self._open):
             out = False
-        out = out or name in LEFT_OUT or name == "header" and not main or not article and not LEFT_OUT_NAMES.isdisjoint(names.split())
+        out = out or name in LEFT_OUT or name == "header" and not main or not article and _names_other_matter(names.split())
         self._open.append((name, node, out, main or name in MAIN))
 
 

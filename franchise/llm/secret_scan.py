@@ -86,8 +86,9 @@ def scan_secrets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
                             F.col(owner).cast("string").alias("owner"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
     scanned = stored(docs.mapInArrow(_scan, f"row long, id {kind}, text_hash long, repo string, owner string, spans array<{SPAN}>"))
+    # Stored, so that the join can split a value that many rows hold.
     finds = scanned.select("row", "repo", "owner", F.inline("spans"))
-    judged = finds.select("row", "kind", "start", "end", "value").join(ownership(finds), "value").withColumn(
+    judged = finds.select("row", "kind", "start", "end", "value").join(stored(ownership(finds)), "value").withColumn(
         "live", F.col("owners") < example_owners).where("live or kind != 'mixed'")
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
     per_doc = judged.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(

@@ -231,6 +231,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     roots = connected_components(links)
     named = distinct.join(roots, distinct.mark == roots.node, "left").select(
         "mark", "first", F.coalesce("component", "mark").alias("root"))
-    lowest = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = named.join(lowest, "root").select("mark", "component_id")
+    # Stored, so that the joins can split a large group or a common fingerprint.
+    named = stored(named)
+    lowest = stored(named.groupBy("root").agg(F.min("first").alias("component_id")))
+    groups = stored(named.join(lowest, "root").select("mark", "component_id"))
     return marked.join(groups, "mark").select(F.col("id").alias("doc_id"), "mark", "component_id")

@@ -78,3 +78,17 @@ def test_layout_names_do_not_hide_the_article():
     for wrapper in ('<div class="content-sidebar-wrap">', '<div class="sidebar">', '<form id="page">'):
         assert kept(f"{wrapper}<p>Menu</p><main>{article}</main></div></form>") == ["Headline", "Story"]
     assert kept("<p>Story</p><aside><article>Teaser</article></aside>") == ["Story"]
+    assert kept('<div class="page-with-sidebar"><div class="has-comments"><p>Story</p></div></div>') == ["Story"]
+
+
+def test_a_teaser_does_not_replace_the_story():
+    kept = lambda source: [text for _, text, kept in Page(source).blocks if kept]
+    story = "".join(f"<div><p>{prose(i, 30)}</p></div>" for i in range(5))
+    assert kept(f"<div>{story}</div><article><p>Read this too</p></article>") == [prose(i, 30) for i in range(5)]
+    assert kept(f"<div>{story}</div><main><p>Short</p></main>") == ["Short"]
+
+
+def test_compound_names_of_other_matter():
+    for name in ("comment-list", "reader-comments", "site-footer", "cookie-banner", "site-notice", "related_posts", "share-buttons"):
+        for page in ('<article><p>Story</p><div class="{}"><p>More</p></div></article>', '<p>Story</p><div id="x" class="a {}">More</div>'):
+            assert [text for _, text, kept in Page(page.format(name)).blocks if kept] == ["Story"], name

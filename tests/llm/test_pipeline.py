@@ -19,3 +19,16 @@ def test_each_stage_removes_what_it_is_for(spark, tmp_path):
     assert "4f3e" not in last.text and last.n_chars == len(last.text)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {0, 5} and tokenizer_path()
+
+
+def test_rows_without_ids_labels_or_company(spark, tmp_path):
+    shape = "doc_id long, text string, lang string, source string, n_chars long"
+    rows = [(None, prose(1, 60)), (None, prose(2, 60)), (7, prose(3, 60)), (7, prose(3, 60)), (7, prose(4, 60) + " yes"), (None, prose(5, 60) + " " + prose(9, 20)),
+            (8, None), (9, "12")]
+    docs = spark.createDataFrame([(i, t, None, None, len(t or "")) for i, t in rows], shape)
+    spark.createDataFrame([(1, "yes"), (2, prose(9, 20)), (3, None)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for table, left in ((docs, [0, 1, 2, 4]), (docs.limit(0), [])):
+        for _, stage in corpus_pipeline.STAGES[:4]:
+            table = stage(spark, table, str(tmp_path))
+        assert sorted((r.doc_id or 0, r.text) for r in table.collect()) == sorted((rows[i][0] or 0, rows[i][1]) for i in left)
+        assert (corpus_pipeline.pack_windows(spark, table, str(tmp_path)).count() > 0) == bool(left)
