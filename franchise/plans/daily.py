@@ -26,6 +26,7 @@ from franchise.sources import history as hist
 from franchise.sources import pages, snapshot
 from franchise.sources.tables import WikiTables
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 DAY_FOLDER = "as_of_date="
 HISTORY_SCHEMA = "as_of_date date, cnt bigint, series string"
 
@@ -46,7 +47,13 @@ def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history table, or an empty one when it does not exist yet."""
     if stored_days(spark, path).isEmpty():
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("as_of_date", "cnt", "series")
+    # By default a task lists each day's folder, which takes longer than reading them.
+    known = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, min(int(known), 4 * spark.sparkContext.defaultParallelism))
+    try:
+        return spark.read.schema(HISTORY_SCHEMA).parquet(path).select("as_of_date", "cnt", "series")
+    finally:
+        spark.conf.set(LISTING_TASKS, known)
 
 
 def write_history_days(points: DataFrame, path: str) -> None:

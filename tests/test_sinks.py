@@ -1,7 +1,10 @@
 import tempfile
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from franchise.sources import pages, snapshot
+from franchise.sources.pages import read_page, write_page
 
 # Made-up names that stress quoting: quotes, tabs, a backslash, non-ASCII
 # letters, emoji and trailing spaces.
@@ -38,3 +41,18 @@ def test_page_lines_keep_order(spark):
         pages.write_page(pages.chart_lines(chart, "year", "year,cnt,series"), folder)
     got = [(r.line_no, r.line) for r in pages.read_page(spark, folder).collect()]
     assert got == [(1, "year,cnt,series"), (2, '2001,1,"s"'), (3, '2005,2,"s"'), (4, '2010,3,"s"')]
+
+
+def test_a_page_of_many_files_has_the_lines_of_one(spark, tmp_path):
+    lines = spark.range(5000).select(F.col("id").alias("pos"), F.format_string("%d,é", F.col("id")).alias("line"))
+    lines = lines.union(spark.createDataFrame([(None, "header")], "pos bigint, line string"))
+    want = [(1, "header")] + [(i + 2, f"{i},é") for i in range(5000)]
+    for files in (1, 7, None):
+        write_page(lines, str(tmp_path), files=files)
+        assert sorted(map(tuple, read_page(spark, str(tmp_path)).collect())) == want
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        write_page(lines, str(tmp_path), files=2)
+        assert sorted(map(tuple, read_page(spark, str(tmp_path)).collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
