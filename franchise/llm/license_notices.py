@@ -1,16 +1,23 @@
-"""Standard sentences by which works state their licence, by family."""
+"""Standard wording by which works state their licence, by family."""
 
 NOTICES = {
     "apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
+        "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
         "This project is released under the Apache 2.0 license.",
         "Released under Apache 2.0.",
+        "SPDX-License-Identifier: Apache-2.0",
     ],
     "bsd": [
         "Use of this source code is governed by a BSD-style license.",
         "Released under the BSD 3-Clause License.",
+        "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+        "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+        "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.",
+        "SPDX-License-Identifier: BSD-3-Clause",
+        "SPDX-License-Identifier: BSD-2-Clause",
     ],
     "creative commons": [
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
@@ -19,36 +26,85 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "Creative Commons Attribution 4.0 International",
         "CC0 1.0 Universal",
+        "SPDX-License-Identifier: CC-BY-4.0",
+        "SPDX-License-Identifier: CC0-1.0",
     ],
     "gpl": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
+        "You should have received a copy of the GNU General Public License along with this program.",
         "Released under the GNU General Public License, version 2.",
         "Licensed under the GNU Lesser General Public License.",
+        "Licensed under the GNU Affero General Public License.",
         "Released under the GNU LGPL, version 2.1.",
         "Distributed under GPLv3.",
         "Distributed under GPLv2.",
+        "SPDX-License-Identifier: GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0-only",
+        "SPDX-License-Identifier: LGPL-2.1-or-later",
     ],
     "mit": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "The MIT License (MIT)",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
         "The software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement.",
+        "SPDX-License-Identifier: MIT",
     ],
     "mozilla": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        "If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
         "Released under the Mozilla Public License 2.0.",
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "SPDX-License-Identifier: MPL-2.0",
     ],
 }
 
-# Sentences that speak of licences and rights without naming one of the families.
-OTHER = [
-    "All rights reserved.",
-    "Licensed under a proprietary license.",
-    "Released under the terms of the company license agreement, version 2.",
-    "This work is licensed to the customer under a commercial license.",
-    "A valid driving license is required.",
-    "The software is licensed, not sold.",
-    "See the license file for the terms that apply to this work.",
-    "Permission is required before any use of this file.",
-]
+# Licences outside the families above, and sentences that speak of rights without naming a licence.
+OTHER = {
+    "boost": [
+        "Distributed under the Boost Software License, Version 1.0.",
+        "SPDX-License-Identifier: BSL-1.0",
+    ],
+    "cddl": [
+        "The contents of this file are subject to the terms of the Common Development and Distribution License.",
+        "Licensed under the CDDL, version 1.0.",
+    ],
+    "eclipse": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ],
+    "european union": [
+        "Licensed under the EUPL, Version 1.2 or later.",
+        "You may not use this work except in compliance with the European Union Public Licence.",
+    ],
+    "isc": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "Released under the ISC License.",
+    ],
+    "microsoft": [
+        "This source is subject to the Microsoft Public License.",
+        "Released under the Ms-PL.",
+    ],
+    "proprietary": [
+        "Licensed under a proprietary license.",
+        "Released under the terms of the company license agreement, version 2.",
+        "This work is licensed to the customer under a commercial license.",
+        "The software is licensed, not sold.",
+    ],
+    "rights": [
+        "All rights reserved.",
+        "See the license file for the terms that apply to this work.",
+        "Permission is required before any use of this file.",
+        "A valid driving license is required.",
+    ],
+    "unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "SPDX-License-Identifier: Unlicense",
+    ],
+    "zlib": [
+        "This software is provided 'as-is', without any express or implied warranty.",
+        "Released under the zlib license.",
+    ],
+}

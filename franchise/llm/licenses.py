@@ -1,9 +1,11 @@
 """Recognise the licence that a paragraph states.
 
-A sparse logistic regression over word n-grams tells licence families from each
-other, from other talk about licences and from ordinary paragraphs.  Its
-threshold is set on held-out rows; what stays below is of unknown family.  A
-prediction is confirmed if the paragraph repeats a standard notice of the family.
+Lines that a sentence runs over are joined to paragraphs, without their comment
+signs.  A sparse logistic regression over word n-grams tells licence families from
+each other, from other talk about licences and from ordinary paragraphs.  Its
+threshold is set on notices and whole families that a first fit has not seen; what
+stays below is of unknown family.  A prediction is confirmed if the paragraph
+repeats a standard notice of the family.
 """
 
 from __future__ import annotations
@@ -25,6 +27,15 @@ PRECISION = 0.99
 # Share of a notice's word n-grams that confirms a prediction.
 REPEATED = 0.8
 NGRAM = 3
+# Characters of a line that may go on in the next one: shorter and longer lines are
+# headings and whole paragraphs.
+WRAPPED = (40, 100)
+# One part in so many of the notices and of the other families sets the threshold.
+HELD_OUT = 4
+# What source files put before the words of a comment.
+SIGNS = r"(?m)^[ \t/*#;%!<>|-]++"
+# The end of a line that closes a sentence.
+CLOSED = r"""[.!?:]["') */>-]*$"""
 
 
 def _words(text: Column) -> Column:
@@ -64,61 +75,101 @@ def _repeats() -> Column:
     return F.size(F.array_intersect("notice", "grams")) >= REPEATED * F.size("notice")
 
 
-def _sentences(df: DataFrame) -> DataFrame:
-    """The notices, and variants of them that lack one word."""
-    rows = [(family, s) for family, texts in {**NOTICES, UNKNOWN: OTHER}.items() for s in texts]
-    whole = df.sparkSession.createDataFrame(rows, "family string, text string").withColumn("words", _words(F.col("text")))
-    cut = whole.withColumn("words", F.explode(F.expr(
-        "transform(sequence(0, size(words)), i -> filter(words, (w, j) -> j != i))")))
-    return cut.select("family", "words", F.xxhash64("words").alias("pick"))
+def _once(df: DataFrame, keep: list[str], **columns: Column) -> DataFrame:
+    """The columns ``keep`` and new ones that are computed once a row.  Plain ones
+    would be copied into the functions that read their items, and computed for each."""
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()]))))
+
+
+def paragraphs_of(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id, line, last_line, statement``: the paragraphs of every text with
+    their first and last lines, counted from 0.
+
+    A paragraph ends at an empty line, at a line that closes a sentence and at
+    one whose length tells that the text was not wrapped there."""
+    lines = _once(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).where("text is not null"), ["doc_id"],
+                  lines=F.split(F.regexp_replace("text", SIGNS, ""), r"\r?\n"))
+    flagged = _once(lines, ["doc_id", "lines"], blank=F.transform("lines", lambda line: F.trim(line) == ""), goes_on=F.transform(
+        "lines", lambda line: F.length(line).between(*WRAPPED) & ~line.rlike(CLOSED)))
+    # Both lists have an entry per paragraph, in the same order.
+    ends = _once(flagged, ["doc_id", "lines"], first=F.expr("""filter(sequence(0, size(lines) - 1), i ->
+        not blank[i] and (i = 0 or blank[i - 1] or not goes_on[i - 1]))"""), last=F.expr("""filter(sequence(0, size(lines) - 1), i ->
+        not blank[i] and (i = size(lines) - 1 or blank[i + 1] or not goes_on[i]))"""))
+    return ends.select("doc_id", F.expr("""inline(transform(first, (f, at) -> struct(
+        f as line, last[at] as last_line, concat_ws(' ', transform(sequence(f, last[at]), i -> lines[i])) as statement)))"""))
+
+
+def _sentences(spark: SparkSession) -> DataFrame:
+    """The notices, and variants of them that lack one word.  ``held`` are those
+    that set the threshold: some notices of each family, and all of some others."""
+    known = [(family, s, i % HELD_OUT == HELD_OUT - 1) for family, texts in NOTICES.items() for i, s in enumerate(texts)]
+    other = [(UNKNOWN, s, i % HELD_OUT == HELD_OUT - 1) for i, texts in enumerate(OTHER.values()) for s in texts]
+    whole = spark.createDataFrame(known + other, "family string, text string, held boolean").withColumn("words", _words(F.col("text")))
+    return whole.select("family", "held", F.explode(F.expr(
+        "transform(sequence(0, size(words)), i -> filter(words, (w, j) -> j != i))")).alias("words"))
+
+
+def _fit(rows: DataFrame, families: list[str]) -> LicenseModel:
+    # Few rows, read many times.
+    rows = rows.coalesce(1).cache()
+    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2, vocabSize=20_000).fit(rows)
+    classifier = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(vocabulary.transform(rows))
+    rows.unpersist()
+    return LicenseModel(families, vocabulary, classifier, 0.5)
+
+
+def _threshold(model: LicenseModel, held: DataFrame) -> float:
+    """The least probability, from one half, above which enough predictions are right."""
+    named = model.judge(held).where(~F.col("likely").isin(UNKNOWN, NONE) & (F.col("probability") >= 0.5))
+    judged = sorted(((r.probability, r.likely == r.family) for r in named.select("probability", "likely", "family").collect()), reverse=True)
+    right = accepted = 0
+    for at, (_, good) in enumerate(judged, 1):
+        right += good
+        if right >= PRECISION * at:
+            accepted = at
+    return 0.5 if accepted == len(judged) else judged[accepted][0] + 1e-6
 
 
 def train(paragraphs: DataFrame, text: str = "text", ordinary_rows: int = ORDINARY_ROWS) -> LicenseModel:
     """Fit on the standard notices and at most ``ordinary_rows`` distinct
-    paragraphs that repeat none of them, those with the smallest hashes."""
+    paragraphs that share no three words in a row with them, those with the
+    smallest hashes."""
+    spark = paragraphs.sparkSession
     texts = paragraphs.select(F.col(text).alias("text"), F.xxhash64(text).alias("pick")).where("text is not null")
     share = F.lit(4.0 * ordinary_rows / max(texts.count(), 1))
-    some = texts.where(in_share(F.col("pick"), share)).dropDuplicates(["pick"]).select("pick", _words(F.col("text")).alias("words"))
-    ordinary = (some.withColumn("grams", _grams("words", range(NGRAM, NGRAM + 1)))
-                .join(_notices(paragraphs.sparkSession, {**NOTICES, UNKNOWN: OTHER}), _repeats(), "left_anti")
-                .orderBy("pick").limit(ordinary_rows).select(F.lit(NONE).alias("family"), "words", "pick"))
+    # Stored first: a filter on n-grams would otherwise split the text again for each of them.
+    some = stored(texts.where(in_share(F.col("pick"), share)).dropDuplicates(["pick"]).select("pick", _words(F.col("text")).alias("words")))
+    notices = _notices(spark, {**NOTICES, UNKNOWN: [s for texts in OTHER.values() for s in texts]})
+    telling = notices.select(F.array_distinct(F.flatten(F.collect_list("notice")))).first()[0]
+    ordinary = (some.where(~F.arrays_overlap(_grams("words", range(NGRAM, NGRAM + 1)), F.lit(telling)))
+                .orderBy("pick").limit(ordinary_rows).select(F.lit(NONE).alias("family"), (F.pmod("pick", F.lit(HELD_OUT)) == 0).alias("held"), "words"))
     families = sorted([*NOTICES, UNKNOWN, NONE])
-    rows = stored(_sentences(paragraphs).union(ordinary).select(
-        "family", "pick", _grams("words", range(1, NGRAM + 1)).alias("grams"),
+    rows = stored(_sentences(spark).union(ordinary).select(
+        "family", "held", _grams("words", range(1, NGRAM + 1)).alias("grams"),
         (F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1).cast("double").alias("label")))
-    # Few rows, read many times.
-    learned = rows.where("pmod(pick, 4) != 0").coalesce(1).cache()
-    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2, vocabSize=20_000).fit(learned)
-    model = LogisticRegression(family="multinomial", regParam=0.002, elasticNetParam=0.5, maxIter=60).fit(vocabulary.transform(learned))
-    found = LicenseModel(families, vocabulary, model, 0.5)
-    held = found.judge(rows.where("pmod(pick, 4) = 0")).where(~F.col("likely").isin(UNKNOWN, NONE))
-    named = sorted(((r.probability, r.likely == r.family) for r in held.select("probability", "likely", "family").collect()), reverse=True)
-    right = 0
-    for at, (p, good) in enumerate(named, 1):
-        right += good
-        if right < PRECISION * at:
-            found.threshold = max(found.threshold, p + 1e-6)
-            break
-    learned.unpersist()
-    return found
+    model = _fit(rows, families)
+    model.threshold = _threshold(_fit(rows.where("not held"), families), rows.where("held"))
+    return model
 
 
 def find_licenses(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", model: LicenseModel | None = None) -> DataFrame:
-    """Licence statements in the lines of every text.
-
-    Returns ``doc_id, line, statement, family, probability, confirmed``: one row
-    per line, counted from 0, that states a licence; the family is ``unknown``
-    if none is probable enough.  Null and empty texts state none.  Other columns
-    are not read.
+    """Licence statements in the paragraphs of every text.
+
+    Returns ``doc_id, line, last_line, statement, family, probability,
+    confirmed``: one row per paragraph that states a licence, with its first and
+    last lines, counted from 0; the family is ``unknown`` if none is probable
+    enough.  Of equally probable families the alphabetically first counts.  Null
+    and empty texts state none, repeated rows each have their own statements.
+    Other columns are not read.
     """
-    lines = documents.select(F.col(doc_id).alias("doc_id"), F.posexplode(F.split(F.col(text), r"\r?\n")).alias("line", "statement"))
-    model = model or train(lines, "statement")
-    judged = model.judge(lines.withColumn("words", _words(F.col("statement"))).withColumn("grams", _grams("words", range(1, NGRAM + 1))))
+    paragraphs = paragraphs_of(documents, doc_id, text)
+    model = model or train(paragraphs, "statement")
+    judged = model.judge(paragraphs.withColumn("words", _words(F.col("statement"))).withColumn("grams", _grams("words", range(1, NGRAM + 1))))
     # Numbered first: a filter below the numbers would repeat the work on each word.
     stated = stored(judged.drop("words").withColumn("at", F.monotonically_increasing_id()).where(F.col("likely") != NONE))
-    # Few lines state a licence.
+    # Few paragraphs state a licence.
     confirmed = stated.join(_notices(documents.sparkSession, NOTICES), "likely").where(_repeats()).select("at", F.lit(True).alias("repeats")).distinct()
     named = (F.col("likely") != UNKNOWN) & (F.col("probability") >= model.threshold)
     return stated.join(confirmed, "at", "left").select(
-        "doc_id", "line", "statement", F.when(named, F.col("likely")).otherwise(UNKNOWN).alias("family"), "probability",
+        "doc_id", "line", "last_line", "statement", F.when(named, F.col("likely")).otherwise(UNKNOWN).alias("family"), "probability",
         (named & F.col("repeats").isNotNull()).alias("confirmed"))

@@ -1,4 +1,4 @@
-from franchise.llm.licenses import find_licenses
+from franchise.llm.licenses import find_licenses, paragraphs_of
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -28,3 +28,53 @@ def test_statements_without_the_word_licence(spark):
 
 def test_empty_table(spark):
     assert find_licenses(documents(spark, [None]).limit(0)).count() == 0
+
+
+# Family, whether a standard notice confirms it (None: either), and the text.
+WRAPPED = [
+    ("bsd", True, """\
+ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ * are met:"""),
+    ("mit", True, """\
+// Permission is hereby granted, free of charge, to any person obtaining a copy
+// of this software and associated documentation files (the "Software"), to deal
+// in the Software without restriction, including without limitation the rights
+// to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+// copies of the Software."""),
+    ("gpl", True, """\
+# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""),
+    ("mit", None, "/* SPDX-License-Identifier: MIT */"),
+    ("unknown", False, """\
+ * This program and the accompanying materials are made available under the
+ * terms of the Eclipse Public License v2.0 which accompanies this distribution."""),
+    ("unknown", None, "Distributed under the Boost Software License, Version 1.0."),
+    # No notice of these families is known to the library.
+    ("unknown", None, "Licensed under the Artistic License 2.0."),
+    ("unknown", None, "This file is released under the terms of the Sleepycat License."),
+]
+
+
+def test_notices_as_source_files_wrap_them(spark):
+    texts = [prose(i, 30) for i in range(60)] + [f"{prose(7, 20)}\n\n{notice}\n\n{prose(8, 20)}" for *_, notice in WRAPPED]
+    got = {r.doc_id - 60: r for r in find_licenses(documents(spark, texts + texts[60:])).collect()}
+    assert len(got) == 2 * len(WRAPPED)
+    for i, (family, confirmed, notice) in enumerate(WRAPPED * 2):
+        row = got[i]
+        assert (row.family, row.line, row.last_line) == (family, 2, 2 + notice.count("\n")), notice
+        assert confirmed in (None, row.confirmed), notice
+
+
+def test_paragraphs_hold_every_line_once(spark):
+    wrapped = "so many words that this line was surely wrapped here"
+    texts = {
+        "a\n\nb": [(0, 0, "a"), (2, 2, "b")], f"{wrapped}\nand ends.\n# next": [(0, 1, f"{wrapped} and ends."), (2, 2, "next")],
+        f"{wrapped}.\nx": [(0, 0, f"{wrapped}."), (1, 1, "x")], f"{wrapped}\n\nx": [(0, 0, wrapped), (2, 2, "x")],
+        f"{wrapped}\r\nx": [(0, 1, f"{wrapped} x")], wrapped: [(0, 0, wrapped)], "\n \n": [], "": [], None: []}
+    found = {}
+    for r in paragraphs_of(documents(spark, [*texts])).collect():
+        found.setdefault(r.doc_id, []).append((r.line, r.last_line, r.statement))
+    assert [sorted(found.get(i, [])) for i in range(len(texts))] == [*texts.values()]
