@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from franchise.functions.id_sets import contains, id_set, word_of
 from franchise.functions.timestamps import recent_cutoff, run_date, ts_literal
 from franchise.rules import Rules
-from franchise.session import broadcast_if_small, fits_broadcast, reliable_checkpoint
+from franchise.session import broadcast_if_small, dealt_out, fits_broadcast, reliable_checkpoint
 from franchise.sources.tables import WikiTables, decode_name, parsed_revisions
 
 # Consecutive ids that are sorted together, as a power of two.
@@ -138,10 +138,11 @@ def actor_totals(tables: WikiTables, rules: Rules, recent_after: Column | None =
     revs = edits_of(tables, until, actors)
     flagged = flag_counted(revs, tables.page, rules.namespaces)
     if flagged is not None:
-        edits = flagged.select("rev_id", "rev_actor", "ts", "counted").dropDuplicates(["rev_id"])
+        # Ids hardly repeat, so nothing is gained by grouping them before the shuffle.
+        edits = dealt_out(flagged.select("rev_id", "rev_actor", "ts", "counted"), tables.logged, "rev_id").dropDuplicates(["rev_id"])
         return edits.groupBy("rev_actor", *keys).agg(*activity_aggregates(recent_after))
     pages = counted_page_ids(tables.page, rules.namespaces)
-    groups = revs.dropDuplicates(["rev_id"]).select("rev_actor", "rev_page", "ts", *keys, F.lit(True).alias("counted"))
+    groups = dealt_out(revs, tables.logged, "rev_id").dropDuplicates(["rev_id"]).select("rev_actor", "rev_page", "ts", *keys, F.lit(True).alias("counted"))
     names = [c for c in groups.columns if c not in ("rev_page", "ts", "counted")]
     groups = groups.groupBy(*names, "rev_page").agg(*activity_aggregates(recent_after))
     flagged = groups.join(pages, groups.rev_page == pages.counted_page_id, "left")

@@ -44,7 +44,7 @@ from franchise.functions.timestamps import after_run, parse_optional_ts14, parse
 from franchise.operators.activity import actor_accounts, actor_totals
 from franchise.operators.eligibility import qualified_accounts
 from franchise.rules import CALENDAR, Rules
-from franchise.session import broadcast_if_small
+from franchise.session import broadcast_if_small, dealt_out
 from franchise.sources.tables import WikiTables
 
 RUN_TIME = time(5, 42)
@@ -136,7 +136,7 @@ def intervals_from_slots(per_user: DataFrame, tables: WikiTables, rules: Rules,
     slot table, so even the busiest account is a small group.
     """
     qualified = qualified_accounts(tables, rules)
-    classed = per_user.repartition("user_id").join(qualified, "user_id").join(broadcast_if_small(classes), "slot")
+    classed = dealt_out(per_user, tables.logged, "user_id").join(qualified, "user_id").join(broadcast_if_small(classes), "slot")
     if "arrived" in per_user.columns:
         classed = _known_since(classed, classes)
     zero = F.lit(0).cast("long")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,9 @@ OUTPUT_CONF = "spark.franchise.outputDir"
 # Largest size in bytes that a join side may have to be broadcast.
 BROADCAST_BYTES = 256 << 20
 
+# Rows that one task groups or sorts, on average.
+TASK_ROWS = 1 << 19
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
@@ -72,3 +76,18 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     bytes; otherwise leave the join strategy to Spark (sort-merge with adaptive
     skew splitting)."""
     return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
+def dealt_out(df: DataFrame, rows: int, key: str) -> DataFrame:
+    """Shuffle ``df``, of at most ``rows`` rows, by ``key`` into parts of about
+    ``TASK_ROWS`` rows.
+
+    Adaptive execution merges parts by their compressed size, and ids, dates and
+    counts grow up to a hundredfold when a task sorts them.  It leaves parts
+    alone whose number is given; below one for each core it has no reason to
+    make them larger.
+    """
+    parts = math.ceil(rows / TASK_ROWS)
+    if parts <= df.sparkSession.sparkContext.defaultParallelism:
+        return df.repartition(key)
+    return df.repartition(parts, key)

@@ -7,6 +7,7 @@ pass a partitioned JDBC read or a catalog table instead of Parquet files.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,6 +117,11 @@ class WikiTables:
     def read(cls, spark: SparkSession, data_dir: str) -> "WikiTables":
         return cls(*(read_table(spark, data_dir, n) for n in ("revision", "page", "actor", "account", "user_groups")))
 
+    @cached_property
+    def logged(self) -> int:
+        """Rows of the edit log, repeats included; Parquet files name it in their footers."""
+        return self.revision.count()
+
     def with_revision(self, revision: DataFrame) -> "WikiTables":
         return WikiTables(revision, self.page, self.actor, self.account, self.user_groups)
 
