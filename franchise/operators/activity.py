@@ -115,11 +115,10 @@ def actor_accounts(actor: DataFrame) -> DataFrame:
     return actor.where(F.col("actor_user").isNotNull()).select("actor_id", F.col("actor_user").alias("user_id"))
 
 
-def attribute_to_accounts(per_actor: DataFrame, tables: WikiTables, combine: list[Column],
-                          keys: tuple[str, ...] = ()) -> DataFrame:
+def attribute_to_accounts(per_actor: DataFrame, tables: WikiTables, combine: list[Column]) -> DataFrame:
     """Resolve per-actor rows to accounts and merge accounts with two actors."""
     joined = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
-    return joined.groupBy("user_id", *keys).agg(*combine)
+    return joined.groupBy("user_id").agg(*combine)
 
 
 def actor_totals(tables: WikiTables, rules: Rules, recent_after: Column | None = None, keys: tuple[Column, ...] = (),
@@ -170,7 +169,8 @@ def daily_activity(tables: WikiTables, rules: Rules, run_time: time, users: Data
     narrows the work as in :func:`actor_totals`.
     """
     per_actor = actor_totals(tables, rules, None, (run_date(F.col("ts"), run_time).alias("as_of_date"),), users=users)
-    per_user = attribute_to_accounts(per_actor, tables, combine_aggregates(), ("as_of_date",))
+    owned = per_actor.join(actor_accounts(tables.actor), per_actor.rev_actor == F.col("actor_id"))
+    per_user = dealt_out(owned, tables.logged, "user_id").groupBy("user_id", "as_of_date").agg(*combine_aggregates())
     owned = per_user.join(tables.account.select("user_id"), "user_id", "left_semi")
     return owned.select("user_id", "as_of_date", "edits", "main_edits", "first_edit")
 

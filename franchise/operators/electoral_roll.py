@@ -18,7 +18,7 @@ from franchise.functions.timestamps import epoch_seconds, from_epoch_seconds, pa
 from franchise.operators.activity import actor_accounts, daily_activity, distinct_edits
 from franchise.operators.eligibility import qualified_accounts
 from franchise.rules import CALENDAR, Rules
-from franchise.session import broadcast_if_small, reliable_checkpoint
+from franchise.session import broadcast_if_small, dealt_out, reliable_checkpoint
 from franchise.sources.tables import WikiTables, as_text, parsed_revisions
 
 DAY = 86400
@@ -50,7 +50,8 @@ def electoral_roll(tables: WikiTables, rules: Rules) -> DataFrame:
     day = F.datediff("as_of_date", F.lit("1970-01-01").cast("date")).cast("long")
     days = reliable_checkpoint(activity.select("user_id", day.alias("day"), "main_edits", "first_edit"))
     before = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    state = _changes(days.where("main_edits > 0"), "day", "main_edits", rules.recent_days).select(
+    counted = dealt_out(days.where("main_edits > 0"), tables.logged, "user_id")
+    state = _changes(counted, "day", "main_edits", rules.recent_days).select(
         "*", F.coalesce(F.sum("made").over(before), F.lit(0)).alias("total"),
         F.coalesce(F.sum(F.col("made") - F.col("aged")).over(before), F.lit(0)).alias("recent"))
     fails = (F.col("total") + F.col("made") < rules.min_total) | (F.col("recent") + F.col("made") < rules.min_recent)
@@ -62,7 +63,7 @@ def electoral_roll(tables: WikiTables, rules: Rules) -> DataFrame:
     followed = _followed(tables, rules, state.where("holds is null").drop("holds"))
 
     by_user = Window.partitionBy("user_id").orderBy("second")
-    turns = settled.unionByName(followed).withColumn("was", F.lag("holds", 1, False).over(by_user)).where("holds != was")
+    turns = dealt_out(settled.unionByName(followed), tables.logged, "user_id").withColumn("was", F.lag("holds", 1, False).over(by_user)).where("holds != was")
     periods = turns.withColumn("until", F.lead("second").over(by_user)).where("holds")
     tenured = days.groupBy("user_id").agg((epoch_seconds(F.min("first_edit")) + rules.tenure_days * DAY).alias("tenured"))
     return periods.join(tenured, "user_id").withColumn("since", F.greatest("second", "tenured")).where("since < until").select(

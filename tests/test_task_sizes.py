@@ -7,6 +7,7 @@ import pytest
 import franchise.session as session
 from fixtures import boundary_tables
 from franchise.operators import timeline as tl
+from franchise.operators.electoral_roll import electoral_roll
 from franchise.rules import DEFAULT_RULES
 
 
@@ -15,7 +16,11 @@ def intervals(tables):
     return tl.eligibility_intervals(tables, DEFAULT_RULES, instants, time(5, 42))[0]
 
 
-@pytest.mark.parametrize("periods", [intervals])
+def roll(tables):
+    return electoral_roll(tables, DEFAULT_RULES)
+
+
+@pytest.mark.parametrize("periods", [intervals, roll])
 def test_parts_grow_in_number_not_in_size(spark, monkeypatch, periods):
     tables, _ = boundary_tables(spark)
     whole = sorted(periods(tables).collect())
