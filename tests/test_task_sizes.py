@@ -7,7 +7,7 @@ import pytest
 import franchise.session as session
 from fixtures import boundary_tables
 from franchise.operators import timeline as tl
-from franchise.operators.electoral_roll import electoral_roll
+from franchise.operators.electoral_roll import check_votes, electoral_roll
 from franchise.rules import DEFAULT_RULES
 
 
@@ -28,3 +28,11 @@ def test_parts_grow_in_number_not_in_size(spark, monkeypatch, periods):
     dealt = periods(tables)
     assert whole and sorted(dealt.collect()) == whole
     assert dealt.rdd.getNumPartitions() >= tables.revision.count() / 200 > 8
+
+
+def test_votes_against_a_roll_in_many_parts(spark, monkeypatch):
+    tables, eligible = boundary_tables(spark)
+    votes = lambda: sorted(check_votes(tables, tables.page.select("page_id"), roll(tables)).collect())
+    whole = votes()
+    monkeypatch.setattr(session, "TASK_ROWS", 200)
+    assert votes() == whole and {v.user_id for v in whole} > eligible
