@@ -56,13 +56,21 @@ def tokenized(documents: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, place long, n long, ids binary")
 
 
+def distinct(ids: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Each of ``ids`` once, without sorting them.  ``last`` has a place for
+    every possible id and is overwritten."""
+    places = np.arange(len(ids))
+    last[ids] = places
+    return ids[last[ids] == places]
+
+
 def term_documents(tokens: DataFrame, kind: str, vocabulary: int) -> np.ndarray:
     """In how many documents each token id occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(vocabulary, np.int64)
+        seen, last = np.zeros(vocabulary, np.int64), np.zeros(vocabulary, np.int64)
         for batch in batches:
-            for ids in batch.column(0):
-                seen[np.unique(np.frombuffer(ids.as_buffer(), kind))] += 1
+            for text in batch.column(0).to_pylist():
+                seen[distinct(np.frombuffer(text, kind), last)] += 1
         terms = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(terms), pa.array(seen[terms])], ["term", "docs"])
 
@@ -82,11 +90,11 @@ class Index:
         terms, self.docs = np.divmod(keys, len(docs))
         self.weights = idf[terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.docs] / average))
         self.first = np.searchsorted(terms, np.arange(len(idf) + 1))
-        self.idf, self.size = idf, len(docs)
+        self.idf, self.size, self.last = idf, len(docs), np.zeros(len(idf), np.int64)
 
     def neighbours(self, query: np.ndarray) -> np.ndarray:
         """Documents that share telling terms with the query, the best first."""
-        terms = np.unique(query)
+        terms = np.sort(distinct(query, self.last))
         if len(terms) > QUERY_TERMS:
             terms = terms[np.argpartition(-self.idf[terms], QUERY_TERMS)[:QUERY_TERMS]]
         spans = [slice(self.first[t], self.first[t + 1]) for t in terms]
@@ -149,9 +157,15 @@ class Packer:
                     continue
                 near = index.neighbours(ids[seed])
                 near = near[left[near] > 0]
-                for i in near:
-                    if left[i] <= self.space < self.window:
-                        yield from take(i, self.space)
+                at = 0
+                while self.space < self.window:
+                    # The next best that fits as a whole.
+                    fits = left[near[at:]] <= self.space
+                    step = int(fits.argmax()) if len(fits) else 0
+                    if not len(fits) or not fits[step]:
+                        break
+                    yield from take(near[at + step], self.space)
+                    at += step + 1
                 rest = near[left[near] > 0]
                 if self.space < self.window and len(rest):
                     yield from take(rest[0], self.space)
